@@ -100,7 +100,37 @@ def as_backlist(rows: DataFrame) -> DataFrame:
     )
 
 
+def refresh_rows(clean_roster: DataFrame, stored: DataFrame, landed_pages: DataFrame) -> DataFrame:
+    """Catalog rows for the people no stored row names exactly, in the next batch.
+
+    The batch id is 1 + the largest stored batch id (0 for an empty catalog),
+    a one-row table joined by broadcast so no value passes through the driver.
+    """
+    from backshelf.operators.extract import build_catalog_rows
+    from backshelf.operators.roster import expand_aliases, pending_authors
+
+    aliases = expand_aliases(pending_authors(clean_roster, stored))
+    batch = F.broadcast(next_batch_id(stored))
+    return build_catalog_rows(aliases.crossJoin(batch), landed_pages, F.col("next_batch_id"))
+
+
+def refresh_catalog(clean_roster: DataFrame, stored: DataFrame, landed_pages: DataFrame) -> DataFrame:
+    """The stored catalog followed by the new rows of pending people, in the stored layout."""
+    return as_backlist(append_catalog(stored, refresh_rows(clean_roster, stored, landed_pages)))
+
+
+def full_scrape_rows(clean_roster: DataFrame, landed_pages: DataFrame, batch_id: int = 0) -> DataFrame:
+    """The whole catalog built from every cleaned roster alias, as one batch."""
+    from backshelf.operators.extract import build_catalog_rows
+    from backshelf.operators.roster import expand_aliases
+
+    return build_catalog_rows(expand_aliases(clean_roster), landed_pages, batch_id)
+
+
 __all__ = [
+    "refresh_rows",
+    "refresh_catalog",
+    "full_scrape_rows",
     "append_catalog",
     "next_batch_id",
     "catalog_totals",

@@ -142,3 +142,17 @@ __all__ = [
     "AUTHOR_LINKS",
     "TABLES",
 ]
+
+# A roster read from workbooks: the roster's sheet columns with their origin.
+WORKBOOK_ROSTER = StructType(
+    [
+        StructField("roster_pos", LongType()),
+        StructField("file", StringType()),
+        StructField("sheet_row", IntegerType()),
+    ]
+    + _strings("author_name", "role", "other_names", *LINK_COLUMNS)
+)
+WORKBOOK_ROSTER_COLUMNS = ["author_name", "role", "other_names", *LINK_COLUMNS]
+
+# Link-cache entries as a JSON object holds them: name -> {field: link}.
+LINK_CACHE_JSON_FIELDS = {"website": "Website", "amazon_page": "Amazon Page", "goodreads_page": "Goodreads Page"}

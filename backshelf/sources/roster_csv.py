@@ -40,10 +40,16 @@ CSV_OPTIONS = {
 MAX_COLUMNS = 32
 
 
-def scan_roster(spark: SparkSession, path: str, max_columns: int = MAX_COLUMNS) -> DataFrame:
+DEFAULT_VERIFIED = "No"
+
+
+def scan_roster(
+    spark: SparkSession, path: str, max_columns: int = MAX_COLUMNS, default_verified: str | None = DEFAULT_VERIFIED
+) -> DataFrame:
     """Every CSV file under ``path`` as one typed roster.
 
-    Absent columns and empty cells read as null; verified defaults to 'No'.
+    Absent columns and empty cells read as null; a null verified becomes
+    ``default_verified`` ('No'), or stays null when that is None.
     """
     cols = [f"c{i}" for i in range(max_columns)]
     raw_schema = StructType([StructField(c, StringType()) for c in cols])
@@ -73,11 +79,13 @@ def scan_roster(spark: SparkSession, path: str, max_columns: int = MAX_COLUMNS)
         cell("roster_pos").cast("long").alias("roster_pos"),
         *[cell(c).alias(c) for c in ROSTER_COLUMNS[1:]],
     )
-    return typed.withColumn("verified", F.coalesce(F.col("verified"), F.lit("No")))
+    if default_verified is None:
+        return typed
+    return typed.withColumn("verified", F.coalesce(F.col("verified"), F.lit(default_verified)))
 
 
 def write_roster_csv(roster: DataFrame, path: str) -> None:
     """Headed RFC 4180 CSV with the roster's header names; nulls are empty cells."""
     roster.select(*[F.col(c).alias(CSV_HEADERS[c]) for c in ROSTER_COLUMNS]).write.options(
         **CSV_OPTIONS
-    ).option("header", "true").option("emptyValue", "").csv(path)
+    ).option("header", "true").option("emptyValue", "").mode("errorifexists").csv(path)
