@@ -16,4 +16,13 @@ publishes per-author reports and exports. Every job is a DataFrame plan:
 * ``streaming``  Structured Streaming versions of the extraction jobs.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run inside tasks (Arrow batch decoders, stream batch writers)
+# are shipped with the task by value, so Python workers need not have this
+# package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["functions", "operators", "sources", "plans", "streaming"]

@@ -2,12 +2,16 @@
 
 ``row_number()`` over an unpartitioned window, or over a window partitioned
 by a key that one author dominates, pulls every row of that window into one
-task. Here rows are range-partitioned on (group, order) so a large group is
-spread over many tasks; each task sorts its slice and numbers it locally,
-and a small table of per-slice counts turns local numbers into positions.
+task. Here each row is first given a *slice*: the number of sampled boundary
+keys at or below its (group, order) key. Slices are contiguous ranges of the
+key order, so a hot group spreads over many slices. Rows are numbered within
+(slice, group) by a window that holds one slice of one group, and a small
+table of per-(slice, group) counts turns those local numbers into positions.
 
-The count table has at most one row per (slice, group) pair, so for the
-ungrouped case it is bounded by the number of slices and is broadcast.
+The slice is a pure function of the row and of the boundary keys, which are
+sampled once and checkpointed. Every branch of the plan therefore agrees on
+it, however often Spark re-evaluates the input (a partition id from a range
+repartition would not: two evaluations may sample different range bounds).
 """
 
 from __future__ import annotations
@@ -17,16 +21,48 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from backshelf.session import shared_dir
+
 _SLICE = "__slice"
 _LOCAL = "__local"
-_FIRST = "__first_local"
 _OFFSET = "__offset"
+_KEY = "__key"
+_BOUNDS = "__bounds"
+
+# Sampled keys per slice when picking boundaries; more gives evener slices.
+SAMPLE_PER_SLICE = 32
+SEED = 17
 
 
 def _slices(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def boundaries(df: DataFrame, keys: Sequence[str], slices: int) -> DataFrame:
+    """One row holding ``slices - 1`` ascending sampled keys, checkpointed.
+
+    The sample is bounded (about ``slices * SAMPLE_PER_SLICE`` keys), so the
+    single row stays small whatever the size of ``df``.
+    """
+    shared_dir(df.sparkSession)
+    key = F.struct(*[F.col(c) for c in keys])
+    total = df.count()
+    fraction = min(1.0, (slices * SAMPLE_PER_SLICE) / total) if total else 1.0
+    sample = df.select(key.alias(_KEY)).sample(fraction=fraction, seed=SEED)
+    picked = sample.agg(F.array_sort(F.collect_list(_KEY)).alias("__s")).select(
+        F.filter(
+            F.transform(
+                F.sequence(F.lit(1), F.lit(max(slices - 1, 1))),
+                lambda i: F.get(F.col("__s"), ((i * F.size("__s")) / F.lit(slices)).cast("int")),
+            ),
+            lambda b: b.isNotNull(),
+        ).alias(_BOUNDS)
+    )
+    if slices <= 1:
+        picked = picked.select(F.filter(F.col(_BOUNDS), lambda b: F.lit(False)).alias(_BOUNDS))
+    return picked.checkpoint(eager=True)
+
+
 def with_positions(
     df: DataFrame,
     order_cols: Sequence[str],
@@ -37,38 +73,39 @@ def with_positions(
     """Add ``name``: the 0-based position of each row within its group by ``order_cols``.
 
     Ties on the order columns get distinct, arbitrary positions among themselves.
+    Null group keys form a group of their own.
     """
     keys = [*group_cols, *order_cols]
     n = slices or _slices(df)
-    ranged = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn(_SLICE, F.spark_partition_id())
-        # The id's low 33 bits are the row's index within its partition.
-        .withColumn(_LOCAL, F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
-    )
-    per_slice = ranged.groupBy(_SLICE, *group_cols).agg(
-        F.count(F.lit(1)).alias("__rows"), F.min(_LOCAL).alias(_FIRST)
-    )
-    earlier = (
-        Window.partitionBy(*group_cols)
-        .orderBy(_SLICE)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = per_slice.select(
-        _SLICE,
-        *group_cols,
-        _FIRST,
-        F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias(_OFFSET),
-    )
-    # Group keys may be null; match them null-safely.
-    renamed = offsets.select(
-        *[F.col(c).alias(f"__o_{c}") for c in [_SLICE, *group_cols]], _FIRST, _OFFSET
-    )
+    bounds = boundaries(df, keys, n)
+    key = F.struct(*[F.col(c) for c in keys])
+    # Each binary-search step is its own projection, so the row's slice is
+    # computed once per row rather than expanded into one large expression.
+    sliced = df.crossJoin(F.broadcast(bounds))
+    step = 1
+    while step * 2 <= n - 1:
+        step *= 2
+    sliced = sliced.withColumn(_SLICE, F.lit(0))
+    while step >= 1 and n > 1:
+        cand = F.col(_SLICE) + F.lit(step)
+        sliced = sliced.withColumn(
+            _SLICE, F.when(F.get(F.col(_BOUNDS), cand - 1) <= key, cand).otherwise(F.col(_SLICE))
+        )
+        step //= 2
+    sliced = sliced.drop(_BOUNDS)
+
+    part = [_SLICE, *group_cols]
+    local = Window.partitionBy(*part).orderBy(*order_cols)
+    numbered = sliced.withColumn(_LOCAL, F.row_number().over(local) - 1)
+
+    counts = sliced.groupBy(*part).agg(F.count(F.lit(1)).alias("__rows"))
+    earlier = Window.partitionBy(*group_cols).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*part, F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias(_OFFSET))
+    renamed = offsets.select(*[F.col(c).alias(f"__o_{c}") for c in part], _OFFSET)
     if not group_cols:
         renamed = F.broadcast(renamed)
-    cond = [ranged[c].eqNullSafe(renamed[f"__o_{c}"]) for c in [_SLICE, *group_cols]]
-    joined = ranged.join(renamed, on=cond, how="inner")
-    return joined.withColumn(
-        name, (F.col(_OFFSET) + F.col(_LOCAL) - F.col(_FIRST)).cast("long")
-    ).drop(_SLICE, _LOCAL, _FIRST, _OFFSET, *[f"__o_{c}" for c in [_SLICE, *group_cols]])
+    cond = [numbered[c].eqNullSafe(renamed[f"__o_{c}"]) for c in part]
+    joined = numbered.join(renamed, on=cond, how="inner")
+    return joined.withColumn(name, (F.col(_OFFSET) + F.col(_LOCAL)).cast("long")).drop(
+        _SLICE, _LOCAL, _OFFSET, *[f"__o_{c}" for c in part]
+    )

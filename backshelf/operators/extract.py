@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +21,6 @@ from backshelf.functions.series import series_note_parts
 from backshelf.operators.roster import SEARCH_BASE, search_url
 from backshelf.schemas import AUTHOR_LINKS, CATALOG_ROW_COLUMNS, PAGE_AUDIT, RAW_BOOKS
 
-# Ship the HTML helpers with the tasks so workers need not import this package.
-cloudpickle.register_pickle_by_value(html_helpers)
-
 
 def fetch_status(status):
     return F.when(status.isNull(), F.lit("missing")).when(status >= 400, F.lit("http_error")).otherwise(
