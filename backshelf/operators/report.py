@@ -180,7 +180,8 @@ def author_index(catalog: DataFrame) -> DataFrame:
         .groupBy("author")
         .agg(F.min(F.struct(*CATALOG_ORDER)).alias("first_ord"))
     )
-    ranked = with_positions(firsts, ["first_ord"], name="first_seen")
+    # Authors first seen at the same position are ranked by name.
+    ranked = with_positions(firsts, ["first_ord", "author"], name="first_seen")
     safe = F.translate(F.col("author"), LABEL_FORBIDDEN, "")
     base = F.when(
         F.length(safe) > LABEL_MAX, F.concat(F.substring(safe, 1, LABEL_MAX - 3), F.lit("..."))

@@ -61,7 +61,9 @@ def export_report_csv(report: DataFrame, path: str) -> None:
     Rows are range-partitioned and sorted on (author, catalog order), so the
     part files, taken in name order, list the report grouped by author.
     """
-    keys = ["author_name", *CATALOG_ORDER]
+    # Rows tied on (author, catalog order) are ordered by their remaining
+    # columns, so the file is the same on every run.
+    keys = ["author_name", *CATALOG_ORDER, *[c for c in REPORT_CSV_HEADERS if c != "author_name"]]
     cells = [
         F.coalesce(F.when(F.col(c) != "", F.col(c)), F.lit(BLANK)).alias(h)
         for c, h in REPORT_CSV_HEADERS.items()
@@ -135,7 +137,8 @@ def author_export_rows(catalog: DataFrame, group_label: DataFrame | None = None)
     from backshelf.functions.ordering import with_positions
 
     rows = catalog.where(F.col("author").isNotNull())
-    numbered = with_positions(rows, CATALOG_ORDER, ["author"], name="row_in_author")
+    # Repeated positions are ordered by the copied columns, so numbering is stable.
+    numbered = with_positions(rows, [*CATALOG_ORDER, *AUTHOR_EXPORT_COPIED], ["author"], name="row_in_author")
     if group_label is not None:
         numbered = numbered.join(group_label.select("author", F.col("label").alias(AUTHOR_GROUP)), "author")
     else:
