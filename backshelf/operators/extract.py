@@ -131,6 +131,11 @@ def build_catalog_rows(
     resolved = alias_author_pages(aliases, landed_pages, base).where(F.col("author_url").isNotNull())
     books = book_details(extract_books(landed_pages))
     rows = resolved.join(books, resolved["author_url"] == books["url"], "inner")
+    return catalog_rows(rows, batch_id)
+
+
+def catalog_rows(rows: DataFrame, batch_id) -> DataFrame:
+    """Alias rows joined to their books, credited to the roster person as catalog rows."""
     batch = batch_id if not isinstance(batch_id, int) else F.lit(batch_id)
     series = F.col("series_title")
     return rows.select(

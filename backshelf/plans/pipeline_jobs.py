@@ -16,7 +16,7 @@ from backshelf.operators import links as lk
 from backshelf.operators import report as rep
 from backshelf.operators import roster as ros
 from backshelf.schemas import CATALOG_ROW
-from backshelf.session import run_dir
+from backshelf.session import run_dir, shared_dir
 from backshelf.sources import exports, tables
 from backshelf.sources.link_cache_json import scan_link_cache, write_link_cache
 from backshelf.sources.roster_csv import scan_roster, write_roster_csv
@@ -110,6 +110,21 @@ def enrich_links_run(
     return scan_roster(spark, new_roster)
 
 
+def enrich_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One enrichment run over the stored tables: the enriched roster, saved with its cache.
+
+    The enriched roster is materialized once (checkpoint) so that the saved
+    CSV, the cache built from the same searches and the returned rows agree.
+    """
+    roster = tables.roster(spark, tables_dir)
+    cache = tables.link_cache(spark, tables_dir)
+    enriched, upserted = lk.enrich_links(roster, tables.search_results(spark, tables_dir), cache, LINK_FRACTION)
+    shared_dir(spark)
+    enriched = enriched.checkpoint()
+    save_link_state(enriched, upserted, run_dir(spark, "enrich_links"))
+    return enriched
+
+
 # Exports --------------------------------------------------------------------
 
 

@@ -57,6 +57,7 @@ def scan_roster(
         spark.read.options(**CSV_OPTIONS)
         .option("header", "false")
         .option("mode", "PERMISSIVE")
+        .option("recursiveFileLookup", "true")
         .schema(raw_schema)
         .csv(path)
         .select(

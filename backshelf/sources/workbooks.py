@@ -38,9 +38,15 @@ def _column_index(letters: str) -> int:
     return n - 1
 
 
+# Spreadsheets store characters XML cannot hold as '_xHHHH_' (and a literal
+# '_x' sequence as '_x005F_x...').
+_ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
+
+
 def _text_of(node) -> str:
-    """Concatenated text of the <t> runs below a string item."""
-    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+    """Concatenated text of the <t> runs below a string item, unescaped."""
+    raw = "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+    return _ESCAPED.sub(lambda m: chr(int(m.group(1), 16)), raw) if "_x" in raw else raw
 
 
 def _number_text(raw: str) -> str:
