@@ -36,12 +36,28 @@ def attach_pages(requests: DataFrame, landed_pages: DataFrame, url_col: str = "s
     return joined.withColumn("fetch_status", fetch_status(F.col("status"))).drop("__page_url")
 
 
+def spread(pages: DataFrame) -> DataFrame:
+    """Round-robin pages over the cluster's cores when the scan yields fewer tasks.
+
+    Parsing is CPU-bound Python, so a table stored as one large row group
+    would otherwise be parsed by one task. A scan that already has at least
+    one split per core (any large table) is left as it is: no shuffle of
+    page bodies. Streams keep their micro-batch partitioning.
+    """
+    if pages.isStreaming:
+        return pages
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() >= cores:
+        return pages
+    return pages.repartition(cores)
+
+
 def readable_pages(landed_pages: DataFrame, prefix: str | None = None) -> DataFrame:
     """Pages with a body and a status below 400, optionally under a URL prefix."""
     pages = landed_pages.where((F.col("status") < 400) & F.col("html").isNotNull())
     if prefix is not None:
         pages = pages.where(F.col("url").startswith(prefix))
-    return pages.select("url", "html")
+    return spread(pages.select("url", "html"))
 
 
 def resolve_author_urls(landed_pages: DataFrame, base: str = SEARCH_BASE) -> DataFrame:
@@ -52,7 +68,7 @@ def resolve_author_urls(landed_pages: DataFrame, base: str = SEARCH_BASE) -> Dat
     pages = landed_pages.where(
         (F.col("status") < 400) & F.col("url").startswith(f"{base}/search?")
     ).select("url", "html")
-    return pages.mapInArrow(partial(html_helpers.author_links_from_batches, base=base), AUTHOR_LINKS)
+    return spread(pages).mapInArrow(partial(html_helpers.author_links_from_batches, base=base), AUTHOR_LINKS)
 
 
 def extract_books(landed_pages: DataFrame, prefix: str | None = None) -> DataFrame:
