@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from backshelf.functions.ordering import with_positions
 from backshelf.functions.text import clean_text
+from backshelf.functions.urls import display_url
 from backshelf.functions.dates import resolved_year
 from backshelf.operators.normalize import YEAR_COLUMNS, series_columns, with_title_series
 from backshelf.operators.roster import audio_status
@@ -125,6 +126,35 @@ def backlist_report(catalog: DataFrame, clean_roster: DataFrame) -> DataFrame:
     )
 
 
+# Links shown on an author card, in display order, with their labels.
+CARD_LINKS = [
+    ("website", "Website"),
+    ("goodreads_page", "Goodreads"),
+    ("amazon_page", "Amazon"),
+    ("audible_page", "Audible"),
+]
+
+
+def author_profiles(catalog: DataFrame, clean_roster: DataFrame) -> DataFrame:
+    """One card per reported author: role, audio flag, present display links in order, counts.
+
+    The book list is left out: a prolific author's books would make one
+    unbounded value; the report lists them row by row.
+    """
+    links = F.filter(
+        F.array(*[F.struct(F.lit(label).alias("kind"), display_url(c).alias("url")) for c, label in CARD_LINKS]),
+        lambda x: x["url"].isNotNull(),
+    )
+    return reported_authors(catalog, clean_roster).select(
+        F.col("spelling").alias("author"),
+        "role",
+        audio_status(F.col("role"), F.col("audible_page")).alias("audio"),
+        links.alias("links"),
+        F.size(links).cast("long").alias("link_count"),
+        "book_count",
+    )
+
+
 def search_authors(summary: DataFrame, term: str) -> DataFrame:
     """Authors whose name or role contains ``term`` ignoring case, with the match count."""
     t = F.lower(F.lit(term))

@@ -131,6 +131,10 @@ def author_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.author_summary(tables.backlist(spark, tables_dir), _clean(spark, tables_dir))
 
 
+def author_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.author_profiles(tables.backlist(spark, tables_dir), _clean(spark, tables_dir))
+
+
 def backlist_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.backlist_report(tables.backlist(spark, tables_dir), _clean(spark, tables_dir))
 

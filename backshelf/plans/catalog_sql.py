@@ -180,6 +180,41 @@ SELECT b.batch_id, b.roster_pos, b.alias_pos, b.book_pos,
 FROM books b JOIN reported r ON b.k = lower(r.spelling)
 """
 
+
+def _card_link(c: str, label: str) -> str:
+    v = strip(c)
+    return (
+        f"CASE WHEN {c} IS NULL OR {v} = '' THEN NULL "
+        f"ELSE struct_pack(kind := '{label}', url := CASE WHEN starts_with({v}, 'http://') "
+        f"OR starts_with({v}, 'https://') THEN {v} ELSE 'https://' || {v} END) END"
+    )
+
+
+_CARD_LINKS = (
+    "list_filter(["
+    + ", ".join(
+        _card_link(c, label)
+        for c, label in [
+            ("website", "Website"),
+            ("goodreads_page", "Goodreads"),
+            ("amazon_page", "Amazon"),
+            ("audible_page", "Audible"),
+        ]
+    )
+    + "], lambda x: x IS NOT NULL)"
+)
+
+AUTHOR_PROFILES = f"""
+WITH {REPORT_BASE_CTE}
+SELECT spelling AS author, role,
+       CASE WHEN lower(role) = 'narrator' THEN 'Yes'
+            WHEN NOT {blank_or_nan('audible_page')} THEN 'Maybe' ELSE 'No' END AS audio,
+       {_CARD_LINKS} AS links,
+       CAST(len({_CARD_LINKS}) AS BIGINT) AS link_count,
+       book_count
+FROM reported
+"""
+
 SEARCH_AUTHORS = f"""
 WITH {REPORT_BASE_CTE},
 matched AS (

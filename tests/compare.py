@@ -31,7 +31,8 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        # A struct: its field values in field order, as a Spark row gives them.
+        return tuple(_norm(x) for x in v.values())
     if hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v)
     return v

@@ -51,6 +51,7 @@ CASES = {
     "attach_roster": (catalog_jobs.attach_roster, catalog_sql.ATTACH_ROSTER),
     "author_summary": (catalog_jobs.author_summary, catalog_sql.AUTHOR_SUMMARY),
     "backlist_report": (catalog_jobs.backlist_report, catalog_sql.BACKLIST_REPORT),
+    "author_profiles": (catalog_jobs.author_profiles, catalog_sql.AUTHOR_PROFILES),
     "search_authors": (catalog_jobs.search_authors, catalog_sql.SEARCH_AUTHORS),
     "author_index": (catalog_jobs.author_index, catalog_sql.AUTHOR_INDEX),
     "orphan_catalog_authors": (catalog_jobs.orphan_catalog_authors, catalog_sql.ORPHAN_CATALOG_AUTHORS),
