@@ -100,18 +100,32 @@ def as_backlist(rows: DataFrame) -> DataFrame:
     )
 
 
-def refresh_rows(clean_roster: DataFrame, stored: DataFrame, landed_pages: DataFrame) -> DataFrame:
-    """Catalog rows for the people no stored row names exactly, in the next batch.
+def pending_aliases(clean_roster: DataFrame, stored: DataFrame) -> DataFrame:
+    """Aliases of the people no stored row names exactly, with the run's ``next_batch_id``.
 
     The batch id is 1 + the largest stored batch id (0 for an empty catalog),
     a one-row table joined by broadcast so no value passes through the driver.
     """
-    from backshelf.operators.extract import build_catalog_rows
     from backshelf.operators.roster import expand_aliases, pending_authors
 
     aliases = expand_aliases(pending_authors(clean_roster, stored))
-    batch = F.broadcast(next_batch_id(stored))
-    return build_catalog_rows(aliases.crossJoin(batch), landed_pages, F.col("next_batch_id"))
+    return aliases.crossJoin(F.broadcast(next_batch_id(stored)))
+
+
+def refresh_rows(
+    clean_roster: DataFrame,
+    stored: DataFrame,
+    landed_pages: DataFrame,
+    resolved: DataFrame | None = None,
+) -> DataFrame:
+    """Catalog rows for the people no stored row names exactly, in the next batch.
+
+    ``resolved`` is ``alias_author_pages`` of ``pending_aliases`` when already computed.
+    """
+    from backshelf.operators.extract import build_catalog_rows
+
+    aliases = pending_aliases(clean_roster, stored)
+    return build_catalog_rows(aliases, landed_pages, F.col("next_batch_id"), resolved=resolved)
 
 
 def refresh_catalog(clean_roster: DataFrame, stored: DataFrame, landed_pages: DataFrame) -> DataFrame:
@@ -128,6 +142,7 @@ def full_scrape_rows(clean_roster: DataFrame, landed_pages: DataFrame, batch_id:
 
 
 __all__ = [
+    "pending_aliases",
     "refresh_rows",
     "refresh_catalog",
     "full_scrape_rows",

@@ -139,12 +139,17 @@ def build_catalog_rows(
     landed_pages: DataFrame,
     batch_id,
     base: str = SEARCH_BASE,
+    resolved: DataFrame | None = None,
 ) -> DataFrame:
     """Catalog rows for the books on each alias's author page, credited to the roster person.
 
     ``batch_id`` is an int or a Column. Missing or failed pages give no rows.
+    ``resolved`` is ``alias_author_pages`` of the same aliases when already
+    computed (a run that also logs fetch status resolves search pages once).
     """
-    resolved = alias_author_pages(aliases, landed_pages, base).where(F.col("author_url").isNotNull())
+    if resolved is None:
+        resolved = alias_author_pages(aliases, landed_pages, base)
+    resolved = resolved.where(F.col("author_url").isNotNull())
     books = book_details(extract_books(landed_pages))
     rows = resolved.join(books, resolved["author_url"] == books["url"], "inner")
     return catalog_rows(rows, batch_id)
@@ -173,6 +178,27 @@ def catalog_rows(rows: DataFrame, batch_id) -> DataFrame:
     ).select(*CATALOG_ROW_COLUMNS)
 
 
+def fetch_log(resolved: DataFrame, landed_pages: DataFrame) -> DataFrame:
+    """Per alias of a run: its search page and author page, each with status and fetch status.
+
+    ``resolved`` is ``alias_author_pages``; the author page columns are null
+    when the search page named no author page.
+    """
+    pages = landed_pages.select(F.col("url").alias("__author_page"), F.col("status").alias("author_status"))
+    joined = resolved.join(pages, resolved["author_url"] == pages["__author_page"], "left")
+    return joined.select(
+        "roster_pos",
+        "alias_pos",
+        "alias",
+        "search_url",
+        F.col("status").alias("search_status"),
+        F.col("fetch_status").alias("search_fetch_status"),
+        "author_url",
+        "author_status",
+        F.when(F.col("author_url").isNotNull(), fetch_status(F.col("author_status"))).alias("author_fetch_status"),
+    )
+
+
 def pending_fetches(aliases: DataFrame, landed_pages: DataFrame, base: str = SEARCH_BASE) -> DataFrame:
     """Search pages and resolved author pages still to fetch (missing or failed)."""
     resolved = alias_author_pages(aliases, landed_pages, base)

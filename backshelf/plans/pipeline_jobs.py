@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from backshelf.operators import catalog as cat
 from backshelf.operators import dashboard as dash
+from backshelf.operators import extract as ex
 from backshelf.operators import links as lk
 from backshelf.operators import report as rep
 from backshelf.operators import roster as ros
@@ -23,6 +24,8 @@ from backshelf.sources.roster_csv import scan_roster, write_roster_csv
 from backshelf.sources.snapshots import SnapshotStore
 
 LINK_FRACTION = 0.5
+# Folder, beside a store's snapshots, holding each refresh run's per-page fetch status.
+FETCH_LOG = "fetch_log"
 
 
 # Catalog runs ---------------------------------------------------------------
@@ -39,7 +42,18 @@ def refresh_catalog_run(
     rerun neither loses nor doubles rows.
     """
     current = store.read_latest() if stored is None else stored
-    result = cat.refresh_catalog(ros.clean_roster(roster), current, landed_pages)
+    clean = ros.clean_roster(roster)
+    # Search pages are resolved once, for both the new rows and the fetch log.
+    shared_dir(store.spark)
+    resolved = ex.alias_author_pages(cat.pending_aliases(clean, current), landed_pages).checkpoint()
+    new_rows = cat.refresh_rows(clean, current, landed_pages, resolved=resolved)
+    version = store.next_version()
+    # The run's fetch log is stored first, under the number its snapshot will get;
+    # a log left by an attempt that stopped before its snapshot is replaced.
+    ex.fetch_log(resolved, landed_pages).write.mode("overwrite").parquet(
+        f"{store.root.rstrip('/')}/{FETCH_LOG}/{version:06d}"
+    )
+    result = cat.as_backlist(cat.append_catalog(current, new_rows))
     return store.read(store.write_new(result))
 
 

@@ -81,14 +81,18 @@ class SnapshotStore:
             return self.spark.createDataFrame([], self.schema)
         return self.read(version)
 
+    def next_version(self) -> int:
+        """The number the next snapshot gets: after every folder, complete or not."""
+        versions = self._versions()
+        return versions[-1] + 1 if versions else 0
+
     def write_new(self, catalog: DataFrame) -> int:
         """Write ``catalog`` as a new snapshot after every existing folder; return its number.
 
         The number also skips incomplete folders, so a rerun never writes
         into, or over, the remains of an interrupted one.
         """
-        versions = self._versions()
-        version = versions[-1] + 1 if versions else 0
+        version = self.next_version()
         target = self.path(version)
         catalog.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(target)
         if not self.is_complete(version):

@@ -36,6 +36,11 @@ def test_second_refresh_adds_nothing(spark, data_dir):
     assert first.count() > tables.backlist(spark, folder).count()
     assert rows_of(first) == rows_of(second)
     assert store.complete_versions() == [0, 1, 2]
+    log = spark.read.parquet(f"{store.root}/fetch_log/000001")
+    assert log.count() == log.select("roster_pos", "alias_pos").distinct().count()
+    assert {r[0] for r in log.select("search_fetch_status").distinct().collect()} <= {"ok", "missing", "http_error"}
+    assert log.where("author_url is null and author_fetch_status is not null").count() == 0
+    assert spark.read.parquet(f"{store.root}/fetch_log/000002").count() <= log.count()
 
 
 def test_refresh_of_empty_catalog_is_the_full_scrape(spark, data_dir):
