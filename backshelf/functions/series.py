@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backshelf.functions.text import col_of, ustrip
@@ -38,6 +38,8 @@ TITLE_PARENTHESIS = r"(?idU)^(.*?)\s*\(\s*([^)]+)\)"
 
 # Words that mark a parenthesised title suffix as a series, giving order 1.
 SERIES_WORDS = ["series", "saga", "chronicles", "trilogy", "duology"]
+# Any of the words anywhere in the text (a plain regex keeps the projection code-generated).
+SERIES_WORD_PATTERN = "|".join(SERIES_WORDS)
 
 
 def title_series_parts(title) -> tuple[Column, Column, Column]:
@@ -54,9 +56,7 @@ def title_series_parts(title) -> tuple[Column, Column, Column]:
     a, b, c = TITLE_SERIES_COMMA, TITLE_SERIES_PLAIN, TITLE_PARENTHESIS
     in_a, in_b, in_c = t.rlike(a), t.rlike(b), t.rlike(c)
     inner = part(c, 2)
-    has_word = F.exists(
-        F.array(*[F.lit(w) for w in SERIES_WORDS]), lambda w: F.lower(inner).contains(w)
-    )
+    has_word = F.lower(inner).rlike(SERIES_WORD_PATTERN)
     clean = (
         F.when(t.isNull(), null)
         .when(in_a, nonempty(part(a, 1)))
@@ -76,3 +76,48 @@ def title_series_parts(title) -> tuple[Column, Column, Column]:
         .when(in_c & has_word, F.lit("1"))
     )
     return clean, series, order
+
+
+_T, _FORM, _PARTS = "__title_stripped", "__title_form", "__title_parts"
+
+
+def with_title_parts(df: DataFrame, title: str = "book_title") -> DataFrame:
+    """Add clean_title, parsed_series and parsed_order, as ``title_series_parts`` defines them.
+
+    Computed in stages, each its own projection: the stripped title, then
+    the first form that matches, then only that form's groups. Each regular
+    expression runs once per row and the generated code stays small.
+    """
+    t = F.col(_T)
+
+    def part(pattern: str, idx: int) -> Column:
+        return ustrip(F.regexp_extract(t, pattern, idx))
+
+    def nonempty(c: Column) -> Column:
+        return F.when(c != "", c)
+
+    a, b, c = TITLE_SERIES_COMMA, TITLE_SERIES_PLAIN, TITLE_PARENTHESIS
+    staged = df.withColumn(_T, ustrip(F.col(title))).withColumn(
+        _FORM, F.when(t.rlike(a), 1).when(t.rlike(b), 2).when(t.rlike(c), 3)
+    )
+    inner = part(c, 2)
+    has_word = F.lower(inner).rlike(SERIES_WORD_PATTERN)
+    form = F.col(_FORM)
+
+    def parts(clean: Column, series: Column, order: Column) -> Column:
+        return F.struct(clean.alias("clean"), series.alias("series"), order.alias("order"))
+
+    null = F.lit(None).cast("string")
+    staged = staged.withColumn(
+        _PARTS,
+        F.when(form == 1, parts(nonempty(part(a, 1)), part(a, 2), part(a, 3)))
+        .when(form == 2, parts(nonempty(part(b, 1)), part(b, 2), part(b, 3)))
+        .when(form == 3, parts(nonempty(part(c, 1)), inner, F.when(has_word, F.lit("1")).otherwise(null))),
+    )
+    return staged.withColumns(
+        {
+            "clean_title": F.col(f"{_PARTS}.clean"),
+            "parsed_series": F.col(f"{_PARTS}.series"),
+            "parsed_order": F.col(f"{_PARTS}.order"),
+        }
+    ).drop(_T, _FORM, _PARTS)
