@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from backshelf.operators.extract import build_catalog_rows
 from backshelf.operators.report import AUTHOR_KEY, author_key, spellings
-from backshelf.schemas import BACKLIST_COLUMNS
+from backshelf.operators.roster import expand_aliases, pending_authors
+from backshelf.schemas import BACKLIST, BACKLIST_COLUMNS
 
 DUPLICATE_KEY = ["batch_id", "roster_pos", "alias_pos", "book_pos", "author", "book_title"]
 
@@ -90,8 +92,6 @@ def duplicate_catalog_rows(catalog: DataFrame) -> DataFrame:
 
 def as_backlist(rows: DataFrame) -> DataFrame:
     """Catalog rows in the stored layout: missing stored columns are null."""
-    from backshelf.schemas import BACKLIST
-
     return rows.select(
         *[
             (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
@@ -106,8 +106,6 @@ def pending_aliases(clean_roster: DataFrame, stored: DataFrame) -> DataFrame:
     The batch id is 1 + the largest stored batch id (0 for an empty catalog),
     a one-row table joined by broadcast so no value passes through the driver.
     """
-    from backshelf.operators.roster import expand_aliases, pending_authors
-
     aliases = expand_aliases(pending_authors(clean_roster, stored))
     return aliases.crossJoin(F.broadcast(next_batch_id(stored)))
 
@@ -122,8 +120,6 @@ def refresh_rows(
 
     ``resolved`` is ``alias_author_pages`` of ``pending_aliases`` when already computed.
     """
-    from backshelf.operators.extract import build_catalog_rows
-
     aliases = pending_aliases(clean_roster, stored)
     return build_catalog_rows(aliases, landed_pages, F.col("next_batch_id"), resolved=resolved)
 
@@ -135,9 +131,6 @@ def refresh_catalog(clean_roster: DataFrame, stored: DataFrame, landed_pages: Da
 
 def full_scrape_rows(clean_roster: DataFrame, landed_pages: DataFrame, batch_id: int = 0) -> DataFrame:
     """The whole catalog built from every cleaned roster alias, as one batch."""
-    from backshelf.operators.extract import build_catalog_rows
-    from backshelf.operators.roster import expand_aliases
-
     return build_catalog_rows(expand_aliases(clean_roster), landed_pages, batch_id)
 
 
