@@ -13,6 +13,7 @@ LINK_FRACTION = 0.5
 
 
 def canonical_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search-result URLs reduced to scheme, host and path."""
     return lk.canonical_urls(tables.search_results(spark, tables_dir))
 
 
@@ -26,20 +27,24 @@ def _miss_requests(spark, tables_dir):
 
 
 def apply_link_cache(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Covered roster rows with cached links applied; a hit skips the search."""
     return _after_cache(spark, tables_dir).select(
         "roster_pos", "author_name", "role", "website", "amazon_page", "goodreads_page", "verified", "cache_hit"
     )
 
 
 def pick_domain_link(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best-ranked Amazon or Goodreads result per searched person."""
     return lk.pick_domain_link(_miss_requests(spark, tables_dir), tables.search_results(spark, tables_dir))
 
 
 def pick_official_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best-ranked off-blocklist result whose host contains part of the person's name."""
     return lk.pick_official_site(_miss_requests(spark, tables_dir), tables.search_results(spark, tables_dir))
 
 
 def best_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The canonical found link per searched person and kind, ready to merge."""
     return lk.best_links(_miss_requests(spark, tables_dir), tables.search_results(spark, tables_dir))
 
 
@@ -50,10 +55,12 @@ def _merged(spark, tables_dir):
 
 
 def merge_found_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Searched roster rows with found links merged in; a found link wins over the old value."""
     return _merged(spark, tables_dir).select(
         "roster_pos", "author_name", "website", "amazon_page", "goodreads_page", "verified"
     )
 
 
 def upsert_link_cache(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The link cache with the merged links of every newly searched name added."""
     return lk.upsert_link_cache(tables.link_cache(spark, tables_dir), _merged(spark, tables_dir))

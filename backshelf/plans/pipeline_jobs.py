@@ -75,6 +75,7 @@ def full_scrape_run(store: SnapshotStore, roster: DataFrame, landed_pages: DataF
 
 
 def full_scrape_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole catalog built from every roster alias, stored as the only snapshot of a new store."""
     store = SnapshotStore(spark, run_dir(spark, "full_scrape_catalog"), CATALOG_ROW)
     return full_scrape_run(store, tables.roster(spark, tables_dir), tables.landed_pages(spark, tables_dir))
 
@@ -149,12 +150,14 @@ def _report(spark, tables_dir):
 
 
 def export_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The backlist report written as a ten-column CSV with '-' for blanks, read back with line numbers."""
     path = f"{run_dir(spark, 'export_report_csv')}/report"
     exports.export_report_csv(_report(spark, tables_dir), path)
     return exports.read_report_csv(spark, path)
 
 
 def export_by_author(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalog written as one output group per author in the backlist layout, read back."""
     path = f"{run_dir(spark, 'export_by_author')}/by_author"
     exports.export_by_author(tables.backlist(spark, tables_dir), path)
     return exports.read_author_export(spark, path).drop(exports.AUTHOR_GROUP)
