@@ -82,15 +82,15 @@ def resolved_year(
     (out of range moves on) and is returned as it is when it has none.
     """
     types = {f.name: f.dataType for f in df_schema.fields}
-    verdicts = []
+    candidates = []
     for name in columns:
         if name not in types:
             continue
         c = F.col(name)
         if isinstance(types[name], NumericType):
-            verdicts.append(_number_year(c, lo, hi))
+            candidates.append(_number_year(c, lo, hi))
         else:
-            verdicts.append(_text_year(c, lo, hi))
-    if not verdicts:
+            candidates.append(_text_year(c, lo, hi))
+    if not candidates:
         return F.lit(None).cast("string")
-    return F.coalesce(*verdicts)
+    return F.coalesce(*candidates)
