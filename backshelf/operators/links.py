@@ -119,25 +119,28 @@ def verified_flag():
     return F.when(ok, F.lit("Yes")).otherwise(F.lit("No"))
 
 
-def enrich_links(
+def link_changes(
     roster: DataFrame,
     search_results: DataFrame,
     link_cache: DataFrame,
     fraction: float = 0.5,
-) -> tuple[DataFrame, DataFrame]:
-    """(enriched roster, upserted cache) for one enrichment run.
+) -> DataFrame:
+    """New links and flag of every roster row one enrichment run covers, with ``cache_hit``.
 
-    Covered rows that hit the cache take its links and keep their flag; misses
-    take the merged search links and are verified. Other rows pass through.
+    A hit takes the cached links and keeps its flag; a miss takes the merged
+    search links and is verified. One row per covered roster row.
     """
     after_cache = apply_link_cache(covered_people(roster, fraction), link_cache)
     misses = after_cache.where(~F.col("cache_hit"))
-    requests = link_search_requests(misses)
-    merged = merge_found_links(misses, best_links(requests, search_results)).withColumn(
+    merged = merge_found_links(misses, best_links(link_search_requests(misses), search_results)).withColumn(
         "verified", verified_flag()
     )
-    hits = after_cache.where(F.col("cache_hit"))
-    changed = hits.unionByName(merged).select(
+    return after_cache.where(F.col("cache_hit")).unionByName(merged)
+
+
+def apply_link_changes(roster: DataFrame, changes: DataFrame) -> DataFrame:
+    """The roster with the changed rows' links and flag replaced; other rows unchanged."""
+    changed = changes.select(
         F.col("roster_pos").alias("__pos"), *[F.col(k).alias(f"__new_{k}") for k in [*LINK_KINDS, "verified"]]
     )
     joined = roster.join(changed, roster["roster_pos"] == changed["__pos"], "left")
@@ -145,6 +148,21 @@ def enrich_links(
     out = joined
     for k in [*LINK_KINDS, "verified"]:
         out = out.withColumn(k, F.when(touched, F.col(f"__new_{k}")).otherwise(F.col(k)))
-    enriched = out.select(*ROSTER_COLUMNS)
-    cache = upsert_link_cache(link_cache, merged.select("roster_pos", "author_name", *LINK_KINDS))
-    return enriched, cache
+    return out.select(*ROSTER_COLUMNS)
+
+
+def enrich_links(
+    roster: DataFrame,
+    search_results: DataFrame,
+    link_cache: DataFrame,
+    fraction: float = 0.5,
+) -> tuple[DataFrame, DataFrame]:
+    """(enriched roster, upserted cache) for one enrichment run.
+
+    Covered rows that hit the cache take its links and keep their flag; misses
+    take the merged search links and are verified. Other rows pass through.
+    The cache gains the merged links of the misses.
+    """
+    changes = link_changes(roster, search_results, link_cache, fraction)
+    misses = changes.where(~F.col("cache_hit")).select("roster_pos", "author_name", *LINK_KINDS)
+    return apply_link_changes(roster, changes), upsert_link_cache(link_cache, misses)

@@ -109,6 +109,27 @@ def write_link_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_roster(spark, roster_path, default_verified=None)
 
 
+def enrich_and_save(
+    roster: DataFrame,
+    cache: DataFrame,
+    search_results: DataFrame,
+    folder: str,
+    fraction: float = LINK_FRACTION,
+) -> DataFrame:
+    """Enrich the covered slice of ``roster``, save the roster CSV and then the cache JSON.
+
+    The changes of the covered rows (one row each) are materialized once, so
+    the saved CSV, the cache built from the same searches and the returned
+    roster agree. Returns the enriched roster.
+    """
+    shared_dir(roster.sparkSession)
+    changes = lk.link_changes(roster, search_results, cache, fraction).checkpoint()
+    enriched = lk.apply_link_changes(roster, changes)
+    misses = changes.where(~F.col("cache_hit")).select("roster_pos", "author_name", *lk.LINK_KINDS)
+    save_link_state(enriched, lk.upsert_link_cache(cache, misses), folder)
+    return enriched
+
+
 def enrich_links_run(
     spark: SparkSession,
     roster_path: str,
@@ -117,27 +138,24 @@ def enrich_links_run(
     folder: str,
     fraction: float = LINK_FRACTION,
 ) -> DataFrame:
-    """Read the roster CSV and cache JSON, enrich the covered slice, save both, return the roster."""
-    roster = scan_roster(spark, roster_path)
-    cache = scan_link_cache(spark, cache_path)
-    enriched, upserted = lk.enrich_links(roster, search_results, cache, fraction)
-    new_roster, _ = save_link_state(enriched, upserted, folder)
-    return scan_roster(spark, new_roster)
+    """Read the roster CSV (null verified as 'No') and the cache JSON, enrich, save both.
 
+    Returns the saved roster as read back.
+    """
+    enrich_and_save(
+        scan_roster(spark, roster_path), scan_link_cache(spark, cache_path), search_results, folder, fraction
+    )
+    return scan_roster(spark, f"{folder}/roster")
 
-def enrich_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One enrichment run over the stored tables: the enriched roster, saved with its cache.
 
-    The enriched roster is materialized once (checkpoint) so that the saved
-    CSV, the cache built from the same searches and the returned rows agree.
-    """
-    roster = tables.roster(spark, tables_dir)
-    cache = tables.link_cache(spark, tables_dir)
-    enriched, upserted = lk.enrich_links(roster, tables.search_results(spark, tables_dir), cache, LINK_FRACTION)
-    shared_dir(spark)
-    enriched = enriched.checkpoint()
-    save_link_state(enriched, upserted, run_dir(spark, "enrich_links"))
-    return enriched
+def enrich_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One enrichment run over the stored tables: the enriched roster, saved with its cache."""
+    return enrich_and_save(
+        tables.roster(spark, tables_dir),
+        tables.link_cache(spark, tables_dir),
+        tables.search_results(spark, tables_dir),
+        run_dir(spark, "enrich_links"),
+    )
 
 
 # Exports --------------------------------------------------------------------

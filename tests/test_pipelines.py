@@ -117,3 +117,25 @@ def test_shared_alias_groups_match_union_find(spark):
     got = {tuple(r) for r in shared_alias_groups(aliases).collect()}
     assert got == want
     assert os.environ.get("TEST_DATA_DIR")
+
+
+def test_enrichment_run_from_csv_and_json(spark, data_dir):
+    from backshelf.plans.pipeline_jobs import enrich_links_run
+    from backshelf.sources.link_cache_json import scan_link_cache, write_link_cache
+    from backshelf.sources.roster_csv import write_roster_csv
+
+    folder = f"{data_dir}/sf0.001"
+    root = tempfile.mkdtemp(prefix="enrich-")
+    write_roster_csv(tables.roster(spark, folder), f"{root}/in/roster")
+    write_link_cache(tables.link_cache(spark, folder), f"{root}/in/cache")
+    first = enrich_links_run(spark, f"{root}/in/roster", f"{root}/in/cache", tables.search_results(spark, folder),
+                             f"{root}/run1")
+    assert first.count() == tables.roster(spark, folder).count()
+    assert first.where(F.col("verified").isNull()).count() == 0
+    cache = scan_link_cache(spark, f"{root}/run1/link_cache")
+    assert cache.count() >= tables.link_cache(spark, folder).count()
+    # A second run over the saved state finds every searched name in the cache.
+    second = enrich_links_run(spark, f"{root}/run1/roster", f"{root}/run1/link_cache",
+                              tables.search_results(spark, folder), f"{root}/run2")
+    assert second.count() == first.count()
+    assert scan_link_cache(spark, f"{root}/run2/link_cache").count() == cache.count()
