@@ -12,6 +12,9 @@ The slice is a pure function of the row and of the boundary keys, which are
 sampled once and checkpointed. Every branch of the plan therefore agrees on
 it, however often Spark re-evaluates the input (a partition id from a range
 repartition would not: two evaluations may sample different range bounds).
+
+The input is counted first; one of at most ``SINGLE_TASK_ROWS`` rows is
+numbered by a plain window, whose largest task is bounded by that count.
 """
 
 from __future__ import annotations
@@ -32,13 +35,15 @@ _BOUNDS = "__bounds"
 # Sampled keys per slice when picking boundaries; more gives evener slices.
 SAMPLE_PER_SLICE = 32
 SEED = 17
+# Inputs of at most this many rows are numbered by one window, in one task per group.
+SINGLE_TASK_ROWS = 1_000_000
 
 
 def _slices(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def boundaries(df: DataFrame, keys: Sequence[str], slices: int) -> DataFrame:
+def boundaries(df: DataFrame, keys: Sequence[str], slices: int, total: int | None = None) -> DataFrame:
     """One row holding ``slices - 1`` ascending sampled keys, checkpointed.
 
     The sample is bounded (about ``slices * SAMPLE_PER_SLICE`` keys), so the
@@ -46,7 +51,7 @@ def boundaries(df: DataFrame, keys: Sequence[str], slices: int) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     key = F.struct(*[F.col(c) for c in keys])
-    total = df.count()
+    total = df.count() if total is None else total
     fraction = min(1.0, (slices * SAMPLE_PER_SLICE) / total) if total else 1.0
     sample = df.select(key.alias(_KEY)).sample(fraction=fraction, seed=SEED)
     picked = sample.agg(F.array_sort(F.collect_list(_KEY)).alias("__s")).select(
@@ -73,11 +78,17 @@ def with_positions(
     """Add ``name``: the 0-based position of each row within its group by ``order_cols``.
 
     Ties on the order columns get distinct, arbitrary positions among themselves.
-    Null group keys form a group of their own.
+    Null group keys form a group of their own. An input of at most
+    ``SINGLE_TASK_ROWS`` rows is numbered by a plain window unless ``slices``
+    is given; larger inputs are sliced.
     """
     keys = [*group_cols, *order_cols]
+    total = df.count()
+    if slices is None and total <= SINGLE_TASK_ROWS:
+        whole = Window.partitionBy(*group_cols).orderBy(*order_cols)
+        return df.withColumn(name, (F.row_number().over(whole) - 1).cast("long"))
     n = slices or _slices(df)
-    bounds = boundaries(df, keys, n)
+    bounds = boundaries(df, keys, n, total)
     key = F.struct(*[F.col(c) for c in keys])
     # Each binary-search step is its own projection, so the row's slice is
     # computed once per row rather than expanded into one large expression.
