@@ -9,9 +9,10 @@ key order, so a hot group spreads over many slices. Rows are numbered within
 table of per-(slice, group) counts turns those local numbers into positions.
 
 The slice is a pure function of the row and of the boundary keys, which are
-sampled once and checkpointed. Every branch of the plan therefore agrees on
-it, however often Spark re-evaluates the input (a partition id from a range
-repartition would not: two evaluations may sample different range bounds).
+sampled once and put into the plan as a constant. Every branch of the plan
+therefore agrees on it, however often Spark re-evaluates the input (a
+partition id from a range repartition would not: two evaluations may sample
+different range bounds).
 
 The input is counted first; one of at most ``SINGLE_TASK_ROWS`` rows is
 numbered by a plain window, whose largest task is bounded by that count.
@@ -21,10 +22,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-from backshelf.session import shared_dir
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 _SLICE = "__slice"
 _LOCAL = "__local"
@@ -43,15 +43,25 @@ def _slices(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def boundaries(df: DataFrame, keys: Sequence[str], slices: int, total: int | None = None) -> DataFrame:
-    """One row holding ``slices - 1`` ascending sampled keys, checkpointed.
+def _literal(value, data_type: DataType) -> Column:
+    """A constant of ``data_type`` holding ``value`` (structs field by field)."""
+    if value is None:
+        return F.lit(None).cast(data_type)
+    if isinstance(data_type, StructType):
+        return F.struct(*[_literal(value[i], f.dataType).alias(f.name) for i, f in enumerate(data_type.fields)])
+    return F.lit(value).cast(data_type)
+
+
+def boundaries(df: DataFrame, keys: Sequence[str], slices: int, total: int) -> Column:
+    """A constant array of at most ``slices - 1`` ascending keys sampled from ``df``.
 
-    The sample is bounded (about ``slices * SAMPLE_PER_SLICE`` keys), so the
-    single row stays small whatever the size of ``df``.
+    The sample is bounded (about ``slices * SAMPLE_PER_SLICE`` keys) and only
+    the chosen keys reach the driver, so the constant stays small whatever
+    the size of ``df``. Being a constant, every evaluation of the plan sees
+    the same boundaries.
     """
-    shared_dir(df.sparkSession)
+    key_type = StructType([df.schema[c] for c in keys])
     key = F.struct(*[F.col(c) for c in keys])
-    total = df.count() if total is None else total
     fraction = min(1.0, (slices * SAMPLE_PER_SLICE) / total) if total else 1.0
     sample = df.select(key.alias(_KEY)).sample(fraction=fraction, seed=SEED)
     picked = sample.agg(F.array_sort(F.collect_list(_KEY)).alias("__s")).select(
@@ -63,9 +73,10 @@ def boundaries(df: DataFrame, keys: Sequence[str], slices: int, total: int | Non
             lambda b: b.isNotNull(),
         ).alias(_BOUNDS)
     )
-    if slices <= 1:
-        picked = picked.select(F.filter(F.col(_BOUNDS), lambda b: F.lit(False)).alias(_BOUNDS))
-    return picked.checkpoint(eager=True)
+    chosen = picked.first()[0] if slices > 1 else []
+    if not chosen:
+        return F.array().cast(ArrayType(key_type))
+    return F.array(*[_literal(b, key_type) for b in chosen])
 
 
 def with_positions(
@@ -92,7 +103,7 @@ def with_positions(
     key = F.struct(*[F.col(c) for c in keys])
     # Each binary-search step is its own projection, so the row's slice is
     # computed once per row rather than expanded into one large expression.
-    sliced = df.crossJoin(F.broadcast(bounds))
+    sliced = df.withColumn(_BOUNDS, bounds)
     step = 1
     while step * 2 <= n - 1:
         step *= 2

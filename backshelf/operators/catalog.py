@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from backshelf.operators.extract import build_catalog_rows
+from backshelf.operators.extract import alias_author_pages, build_catalog_rows
 from backshelf.operators.report import AUTHOR_KEY, author_key, spellings
 from backshelf.operators.roster import expand_aliases, pending_authors
 from backshelf.schemas import BACKLIST, BACKLIST_COLUMNS
@@ -18,9 +18,10 @@ def append_catalog(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
     return stored.unionByName(new_rows, allowMissingColumns=True)
 
 
-def next_batch_id(stored: DataFrame):
-    """One-row frame with 1 + the largest stored batch_id, or 0 for an empty catalog."""
-    return stored.agg(F.coalesce(F.max("batch_id") + 1, F.lit(0)).cast("long").alias("next_batch_id"))
+def next_batch_id(stored: DataFrame) -> int:
+    """1 + the largest stored batch_id, or 0 for an empty catalog."""
+    largest = stored.agg(F.max("batch_id")).first()[0]
+    return 0 if largest is None else largest + 1
 
 
 def catalog_totals(catalog: DataFrame, roster: DataFrame, clean_roster: DataFrame) -> DataFrame:
@@ -103,11 +104,10 @@ def as_backlist(rows: DataFrame) -> DataFrame:
 def pending_aliases(clean_roster: DataFrame, stored: DataFrame) -> DataFrame:
     """Aliases of the people no stored row names exactly, with the run's ``next_batch_id``.
 
-    The batch id is 1 + the largest stored batch id (0 for an empty catalog),
-    a one-row table joined by broadcast so no value passes through the driver.
+    The batch id is 1 + the largest stored batch id (0 for an empty catalog).
     """
     aliases = expand_aliases(pending_authors(clean_roster, stored))
-    return aliases.crossJoin(F.broadcast(next_batch_id(stored)))
+    return aliases.withColumn("next_batch_id", F.lit(next_batch_id(stored)).cast("long"))
 
 
 def refresh_rows(
@@ -120,8 +120,9 @@ def refresh_rows(
 
     ``resolved`` is ``alias_author_pages`` of ``pending_aliases`` when already computed.
     """
-    aliases = pending_aliases(clean_roster, stored)
-    return build_catalog_rows(aliases, landed_pages, F.col("next_batch_id"), resolved=resolved)
+    if resolved is None:
+        resolved = alias_author_pages(pending_aliases(clean_roster, stored), landed_pages)
+    return build_catalog_rows(None, landed_pages, F.col("next_batch_id"), resolved=resolved)
 
 
 def refresh_catalog(clean_roster: DataFrame, stored: DataFrame, landed_pages: DataFrame) -> DataFrame:

@@ -135,7 +135,7 @@ def formats_for(role):
 
 
 def build_catalog_rows(
-    aliases: DataFrame,
+    aliases: DataFrame | None,
     landed_pages: DataFrame,
     batch_id,
     base: str = SEARCH_BASE,
@@ -144,8 +144,9 @@ def build_catalog_rows(
     """Catalog rows for the books on each alias's author page, credited to the roster person.
 
     ``batch_id`` is an int or a Column. Missing or failed pages give no rows.
-    ``resolved`` is ``alias_author_pages`` of the same aliases when already
-    computed (a run that also logs fetch status resolves search pages once).
+    ``resolved`` is ``alias_author_pages`` of the aliases when already
+    computed (a run that also logs fetch status resolves search pages once);
+    ``aliases`` may then be None.
     """
     if resolved is None:
         resolved = alias_author_pages(aliases, landed_pages, base)

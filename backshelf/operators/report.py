@@ -162,9 +162,9 @@ def search_authors(summary: DataFrame, term: str) -> DataFrame:
         F.lower("role").contains(t), F.lit(False)
     )
     matched = summary.where(hit)
-    # The count is a one-row scalar; broadcasting it keeps the rows where they are.
-    count = F.broadcast(matched.agg(F.count(F.lit(1)).alias("match_count")))
-    return matched.crossJoin(count).select("author", "role", "book_count", "match_count")
+    # The number of matches is one aggregate value, attached to every match.
+    count = matched.count()
+    return matched.select("author", "role", "book_count", F.lit(count).cast("long").alias("match_count"))
 
 
 def orphan_catalog_authors(catalog: DataFrame, clean_roster: DataFrame) -> DataFrame:

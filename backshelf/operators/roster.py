@@ -8,6 +8,8 @@ single-task window.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -104,14 +106,9 @@ def unverified_authors(roster: DataFrame) -> DataFrame:
 
 def roster_slice(roster: DataFrame, fraction: float = 0.5) -> DataFrame:
     """The rows ranked below floor(n * fraction) by roster_pos, n counting every row."""
+    cut = math.floor(roster.count() * fraction)
     ranked = with_positions(roster, ["roster_pos"], name="__rank")
-    total = roster.agg(F.count(F.lit(1)).alias("__n"))
-    # One-row total, broadcast: the cut is floor(n * fraction).
-    cut = F.broadcast(total.select(F.floor(F.col("__n") * F.lit(fraction)).alias("__cut")))
-    return (
-        ranked.join(cut, F.col("__rank") < F.col("__cut"), "inner")
-        .select(*roster.columns)
-    )
+    return ranked.where(F.col("__rank") < F.lit(cut)).select(*roster.columns)
 
 
 def verify_links(roster: DataFrame) -> DataFrame:

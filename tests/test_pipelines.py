@@ -139,3 +139,15 @@ def test_enrichment_run_from_csv_and_json(spark, data_dir):
                               tables.search_results(spark, folder), f"{root}/run2")
     assert second.count() == first.count()
     assert scan_link_cache(spark, f"{root}/run2/link_cache").count() == cache.count()
+
+
+def test_positions_with_struct_keys_and_nulls(spark):
+    rng = random.Random(9)
+    rows = []
+    for i in range(2000):
+        group = None if rng.random() < 0.1 else ("hot" if rng.random() < 0.5 else f"g{rng.randint(0, 9)}")
+        rows.append((group, (rng.randint(0, 5), None if rng.random() < 0.2 else rng.randint(0, 30)), i))
+    df = spark.createDataFrame(rows, "g string, o struct<a:int,b:int>, i int")
+    got = with_positions(df, ["o", "i"], ["g"], name="pos", slices=8)
+    want = df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy("o", "i")) - 1)
+    assert rows_of(got.select("g", "i", "pos")) == rows_of(want.select("g", "i", F.col("pos").cast("long")))
