@@ -20,6 +20,7 @@ from backshelf.functions.dates import published_date
 from backshelf.functions.series import series_note_parts
 from backshelf.operators.roster import SEARCH_BASE, search_url
 from backshelf.schemas import AUTHOR_LINKS, CATALOG_ROW_COLUMNS, PAGE_AUDIT, RAW_BOOKS
+from backshelf.session import shared_dir
 
 
 def fetch_status(status):
@@ -52,6 +53,27 @@ def spread(pages: DataFrame) -> DataFrame:
     return pages.repartition(cores)
 
 
+# A list of wanted page URLs up to this long is broadcast to filter pages before parsing.
+BROADCAST_URLS = 1_000_000
+
+
+def wanted_pages(landed_pages: DataFrame, urls: DataFrame, url_col: str) -> DataFrame:
+    """Landed pages whose url is among ``urls[url_col]``, when that list is small enough to broadcast.
+
+    Parsing is the costly step, so a run that needs few pages (an incremental
+    refresh) parses only those: the distinct wanted URLs are counted and, up
+    to ``BROADCAST_URLS``, broadcast into a semi join at the scan. A longer
+    list leaves the pages as they are; only the small parse results are then
+    joined, and page bodies are still never shuffled.
+    """
+    if landed_pages.isStreaming:
+        return landed_pages
+    wanted = urls.select(F.col(url_col).alias("url")).where(F.col("url").isNotNull()).distinct()
+    if wanted.count() > BROADCAST_URLS:
+        return landed_pages
+    return landed_pages.join(F.broadcast(wanted), "url", "left_semi")
+
+
 def readable_pages(landed_pages: DataFrame, prefix: str | None = None) -> DataFrame:
     """Pages with a body and a status below 400, optionally under a URL prefix."""
     pages = landed_pages.where((F.col("status") < 400) & F.col("html").isNotNull())
@@ -120,7 +142,7 @@ def alias_author_pages(
     """
     requests = aliases.withColumn("search_url", search_url(F.col("alias"), base))
     with_status = attach_pages(requests, landed_pages.select("url", "status"))
-    links = resolve_author_urls(landed_pages, base)
+    links = resolve_author_urls(wanted_pages(landed_pages, requests, "search_url"), base)
     return (
         with_status.join(links, with_status["search_url"] == links["url"], "left")
         .drop("url")
@@ -149,9 +171,11 @@ def build_catalog_rows(
     ``aliases`` may then be None.
     """
     if resolved is None:
-        resolved = alias_author_pages(aliases, landed_pages, base)
+        # One small row per alias, materialized so search pages are parsed once.
+        shared_dir(landed_pages.sparkSession)
+        resolved = alias_author_pages(aliases, landed_pages, base).checkpoint()
     resolved = resolved.where(F.col("author_url").isNotNull())
-    books = book_details(extract_books(landed_pages))
+    books = book_details(extract_books(wanted_pages(landed_pages, resolved, "author_url")))
     rows = resolved.join(books, resolved["author_url"] == books["url"], "inner")
     return catalog_rows(rows, batch_id)
 
