@@ -100,3 +100,21 @@ def test_catalog_rows_match_plain_python(spark, data_dir, scale):
     want = python_rows(folder, 7)
     assert sum(want.values()) > 0
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_audit_matches_plain_python(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    if not os.path.exists(f"{folder}/landed_pages.parquet"):
+        pytest.skip(f"no tables in {folder}")
+    want = Counter()
+    for p in pq.read_table(f"{folder}/landed_pages.parquet").to_pylist():
+        if p["status"] >= 400 or p["html"] is None:
+            continue
+        boxes = page_reader.book_containers(page_reader.parse(p["html"]))
+        first = boxes[0] if boxes else None
+        grey = tuple(page_reader.book_record(first)[2]) if first is not None else None
+        dates = tuple(re.findall(r"([A-Za-z]+\s+\d{1,2},\s+\d{4})", first.text())) if first is not None else None
+        want[(p["url"], len(boxes), grey, dates)] += 1
+    got = spark_rows(ex.audit_pages(tables.landed_pages(spark, folder)))
+    assert got == want
