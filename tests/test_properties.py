@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -131,3 +132,24 @@ def test_fast_tokenizer_on_landed_pages(data_dir):
             except page_reader._NotCommon:
                 continue
             assert _shape(fast) == _shape(page_reader._standard_tree(html))
+
+
+@pytest.mark.parametrize(
+    "job",
+    ["author_index", "distinct_authors", "roster_slice", "catalog_totals", "best_links", "shared_alias_groups",
+     "author_summary", "duplicate_roster_names"],
+)
+def test_jobs_do_not_depend_on_shuffle_partitions(spark, data_dir, job):
+    from backshelf.plans import catalog_jobs, link_jobs, roster_jobs
+
+    fn = getattr(catalog_jobs, job, None) or getattr(link_jobs, job, None) or getattr(roster_jobs, job)
+    folder = f"{data_dir}/sf0.001"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for n in ("3", "16"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(spark_rows(fn(spark, folder)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
