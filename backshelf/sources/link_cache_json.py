@@ -24,12 +24,16 @@ _OBJECT = MapType(StringType(), _ENTRY)
 
 
 def scan_link_cache(spark: SparkSession, path: str) -> DataFrame:
-    """One row per cached name; an absent field reads as '' and a missing path as no rows."""
+    """One row per cached name; an absent field reads as '' and a missing path as no rows.
+
+    A file that is not a JSON object of link entries fails the read.
+    """
     if not path_exists(spark, path):
         return spark.createDataFrame([], LINK_CACHE)
     files = spark.read.text(path, wholetext=True)
+    # A malformed file fails the read rather than silently dropping its entries.
     entries = files.where(F.length(F.trim("value")) > 0).select(
-        F.explode(F.from_json("value", _OBJECT)).alias("author_name", "links")
+        F.explode(F.from_json("value", _OBJECT, {"mode": "FAILFAST"})).alias("author_name", "links")
     )
     return entries.select(
         "author_name",
