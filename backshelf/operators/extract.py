@@ -30,8 +30,14 @@ def fetch_status(status):
 
 
 def attach_pages(requests: DataFrame, landed_pages: DataFrame, url_col: str = "search_url") -> DataFrame:
-    """Pair each request with its landed page (if any) and a fetch status."""
+    """Pair each request with its landed page (if any) and a fetch status.
+
+    When page bodies are attached, pages are first cut down to the requested
+    URLs (``wanted_pages``), so only bodies that are asked for are shuffled.
+    """
     body = ["html"] if "html" in landed_pages.columns else []
+    if body:
+        landed_pages = wanted_pages(landed_pages, requests, url_col)
     pages = landed_pages.select(F.col("url").alias("__page_url"), "status", *body)
     joined = requests.join(pages, requests[url_col] == pages["__page_url"], "left")
     return joined.withColumn("fetch_status", fetch_status(F.col("status"))).drop("__page_url")

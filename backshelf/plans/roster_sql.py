@@ -7,8 +7,6 @@ from backshelf.plans.sql_fragments import (
     CLEAN_ROSTER_CTE,
     COVERED_CTE,
     SLICE_CTE,
-    USPACE,
-    WS,
     blank_or_nan,
     clean,
     search_url,
@@ -156,4 +154,11 @@ SELECT roster_pos,
 FROM roster
 """
 
-__all__ = ["WS", "USPACE"]
+ATTACH_PAGES = f"""
+WITH {CLEAN_ROSTER_CTE}, {ALIASES_CTE},
+requests AS (SELECT roster_pos, alias_pos, {search_url('alias')} AS search_url FROM aliases)
+SELECT r.roster_pos, r.alias_pos, r.search_url, p.status, p.html,
+       CASE WHEN p.url IS NULL THEN 'missing' WHEN p.status >= 400 THEN 'http_error' ELSE 'ok' END
+           AS fetch_status
+FROM requests r LEFT JOIN landed_pages p ON p.url = r.search_url
+"""

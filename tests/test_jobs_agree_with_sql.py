@@ -38,6 +38,7 @@ CASES = {
     "duplicate_roster_names": (roster_jobs.duplicate_roster_names, roster_sql.DUPLICATE_ROSTER_NAMES),
     "link_coverage": (roster_jobs.link_coverage, roster_sql.LINK_COVERAGE),
     "shared_alias_groups": (roster_jobs.shared_alias_groups, roster_sql.SHARED_ALIAS_GROUPS),
+    "attach_pages": (catalog_jobs.attach_pages, roster_sql.ATTACH_PAGES),
     "distinct_authors": (catalog_jobs.distinct_authors, catalog_sql.DISTINCT_AUTHORS),
     "catalog_totals": (catalog_jobs.catalog_totals, catalog_sql.CATALOG_TOTALS),
     "catalog_batch_growth": (catalog_jobs.catalog_batch_growth, catalog_sql.CATALOG_BATCH_GROWTH),
