@@ -118,3 +118,44 @@ def test_audit_matches_plain_python(spark, data_dir, scale):
         want[(p["url"], len(boxes), grey, dates)] += 1
     got = spark_rows(ex.audit_pages(tables.landed_pages(spark, folder)))
     assert got == want
+
+
+def python_pending_fetches(folder: str) -> Counter:
+    roster = pq.read_table(f"{folder}/roster.parquet").to_pylist()
+    stored = {r["author"] for r in pq.read_table(f"{folder}/backlist.parquet", columns=["author"]).to_pylist()}
+    pages = {p["url"]: p for p in pq.read_table(f"{folder}/landed_pages.parquet").to_pylist()}
+
+    def status(url):
+        page = pages.get(url)
+        if page is None:
+            return "missing"
+        return "http_error" if page["status"] >= 400 else "ok"
+
+    out = Counter()
+    for r in roster:
+        name = r["author_name"]
+        if name is None or name.strip() == "" or name.strip().lower() == "nan" or name.strip() in stored:
+            continue
+        name = name.strip()
+        pens = [x.strip() for x in (r["other_names"] or "").split(",") if x.strip()]
+        for alias_pos, alias in enumerate([name, *pens]):
+            url = f"{BASE}/search?q={alias.replace(' ', '+')}&search_type=authors"
+            found = status(url)
+            if found != "ok":
+                out[(r["roster_pos"], alias_pos, "search", url, found)] += 1
+                continue
+            html = pages[url]["html"]
+            author_url = page_reader.author_link(page_reader.parse(html), BASE) if html is not None else None
+            if author_url is not None and status(author_url) != "ok":
+                out[(r["roster_pos"], alias_pos, "author", author_url, status(author_url))] += 1
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_pending_fetches_match_plain_python(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    if not os.path.exists(f"{folder}/landed_pages.parquet"):
+        pytest.skip(f"no tables in {folder}")
+    pending = ros.pending_authors(ros.clean_roster(tables.roster(spark, folder)), tables.backlist(spark, folder))
+    got = spark_rows(ex.pending_fetches(ros.expand_aliases(pending), tables.landed_pages(spark, folder)))
+    assert got == python_pending_fetches(folder)
