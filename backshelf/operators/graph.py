@@ -1,12 +1,11 @@
-"""Roster rows linked through shared aliases, as connected components.
-
-Rows and lower-cased aliases form a bipartite graph. Labels start as each
-row's own position and repeatedly flow row -> alias -> row, keeping the
-minimum, until no label changes. Every step is a join plus a partially
-aggregated ``min``, and each round's labels are checkpointed to the shared
-checkpoint folder so the plan does not grow with the number of rounds and a
-lost executor only recomputes one round. Only aliases held by two or more
-rows can link anything, so the rest are dropped before the first round.
+"""Connected components over edge tables, and roster rows grouped by shared aliases.
+
+``connected_components`` contracts the graph with alternating star steps: every
+node hands its neighbours to its smallest neighbour until each component is one
+star around its smallest node. The number of rounds grows with the logarithm of
+the longest chain. Each step is a partially aggregated ``min`` and an equi-join,
+so a node with very many neighbours is split like any other skewed join key, and
+each round is checkpointed so that a lost executor recomputes one round only.
 """
 
 from __future__ import annotations
@@ -16,42 +15,72 @@ from pyspark.sql import functions as F
 
 from backshelf.session import shared_dir
 
-MAX_ROUNDS = 10_000
+
+def _towards_smallest(links: DataFrame) -> DataFrame:
+    """Per (node, neighbour) row, the smallest of the node and all its neighbours as ``root``."""
+    roots = links.groupBy("node").agg(F.min("neighbour").alias("root"))
+    return links.join(roots, "node").withColumn("root", F.least("node", "root"))
+
+
+def _pairs(larger, smaller) -> list:
+    return [larger.alias("node"), smaller.alias("neighbour")]
+
+
+def _star_round(edges: DataFrame) -> DataFrame:
+    """One large-star step and one small-star step over (node, neighbour), node > neighbour."""
+    both = edges.unionByName(edges.select(F.col("neighbour").alias("node"), F.col("node").alias("neighbour")))
+    large = (
+        _towards_smallest(both)
+        .where(F.col("neighbour") > F.col("node"))
+        .select(*_pairs(F.col("neighbour"), F.col("root")))
+        .distinct()
+    )
+    near = _towards_smallest(large)
+    small = near.select(*_pairs(F.col("neighbour"), F.col("root"))).unionByName(
+        near.select(*_pairs(F.col("node"), F.col("root")))
+    )
+    return small.where(F.col("node") > F.col("neighbour")).distinct()
 
 
-def _spread(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    per_alias = edges.join(labels, "roster_pos").groupBy("alias_key").agg(F.min("label").alias("label"))
-    return edges.join(per_alias, "alias_key").groupBy("roster_pos").agg(F.min("label").alias("label"))
+def _fingerprint(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "neighbour"))).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``edges``, whose first two columns hold linked node numbers.
+
+    ``component`` is the smallest node reachable, the node itself included.
+    Self links give their node a component of its own; rows with a null end are ignored.
+    """
+    shared_dir(edges.sparkSession)
+    left, right = (F.col(c) for c in edges.columns[:2])
+    links = edges.select(*_pairs(F.greatest(left, right), F.least(left, right))).where(
+        left.isNotNull() & right.isNotNull()
+    )
+    links = links.distinct().checkpoint()
+    stars = links.where(F.col("node") > F.col("neighbour"))
+    before = None
+    while (now := _fingerprint(stars)) != before:
+        stars, before = _star_round(stars).checkpoint(), now
+    roots = links.select(F.col("neighbour").alias("node")).join(stars.select("node"), "node", "left_anti").distinct()
+    return stars.select("node", F.col("neighbour").alias("component")).unionByName(
+        roots.withColumn("component", F.col("node"))
+    )
 
 
 def shared_alias_groups(aliases: DataFrame) -> DataFrame:
     """(roster_pos, group_id, group_size) for rows in a group of two or more rows.
 
-    group_id is the smallest roster_pos of the group.
+    Rows that hold an alias with equal lower-cased text are linked, directly or
+    through others. Each row links to the smallest row of each of its aliases,
+    so a widespread alias adds one link per row. group_id is the smallest
+    roster_pos of the group.
     """
-    spark = aliases.sparkSession
-    shared_dir(spark)
-    edges = aliases.select("roster_pos", F.lower("alias").alias("alias_key")).distinct()
-    shared_keys = (
-        edges.groupBy("alias_key").agg(F.count(F.lit(1)).alias("holders")).where(F.col("holders") >= 2)
-    )
-    edges = edges.join(shared_keys.select("alias_key"), "alias_key", "left_semi").checkpoint()
-    labels = edges.select("roster_pos").distinct().withColumn("label", F.col("roster_pos")).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        spread = _spread(edges, labels).checkpoint()
-        changed = (
-            spread.alias("n")
-            .join(labels.alias("o"), "roster_pos")
-            .where(F.col("n.label") < F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = spread
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return (
-        labels.join(sizes, "label")
-        .where(F.col("group_size") >= 2)
-        .select("roster_pos", F.col("label").alias("group_id"), "group_size")
+    holders = aliases.select("roster_pos", F.lower("alias").alias("alias_key"))
+    first = holders.groupBy("alias_key").agg(F.min("roster_pos").alias("first_pos"))
+    links = holders.join(first, "alias_key").where(F.col("roster_pos") > F.col("first_pos"))
+    groups = connected_components(links.select("roster_pos", "first_pos"))
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "component").select(
+        F.col("node").alias("roster_pos"), F.col("component").alias("group_id"), "group_size"
     )
