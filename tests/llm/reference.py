@@ -78,7 +78,8 @@ def dropped_lines(rows: list[tuple], least_chars: int = 32) -> dict:
         for number, line in enumerate((text or "").split("\n")):
             if not WORD.search(line):
                 continue
-            near = lambda other: min(len(line), len(other)) >= least_chars and edit_distance(line, other) <= 1
+            close = lambda other: min(len(line), len(other)) >= least_chars and abs(len(line) - len(other)) <= 1
+            near = lambda other: close(other) and edit_distance(line, other) <= 1
             if any(line == other or near(other) for other in earlier):
                 out[doc_id].append(number)
             earlier.append(line)
