@@ -84,8 +84,10 @@ def find_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     """
     shared_dir(docs.sparkSession)
     order = F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("id"), F.col("row"), F.col("number"))
+    # Hashed before the lines part, once for each document.
+    marked = docs.select(doc_id, text, F.xxhash64(doc_id, text).alias("row"))
     lines = (
-        docs.select(doc_id, F.xxhash64(doc_id, text).alias("row"), F.posexplode(F.split(text, "\n")).alias("number", "line"))
+        marked.select(doc_id, "row", F.posexplode(F.split(text, "\n")).alias("number", "line"))
         .where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
         .select(F.xxhash64("line").alias("line_key"), order.alias("first"), "line")
     )
