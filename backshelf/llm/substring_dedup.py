@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backshelf.session import shared_dir
+from backshelf.session import brief_shuffles, shared_dir
 
 WINDOW = 20
 #: A window of WINDOW words at any start holds a whole block.
@@ -187,13 +187,13 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         F.coalesce(F.col(doc_id).cast("long"), F.lit(-(2**63))).alias("id"),
         F.xxhash64(doc_id, text).alias("row"),
     ]
-    texts = docs.select(*key, F.col(text).alias("text"))
-    parts = 1 + (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // CHARS_PER_PART
     meet = lambda packed, choose, kind: packed.groupBy("part").applyInArrow(_meet(choose, kind), FOUND)
-
-    hits = meet(texts.mapInArrow(_pack(BLOCK, parts, True), PACKED), _hits, np.uint32).checkpoint()
-    around = texts.join(_by_document(hits), ["id", "row"]).select("id", "row", "text", "found")
-    later = meet(around.mapInArrow(_pack(WINDOW, parts, False), PACKED), _later, np.uint64).checkpoint()
+    with brief_shuffles(docs.sparkSession):
+        texts = docs.select(*key, F.col(text).alias("text"))
+        parts = 1 + (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // CHARS_PER_PART
+        hits = meet(texts.mapInArrow(_pack(BLOCK, parts, True), PACKED), _hits, np.uint32).checkpoint()
+        around = texts.join(_by_document(hits), ["id", "row"]).select("id", "row", "text", "found")
+        later = meet(around.mapInArrow(_pack(WINDOW, parts, False), PACKED), _later, np.uint64).checkpoint()
 
     ranges = _by_document(later).mapInArrow(_ranges, "id long, row long, repeats array<struct<start:int,end:int>>")
     kept = docs.drop("repeats")
