@@ -12,9 +12,6 @@ script/style text is never markup and never counts as text.
 
 from __future__ import annotations
 
-import html.parser as _stdlib_parser
-import re
-from html import unescape
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -61,186 +58,40 @@ class Node:
         return "".join(parts)
 
 
-class _Tree:
+class _TreeBuilder(HTMLParser):
     """Builds the small tree from start tags, end tags and text."""
 
     def __init__(self):
+        super().__init__(convert_charrefs=True)
         self.root = Node("#document", {})
         self.open = [self.root]
 
-    def _element(self, tag, attrs):
+    def handle_startendtag(self, tag, attrs):
         node = Node(tag, {k: ("" if v is None else v) for k, v in attrs})
         self.open[-1].children.append(node)
         return node
 
-    def start(self, tag, attrs):
-        node = self._element(tag, attrs)
+    def handle_starttag(self, tag, attrs):
+        node = self.handle_startendtag(tag, attrs)
         if tag not in VOID_TAGS:
             self.open.append(node)
 
-    def start_end(self, tag, attrs):
-        self._element(tag, attrs)
-
-    def end(self, tag):
+    def handle_endtag(self, tag):
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == tag:
                 del self.open[i:]
                 return
 
-    def data(self, data):
+    def handle_data(self, data):
         self.open[-1].children.append(data)
 
 
-class _TreeBuilder(HTMLParser):
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.tree = _Tree()
-
-    def handle_starttag(self, tag, attrs):
-        self.tree.start(tag, attrs)
-
-    def handle_startendtag(self, tag, attrs):
-        self.tree.start_end(tag, attrs)
-
-    def handle_endtag(self, tag):
-        self.tree.end(tag)
-
-    def handle_data(self, data):
-        self.tree.data(data)
-
-
-# The standard tokenizer's own patterns, reused by the fast path below.
-_LOCATE_START = getattr(_stdlib_parser, "locatestarttagend_tolerant", None)
-_TAG_NAME = getattr(_stdlib_parser, "tagfind_tolerant", None)
-_ATTRIBUTE = getattr(_stdlib_parser, "attrfind_tolerant", None)
-_END_TAG = getattr(_stdlib_parser, "endtagfind", None)
-_COMMENT_CLOSE = re.compile(r"--\s*>")
-_RAW_TEXT_CLOSE = {tag: re.compile(r"</\s*%s\s*>" % tag, re.I) for tag in RAW_TEXT_TAGS}
-_FAST = None not in (_LOCATE_START, _TAG_NAME, _ATTRIBUTE, _END_TAG)
-
-
-class _NotCommon(Exception):
-    """The page holds a construct the fast path leaves to the standard tokenizer."""
-
-
-def _fast_tree(html: str) -> Node:
-    """The same tree as the standard tokenizer gives, for pages made of common markup only.
-
-    Start tags, end tags, comments, doctype, bogus comments, processing
-    instructions, script/style text and text with character references are
-    handled as the standard tokenizer handles them, without its per-token
-    bookkeeping. A lone '<', an unterminated construct, junk inside a tag or
-    a marked section raises ``_NotCommon``.
-    """
-    tree = _Tree()
-    n = len(html)
-    i = 0
-    find = html.find
-    while i < n:
-        j = find("<", i)
-        if j < 0:
-            text = html[i:]
-            tree.data(unescape(text) if "&" in text else text)
-            break
-        if j > i:
-            text = html[i:j]
-            tree.data(unescape(text) if "&" in text else text)
-        nxt = html[j + 1 : j + 2]
-        if ("a" <= nxt <= "z") or ("A" <= nxt <= "Z"):
-            m = _LOCATE_START.match(html, j)
-            e = m.end()
-            if html.startswith(">", e):
-                endpos = e + 1
-            elif html.startswith("/>", e):
-                endpos = e + 2
-            else:
-                raise _NotCommon
-            name = _TAG_NAME.match(html, j + 1)
-            k = name.end()
-            tag = name.group(1).lower()
-            attrs = []
-            while k < endpos:
-                a = _ATTRIBUTE.match(html, k)
-                if not a:
-                    break
-                attr, rest, value = a.group(1, 2, 3)
-                if not rest:
-                    value = None
-                elif value[:1] == "'" == value[-1:] or value[:1] == '"' == value[-1:]:
-                    value = value[1:-1]
-                if value:
-                    value = unescape(value)
-                attrs.append((attr.lower(), value))
-                k = a.end()
-            closing = html[k:endpos].strip()
-            if closing not in (">", "/>"):
-                raise _NotCommon
-            if closing.endswith("/>"):
-                tree.start_end(tag, attrs)
-                i = endpos
-                continue
-            tree.start(tag, attrs)
-            i = endpos
-            if tag in _RAW_TEXT_CLOSE:
-                close = _RAW_TEXT_CLOSE[tag].search(html, i)
-                if close is None:
-                    raise _NotCommon
-                if close.start() > i:
-                    tree.data(html[i : close.start()])
-                tree.end(tag)
-                i = close.end()
-        elif nxt == "/":
-            gt = find(">", j + 1)
-            if gt < 0:
-                raise _NotCommon
-            m = _END_TAG.match(html, j)
-            if m:
-                tree.end(m.group(1).lower())
-                i = m.end()
-                continue
-            name = _TAG_NAME.match(html, j + 2)
-            if not name:
-                i = j + 3 if html.startswith("</>", j) else find(">", j + 2) + 1
-                continue
-            tree.end(name.group(1).lower())
-            i = find(">", name.end()) + 1
-        elif html.startswith("<!--", j):
-            m = _COMMENT_CLOSE.search(html, j + 4)
-            if m is None:
-                raise _NotCommon
-            i = m.end()
-        elif nxt == "?":
-            gt = find(">", j + 2)
-            if gt < 0:
-                raise _NotCommon
-            i = gt + 1
-        elif nxt == "!":
-            if html.startswith("<![", j):
-                raise _NotCommon
-            start = j + 9 if html[j : j + 9].lower() == "<!doctype" else j + 2
-            gt = find(">", start)
-            if gt < 0:
-                raise _NotCommon
-            i = gt + 1
-        else:
-            raise _NotCommon
-    return tree.root
-
-
-def _standard_tree(html: str) -> Node:
+def parse(html: str) -> Node:
     builder = _TreeBuilder()
-    builder.feed(html)
+    # Browsers read '<![' like any other unknown declaration, up to the next '>'.
+    builder.feed(html.replace("<![", "<!"))
     builder.close()
-    return builder.tree.root
-
-
-def parse(html: str) -> Node:
-    if _FAST:
-        try:
-            return _fast_tree(html)
-        except _NotCommon:
-            pass
-    return _standard_tree(html)
+    return builder.root
 
 
 def book_containers(root: Node) -> list[Node]:
@@ -280,14 +131,14 @@ def author_link(root: Node, base: str) -> str | None:
     return None
 
 
-def _safe_parse(html):
+def _page(url, html):
+    """The page's tree, or None without a body. A page that cannot be read fails the job, by name."""
     if html is None:
         return None
     try:
         return parse(html)
-    except Exception:
-        # A page the tokenizer cannot read yields nothing rather than failing the job.
-        return None
+    except Exception as error:
+        raise ValueError(f"cannot read the page {url}") from error
 
 
 BOOKS_ARROW = pa.schema(
@@ -307,7 +158,7 @@ def books_from_batches(batches):
         out = {name: [] for name in BOOKS_ARROW.names}
         cols = batch.to_pydict()
         for url, html in zip(cols["url"], cols["html"]):
-            root = _safe_parse(html)
+            root = _page(url, html)
             if root is None:
                 continue
             for pos, container in enumerate(book_containers(root)):
@@ -336,7 +187,7 @@ def audit_from_batches(batches):
         out = {name: [] for name in AUDIT_ARROW.names}
         cols = batch.to_pydict()
         for url, html in zip(cols["url"], cols["html"]):
-            root = _safe_parse(html)
+            root = _page(url, html)
             containers = book_containers(root) if root is not None else []
             first = containers[0] if containers else None
             out["url"].append(url)
@@ -354,8 +205,8 @@ def author_links_from_batches(batches, base: str):
     for batch in batches:
         cols = batch.to_pydict()
         links = []
-        for html in cols["html"]:
-            root = _safe_parse(html)
+        for url, html in zip(cols["url"], cols["html"]):
+            root = _page(url, html)
             links.append(author_link(root, base) if root is not None else None)
         yield pa.RecordBatch.from_pydict(
             {"url": cols["url"], "author_url": links}, schema=AUTHOR_LINKS_ARROW

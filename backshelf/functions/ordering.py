@@ -13,9 +13,6 @@ sampled once and put into the plan as a constant. Every branch of the plan
 therefore agrees on it, however often Spark re-evaluates the input (a
 partition id from a range repartition would not: two evaluations may sample
 different range bounds).
-
-The input is counted first; one of at most ``SINGLE_TASK_ROWS`` rows is
-numbered by a plain window, whose largest task is bounded by that count.
 """
 
 from __future__ import annotations
@@ -35,8 +32,6 @@ _BOUNDS = "__bounds"
 # Sampled keys per slice when picking boundaries; more gives evener slices.
 SAMPLE_PER_SLICE = 32
 SEED = 17
-# Inputs of at most this many rows are numbered by one window, in one task per group.
-SINGLE_TASK_ROWS = 1_000_000
 
 
 def _slices(df: DataFrame) -> int:
@@ -89,15 +84,11 @@ def with_positions(
     """Add ``name``: the 0-based position of each row within its group by ``order_cols``.
 
     Ties on the order columns get distinct, arbitrary positions among themselves.
-    Null group keys form a group of their own. An input of at most
-    ``SINGLE_TASK_ROWS`` rows is numbered by a plain window unless ``slices``
-    is given; larger inputs are sliced.
+    Null group keys form a group of their own. There are as many slices as
+    shuffle partitions unless ``slices`` is given.
     """
     keys = [*group_cols, *order_cols]
     total = df.count()
-    if slices is None and total <= SINGLE_TASK_ROWS:
-        whole = Window.partitionBy(*group_cols).orderBy(*order_cols)
-        return df.withColumn(name, (F.row_number().over(whole) - 1).cast("long"))
     n = slices or _slices(df)
     bounds = boundaries(df, keys, n, total)
     key = F.struct(*[F.col(c) for c in keys])

@@ -42,47 +42,11 @@ SERIES_WORDS = ["series", "saga", "chronicles", "trilogy", "duology"]
 SERIES_WORD_PATTERN = "|".join(SERIES_WORDS)
 
 
-def title_series_parts(title) -> tuple[Column, Column, Column]:
-    """(clean_title, series, order) parsed from 'Title (Series, #1)' and its variants."""
-    t = ustrip(title)
-    null = F.lit(None).cast("string")
-
-    def part(pattern: str, idx: int) -> Column:
-        return ustrip(F.regexp_extract(t, pattern, idx))
-
-    def nonempty(c: Column) -> Column:
-        return F.when(c != "", c)
-
-    a, b, c = TITLE_SERIES_COMMA, TITLE_SERIES_PLAIN, TITLE_PARENTHESIS
-    in_a, in_b, in_c = t.rlike(a), t.rlike(b), t.rlike(c)
-    inner = part(c, 2)
-    has_word = F.lower(inner).rlike(SERIES_WORD_PATTERN)
-    clean = (
-        F.when(t.isNull(), null)
-        .when(in_a, nonempty(part(a, 1)))
-        .when(in_b, nonempty(part(b, 1)))
-        .when(in_c, nonempty(part(c, 1)))
-    )
-    series = (
-        F.when(t.isNull(), null)
-        .when(in_a, part(a, 2))
-        .when(in_b, part(b, 2))
-        .when(in_c, inner)
-    )
-    order = (
-        F.when(t.isNull(), null)
-        .when(in_a, part(a, 3))
-        .when(in_b, part(b, 3))
-        .when(in_c & has_word, F.lit("1"))
-    )
-    return clean, series, order
-
-
 _T, _FORM, _PARTS = "__title_stripped", "__title_form", "__title_parts"
 
 
 def with_title_parts(df: DataFrame, title: str = "book_title") -> DataFrame:
-    """Add clean_title, parsed_series and parsed_order, as ``title_series_parts`` defines them.
+    """Add clean_title, parsed_series and parsed_order, read from 'Title (Series, #1)' and its variants.
 
     Computed in stages, each its own projection: the stripped title, then
     the first form that matches, then only that form's groups. Each regular

@@ -44,40 +44,23 @@ def attach_pages(requests: DataFrame, landed_pages: DataFrame, url_col: str = "s
 
 
 def spread(pages: DataFrame) -> DataFrame:
-    """Round-robin pages over the cluster's cores when the scan yields fewer tasks.
+    """Round-robin pages over the cluster's cores when they lie in fewer files.
 
-    Parsing is CPU-bound Python, so a table stored as one large row group
-    would otherwise be parsed by one task. A scan that already has at least
-    one split per core (any large table) is left as it is: no shuffle of
-    page bodies. Streams keep their micro-batch partitioning.
+    Parsing is CPU-bound Python, so a table stored as one file would otherwise
+    be parsed by one task. A table of many files is left as it is: no shuffle
+    of page bodies. Streams keep their micro-batch partitioning.
     """
     if pages.isStreaming:
         return pages
     cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() >= cores:
-        return pages
-    return pages.repartition(cores)
-
-
-# A list of wanted page URLs up to this long is broadcast to filter pages before parsing.
-BROADCAST_URLS = 1_000_000
+    return pages if len(pages.inputFiles()) >= cores else pages.repartition(cores)
 
 
 def wanted_pages(landed_pages: DataFrame, urls: DataFrame, url_col: str) -> DataFrame:
-    """Landed pages whose url is among ``urls[url_col]``, when that list is small enough to broadcast.
-
-    Parsing is the costly step, so a run that needs few pages (an incremental
-    refresh) parses only those: the distinct wanted URLs are counted and, up
-    to ``BROADCAST_URLS``, broadcast into a semi join at the scan. A longer
-    list leaves the pages as they are; only the small parse results are then
-    joined, and page bodies are still never shuffled.
-    """
+    """Landed pages whose url is among ``urls[url_col]``: parsing is the costly step."""
     if landed_pages.isStreaming:
         return landed_pages
-    wanted = urls.select(F.col(url_col).alias("url")).where(F.col("url").isNotNull()).distinct()
-    if wanted.count() > BROADCAST_URLS:
-        return landed_pages
-    return landed_pages.join(F.broadcast(wanted), "url", "left_semi")
+    return landed_pages.join(urls.select(F.col(url_col).alias("url")), "url", "left_semi")
 
 
 def readable_pages(landed_pages: DataFrame, prefix: str | None = None) -> DataFrame:

@@ -192,10 +192,10 @@ def backlist_workbook(spark: SparkSession, tables_dir: str) -> DataFrame:
     exports.export_by_author(catalog, f"{folder}/authors", group_label=index)
     written = (
         exports.read_author_export(spark, f"{folder}/authors")
-        .groupBy(F.col(exports.AUTHOR_GROUP).alias("label"))
+        .groupBy("author")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    manifest = index.join(written, "label", "left").select(
+    manifest = index.join(written, "author", "left").select(
         "author", "first_seen", "label", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows")
     )
     manifest.write.parquet(f"{folder}/manifest")
@@ -207,7 +207,9 @@ def html_dashboard_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_dir(spark, "html_dashboard_page")
     catalog = tables.backlist(spark, tables_dir)
     clean = ros.clean_roster(tables.roster(spark, tables_dir))
-    report = rep.backlist_report(catalog, clean)
+    report = rep.backlist_report(catalog, clean).checkpoint()
     rows = dash.dashboard_rows(report, catalog, clean, "report.csv")
     dash.write_page(rows, f"{folder}/page")
+    # Where the page's download link leads.
+    exports.export_report_csv(report, f"{folder}/page/report.csv")
     return rows

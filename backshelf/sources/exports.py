@@ -153,11 +153,13 @@ def export_by_author(catalog: DataFrame, path: str, group_label: DataFrame | Non
     """Write one Parquet group per exact author under ``path/author_group=<name>``.
 
     Rows are range-partitioned on (group, row_in_author): a hot author's rows
-    land in several tasks, each writing its own files of that group.
+    land in several tasks, each writing its own files of that group. The number
+    of ranges is given, so that small ones are not merged at run time.
     """
+    ranges = int(catalog.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = author_export_rows(catalog, group_label)
     (
-        rows.repartitionByRange(AUTHOR_GROUP, "row_in_author")
+        rows.repartitionByRange(ranges, AUTHOR_GROUP, "row_in_author")
         .sortWithinPartitions(AUTHOR_GROUP, "row_in_author")
         .write.mode("errorifexists")
         .partitionBy(AUTHOR_GROUP)

@@ -37,21 +37,28 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-MAX_COLUMNS = 32
+DEFAULT_VERIFIED = "No"
 
 
-DEFAULT_VERIFIED = "No"
+def _widest_line(spark: SparkSession, path: str) -> int:
+    """The most cells that any one line can hold, so every header fits."""
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    return 1 + (lines.agg(F.max(F.length("value") - F.length(F.replace("value", F.lit(","), F.lit(""))))).first()[0] or 0)
 
 
 def scan_roster(
-    spark: SparkSession, path: str, max_columns: int = MAX_COLUMNS, default_verified: str | None = DEFAULT_VERIFIED
+    spark: SparkSession, path: str, default_verified: str | None = DEFAULT_VERIFIED
 ) -> DataFrame:
     """Every CSV file under ``path`` as one typed roster.
 
     Absent columns and empty cells read as null; a null verified becomes
-    ``default_verified`` ('No'), or stays null when that is None.
+    ``default_verified`` ('No'), or stays null when that is None. Files may have
+    any number of columns; a record wider than the widest line fails the read.
     """
-    cols = [f"c{i}" for i in range(max_columns)]
+    cols = [f"c{i}" for i in range(_widest_line(spark, path) + 1)]
+    cells = F.when(F.col(cols[-1]).isNull(), F.array(*cols[:-1])).otherwise(
+        F.raise_error(F.concat(F.lit("a record has more cells than any line of "), F.input_file_name()))
+    )
     raw_schema = StructType([StructField(c, StringType()) for c in cols])
     raw = (
         spark.read.options(**CSV_OPTIONS)
@@ -63,7 +70,7 @@ def scan_roster(
         .select(
             F.input_file_name().alias("__file"),
             F.monotonically_increasing_id().alias("__line"),
-            F.array(*cols).alias("__cells"),
+            cells.alias("__cells"),
         )
     )
     headers = raw.groupBy("__file").agg(F.min(F.struct("__line", "__cells")).alias("__h")).select(

@@ -1,9 +1,4 @@
-"""Catalog rows built by a plain Python loop over the same tables equal the Spark job's rows.
-
-The loop uses Python's own regular expressions for the date and series-note
-rules and dictionaries for the joins, so it checks the column expressions and
-the join plan independently (the page reader itself is shared).
-"""
+"""Page audits and pending fetches equal those of plain Python loops over the same tables."""
 
 from __future__ import annotations
 
@@ -23,85 +18,6 @@ from tests.compare import spark_rows
 BASE = "https://books.example.com"
 
 
-def published(fragments):
-    for text in fragments:
-        low = text.lower()
-        if "published" in low:
-            for pattern in (
-                r"published\s+([A-Za-z]+\s+\d{1,2},\s+\d{4})",
-                r"published\s+(\d{4})",
-                r"published\s+([A-Za-z]+\s+\d{4})",
-            ):
-                m = re.search(pattern, text, re.IGNORECASE)
-                if m:
-                    return m.group(1)
-            continue
-        if "rate this book" in low or low.strip().endswith("editions"):
-            continue
-        m = re.search(r"\b([A-Za-z]+\s+\d{1,2},\s+\d{4})\b", text)
-        if m:
-            return m.group(1)
-        if "avg rating" not in low:
-            m = re.search(r"\b(\d{4})\b", text)
-            if m and 1900 <= int(m.group(1)) <= 2030:
-                return m.group(1)
-    return None
-
-
-def series(note):
-    if note is None or "Series" not in note:
-        return None, None
-    body = note.replace("Series:", "").strip()
-    if "(" in body:
-        left, right = body.rsplit("(", 1)
-        return left.strip(), right.replace(")", "").replace("#", "").strip()
-    return note.strip(), None
-
-
-def python_rows(folder: str, batch_id: int) -> Counter:
-    roster = pq.read_table(f"{folder}/roster.parquet").to_pylist()
-    pages = {p["url"]: p for p in pq.read_table(f"{folder}/landed_pages.parquet").to_pylist()}
-    out = Counter()
-    for r in roster:
-        name = r["author_name"]
-        if name is None or name.strip() == "" or name.strip().lower() == "nan":
-            continue
-        name = name.strip()
-        role = (r["role"] or "").strip() or "Author"
-        pens = [x.strip() for x in (r["other_names"] or "").split(",") if x.strip()]
-        for alias_pos, alias in enumerate([name, *pens]):
-            search = pages.get(f"{BASE}/search?q={alias.replace(' ', '+')}&search_type=authors")
-            if search is None or search["status"] >= 400 or search["html"] is None:
-                continue
-            author_url = page_reader.author_link(page_reader.parse(search["html"]), BASE)
-            page = pages.get(author_url) if author_url else None
-            if page is None or page["status"] >= 400 or page["html"] is None:
-                continue
-            for book_pos, box in enumerate(page_reader.book_containers(page_reader.parse(page["html"]))):
-                title, note, grey = page_reader.book_record(box)
-                s_title, s_order = series(note)
-                out[(
-                    batch_id, r["roster_pos"], alias_pos, book_pos, name, title, s_title, s_order, published(grey),
-                    "Ebook, Paperback, Audiobook" if role == "Narrator" else "Ebook, Paperback",
-                    "Series" if s_title else "Standalone",
-                    None if alias == name else alias,
-                    role,
-                )] += 1
-    return out
-
-
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_catalog_rows_match_plain_python(spark, data_dir, scale):
-    folder = f"{data_dir}/{scale}"
-    if not os.path.exists(f"{folder}/landed_pages.parquet"):
-        pytest.skip(f"no tables in {folder}")
-    aliases = ros.expand_aliases(ros.clean_roster(tables.roster(spark, folder)))
-    got = spark_rows(ex.build_catalog_rows(aliases, tables.landed_pages(spark, folder), 7))
-    want = python_rows(folder, 7)
-    assert sum(want.values()) > 0
-    assert got == want
-
-
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_audit_matches_plain_python(spark, data_dir, scale):
     folder = f"{data_dir}/{scale}"

@@ -83,57 +83,6 @@ def test_report_does_not_depend_on_partitioning(spark, data_dir):
     assert spark_rows(base) == spark_rows(shuffled)
 
 
-def _shape(node):
-    """Elements, attributes and text of a tree in document order, adjacent text merged."""
-    out = []
-    stack = [node]
-    while stack:
-        x = stack.pop()
-        if isinstance(x, str):
-            if out and out[-1][0] == "text":
-                out[-1] = ("text", out[-1][1] + x)
-            else:
-                out.append(("text", x))
-        elif x is None:
-            out.append(("close",))
-        else:
-            out.append(("element", x.tag, tuple(sorted(x.attrs.items()))))
-            stack.append(None)
-            stack.extend(reversed(x.children))
-    return out
-
-
-@settings(max_examples=400, deadline=None)
-@given(st.lists(st.sampled_from(PIECES) | st.text(max_size=5), max_size=40))
-def test_fast_tokenizer_builds_the_standard_tree(pieces):
-    html = "".join(pieces)
-    try:
-        fast = page_reader._fast_tree(html)
-    except page_reader._NotCommon:
-        return
-    assert _shape(fast) == _shape(page_reader._standard_tree(html))
-
-
-def test_fast_tokenizer_on_landed_pages(data_dir):
-    import pyarrow.parquet as pq
-
-    import os
-
-    for folder in ("sf0.001", "odd"):
-        path = f"{data_dir}/{folder}/landed_pages.parquet"
-        if not os.path.exists(path):
-            continue
-        cols = pq.read_table(path, columns=["html"]).to_pydict()
-        for html in cols["html"]:
-            if html is None:
-                continue
-            try:
-                fast = page_reader._fast_tree(html)
-            except page_reader._NotCommon:
-                continue
-            assert _shape(fast) == _shape(page_reader._standard_tree(html))
-
-
 @pytest.mark.parametrize(
     "job",
     ["author_index", "distinct_authors", "roster_slice", "catalog_totals", "best_links", "shared_alias_groups",

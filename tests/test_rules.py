@@ -7,7 +7,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from backshelf.functions.dates import published_date, resolved_year
-from backshelf.functions.series import series_note_parts, title_series_parts
+from backshelf.functions.series import series_note_parts, with_title_parts
 from backshelf.functions.text import clean_text, escape_html, ustrip
 from backshelf.functions.urls import canonical_url, display_url, is_well_formed_url
 from backshelf.operators import report as rep
@@ -80,7 +80,7 @@ def test_published_date_rules(spark, fragments, want):
 )
 def test_title_series_forms(spark, title, want):
     df = spark.createDataFrame([(title,)], "t string")
-    assert tuple(df.select(*title_series_parts(F.col("t"))).first()) == want
+    assert tuple(with_title_parts(df, "t").select("clean_title", "parsed_series", "parsed_order").first()) == want
 
 
 def _backlist(spark, rows):
