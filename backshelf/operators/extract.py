@@ -225,3 +225,14 @@ def pending_fetches(aliases: DataFrame, landed_pages: DataFrame, base: str = SEA
         "roster_pos", "alias_pos", F.lit("author").alias("kind"), F.col("author_url").alias("url"), "fetch_status"
     )
     return search.unionByName(author)
+
+
+def stale_pages(landed_pages: DataFrame, page_uses: DataFrame) -> DataFrame:
+    """Landed pages that a catalog run has read after their latest fetch, for the crawler to refresh."""
+    uses = page_uses.join(landed_pages.select("url", "fetched_at"), "url")
+    later = F.count(F.when(F.col("used_at") > F.col("fetched_at"), 1))
+    return (
+        uses.groupBy("url", "fetched_at")
+        .agg(F.max("used_at").alias("last_used_at"), later.alias("uses_since_fetch"))
+        .where("uses_since_fetch > 0")
+    )

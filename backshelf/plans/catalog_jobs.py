@@ -179,3 +179,8 @@ def orphan_catalog_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def case_twin_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Author spellings that collide ignoring case, whose books the report counts twice."""
     return rep.case_twin_authors(tables.backlist(spark, tables_dir))
+
+
+def stale_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored pages older than their last use, with that use and the number of uses since the fetch."""
+    return ex.stale_pages(tables.landed_pages(spark, tables_dir), tables.page_uses(spark, tables_dir))

@@ -334,3 +334,10 @@ EXPORT_REPORT_CSV = (
 # The stored catalog, unchanged: what a snapshot read returns.
 WRITE_CATALOG = "SELECT * FROM backlist"
 SCAN_CATALOG = "SELECT * FROM backlist"
+
+STALE_PAGES = """
+SELECT p.url, p.fetched_at, (SELECT max(a.used_at) FROM page_uses a WHERE a.url = p.url) AS last_used_at,
+       count(*) AS uses_since_fetch
+FROM landed_pages p JOIN page_uses u ON u.url = p.url AND u.used_at > p.fetched_at
+GROUP BY p.url, p.fetched_at
+"""

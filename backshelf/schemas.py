@@ -79,6 +79,14 @@ CATALOG_ROW_COLUMNS = CATALOG_ROW.fieldNames()
 # Catalog order: the run, then the roster line, the alias and the book on its page.
 CATALOG_ORDER = ["batch_id", "roster_pos", "alias_pos", "book_pos"]
 
+PAGE_USES = StructType(
+    [
+        StructField("use_id", LongType()),
+        StructField("url", StringType()),
+        StructField("used_at", TimestampType()),
+    ]
+)
+
 LANDED_PAGES = StructType(
     [
         StructField("url", StringType()),
@@ -126,6 +134,7 @@ TABLES = {
     "roster": ROSTER,
     "backlist": BACKLIST,
     "landed_pages": LANDED_PAGES,
+    "page_uses": PAGE_USES,
     "search_results": SEARCH_RESULTS,
     "link_cache": LINK_CACHE,
 }

@@ -40,3 +40,7 @@ def search_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def link_cache(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "link_cache")
+
+
+def page_uses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "page_uses")
