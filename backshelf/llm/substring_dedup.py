@@ -41,7 +41,7 @@ CHARS_PER_PART = 16_000_000
 WORDS_AT_ONCE = 1_000_000
 
 PACKED = "part int, settled boolean, hashes binary, ids binary, rows binary, starts binary"
-FOUND = "id long, row long, starts binary"
+FOUND = "home int, ids binary, rows binary, starts binary"
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -84,9 +84,9 @@ def _chunks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[np
             starts = np.arange(len(hashes), dtype=np.int32)
             if hits is not None:
                 around = np.zeros(len(hashes) + length + 1, np.int32)
-                for at in (np.frombuffer(x, np.int32) for x in hits[n].as_py()):
-                    np.add.at(around, np.maximum(at - (length - BLOCK), 0), 1)
-                    np.add.at(around, at + 1, -1)
+                at = np.frombuffer(hits[n].as_py(), np.int32)
+                np.add.at(around, np.maximum(at - (length - BLOCK), 0), 1)
+                np.add.at(around, at + 1, -1)
                 near = np.cumsum(around)[: len(hashes)] > 0
                 hashes, starts = hashes[near], starts[near]
             if len(hashes):
@@ -155,26 +155,39 @@ def _later(hashes: np.ndarray, ids: np.ndarray, rows: np.ndarray, starts: np.nda
     return later
 
 
-def _meet(choose: Callable[..., np.ndarray], kind: type) -> Callable[[pa.Table], pa.Table]:
-    """One part: the chosen windows and the settled ones, as starts by document."""
+def _meet(choose: Callable[..., np.ndarray], kind: type, parts: int) -> Callable[[pa.Table], pa.Table]:
+    """One part: the chosen windows and the settled ones, packed for the part that is home to their documents."""
 
     def run(table: pa.Table) -> pa.Table:
         open_, done = _unpacked(table, False, kind), _unpacked(table, True, kind)
         chosen = choose(*open_) if len(open_[0]) else np.zeros(0, bool)
-        ids, rows, starts = (np.concatenate([a[chosen], b]) for a, b in zip(open_[1:], done[1:]))
-        order = np.lexsort((starts, rows, ids))
-        ids, rows, starts = ids[order], rows[order], starts[order]
-        new = np.ones(len(ids), bool)
-        new[1:] = (ids[1:] != ids[:-1]) | (rows[1:] != rows[:-1])
-        cuts = np.flatnonzero(new)
-        packed = [starts[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(ids)])]
-        return pa.table({"id": ids[cuts], "row": rows[cuts], "starts": pa.array(packed, pa.binary())})
+        found = [np.concatenate([a[chosen], b]) for a, b in zip(open_[1:], done[1:])]
+        home = (found[1].view(np.uint64) % np.uint64(parts)).astype(np.int32)
+        order = np.argsort(home, kind="stable")
+        home, found = home[order], [a[order] for a in found]
+        cuts = np.flatnonzero(np.diff(home, prepend=-1))
+        packed = [[a[i:j].tobytes() for i, j in zip(cuts, [*cuts[1:], len(home)])] for a in found]
+        columns = [pa.array(home[cuts]), *[pa.array(p, pa.binary()) for p in packed]]
+        return pa.Table.from_arrays(columns, names=["home", "ids", "rows", "starts"])
 
     return run
 
 
+def _gather(table: pa.Table) -> pa.Table:
+    """The documents of one home, each with all its starts."""
+    kinds = {"ids": np.int64, "rows": np.int64, "starts": np.int32}
+    ids, rows, starts = (np.frombuffer(b"".join(table[c].to_pylist()), k) for c, k in kinds.items())
+    order = np.lexsort((starts, rows, ids))
+    ids, rows, starts = ids[order], rows[order], starts[order]
+    opens = np.ones(len(ids), bool)
+    opens[1:] = (ids[1:] != ids[:-1]) | (rows[1:] != rows[:-1])
+    cuts = np.flatnonzero(opens)
+    packed = [starts[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(ids)])]
+    return pa.table({"id": ids[cuts], "row": rows[cuts], "found": pa.array(packed, pa.binary())})
+
+
 def _by_document(found: DataFrame) -> DataFrame:
-    return found.groupBy("id", "row").agg(F.collect_list("starts").alias("found"))
+    return found.groupBy("home").applyInArrow(_gather, "id long, row long, found binary")
 
 
 def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -187,10 +200,10 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         F.coalesce(F.col(doc_id).cast("long"), F.lit(-(2**63))).alias("id"),
         F.xxhash64(doc_id, text).alias("row"),
     ]
-    meet = lambda packed, choose, kind: packed.groupBy("part").applyInArrow(_meet(choose, kind), FOUND)
     with brief_shuffles(docs.sparkSession):
         texts = docs.select(*key, F.col(text).alias("text"))
         parts = 1 + (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // CHARS_PER_PART
+        meet = lambda packed, choose, kind: packed.groupBy("part").applyInArrow(_meet(choose, kind, parts), FOUND)
         hits = meet(texts.mapInArrow(_pack(BLOCK, parts, True), PACKED), _hits, np.uint32).checkpoint()
         around = texts.join(_by_document(hits), ["id", "row"]).select("id", "row", "text", "found")
         later = meet(around.mapInArrow(_pack(WINDOW, parts, False), PACKED), _later, np.uint64).checkpoint()
@@ -210,7 +223,7 @@ def _ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
         for found in batch.column(2).to_pylist():
-            starts = np.unique(np.concatenate([np.frombuffer(x, np.int32) for x in found]))
+            starts = np.unique(np.frombuffer(found, np.int32))
             opens = np.flatnonzero(np.diff(starts, prepend=-WINDOW - 1) > WINDOW)
             last = [*opens[1:] - 1, len(starts) - 1]
             out.append([{"start": a, "end": b + WINDOW} for a, b in zip(starts[opens].tolist(), starts[last].tolist())])
