@@ -21,11 +21,11 @@ only, the text's hash decides. Null and empty texts have no words.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ WINDOW = 20
 #: A window of WINDOW words at any start holds a whole block.
 BLOCK = WINDOW // 2
 #: Characters of text for each part of the exchange; a part's arrays fit in memory many times over.
-CHARS_PER_PART = 16_000_000
+CHARS_PER_PART = 4_000_000
 #: Words that a task holds as hashes at a time.
 WORDS_AT_ONCE = 1_000_000
 
@@ -131,10 +131,15 @@ def _pack(length: int, parts: int, all_repeats: bool) -> Callable[[Iterator[pa.R
     return run
 
 
+def _whole(values: Iterable[pa.BinaryScalar], kind: type) -> np.ndarray:
+    """The packed arrays of a column as one, copied once."""
+    return np.frombuffer(b"".join(v.as_buffer() for v in values), kind)
+
+
 def _unpacked(table: pa.Table, settled: bool, kind: type) -> list[np.ndarray]:
-    own = table.filter(pa.compute.equal(table["settled"], settled))
+    own = [done == settled for done in table["settled"].to_pylist()]
     kinds = {"hashes": kind, "ids": np.int64, "rows": np.int64, "starts": np.int32}
-    return [np.frombuffer(b"".join(own[c].to_pylist()), k) for c, k in kinds.items()]
+    return [_whole(compress(table[c], own), k) for c, k in kinds.items()]
 
 
 def _hits(hashes: np.ndarray, ids: np.ndarray, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -176,7 +181,7 @@ def _meet(choose: Callable[..., np.ndarray], kind: type, parts: int) -> Callable
 def _gather(table: pa.Table) -> pa.Table:
     """The documents of one home, each with all its starts."""
     kinds = {"ids": np.int64, "rows": np.int64, "starts": np.int32}
-    ids, rows, starts = (np.frombuffer(b"".join(table[c].to_pylist()), k) for c, k in kinds.items())
+    ids, rows, starts = (_whole(table[c], k) for c, k in kinds.items())
     order = np.lexsort((starts, rows, ids))
     ids, rows, starts = ids[order], rows[order], starts[order]
     opens = np.ones(len(ids), bool)
