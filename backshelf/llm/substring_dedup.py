@@ -36,9 +36,9 @@ WINDOW = 20
 #: A window of WINDOW words at any start holds a whole block.
 BLOCK = WINDOW // 2
 #: Characters of text for each part of the exchange; a part's arrays fit in memory many times over.
-CHARS_PER_PART = 4_000_000
+CHARS_PER_PART = 8_000_000
 #: Words that a task holds as hashes at a time.
-WORDS_AT_ONCE = 1_000_000
+WORDS_AT_ONCE = 250_000
 
 PACKED = "part int, settled boolean, hashes binary, ids binary, rows binary, starts binary"
 FOUND = "home int, ids binary, rows binary, starts binary"
