@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from backshelf.functions.text import ustrip
 from backshelf.operators.extract import alias_author_pages, build_catalog_rows
+from backshelf.operators.normalize import series_columns, with_title_series
 from backshelf.operators.report import AUTHOR_KEY, author_key, spellings
 from backshelf.operators.roster import expand_aliases, pending_authors
 from backshelf.schemas import BACKLIST, BACKLIST_COLUMNS
@@ -130,6 +132,76 @@ def refresh_catalog(clean_roster: DataFrame, stored: DataFrame, landed_pages: Da
     return as_backlist(append_catalog(stored, refresh_rows(clean_roster, stored, landed_pages)))
 
 
+def missed_books(clean_roster: DataFrame, stored: DataFrame, landed_pages: DataFrame) -> DataFrame:
+    """Books on the pages of catalogued people that the stored catalog lacks, each once, in the next batch.
+
+    A book is known by its exact author and title; of several finds the first
+    by roster line, alias and place on the page counts.
+    """
+    known = stored.select(F.col("author").alias("author_name")).distinct()
+    aliases = expand_aliases(clean_roster.join(known, "author_name", "left_semi"))
+    found = build_catalog_rows(aliases, landed_pages, next_batch_id(stored))
+    new = found.join(stored.select("author", "book_title"), ["author", "book_title"], "left_anti")
+    key = ["author", "book_title"]
+    order = ["roster_pos", "alias_pos", "book_pos"]
+    first = F.min(F.struct(*order, *[c for c in found.columns if c not in [*order, *key]]))
+    return new.groupBy(*key).agg(first.alias("first")).select(*key, "first.*").select(*found.columns)
+
+
+def repair_catalog(stored: DataFrame, clean_roster: DataFrame) -> DataFrame:
+    """Repeated books once, under the roster's spelling of their author.
+
+    An author that no roster name equals exactly takes the first roster name
+    equal to it ignoring case. Rows that then differ in their run only become
+    one, of the earliest run.
+    """
+    first = F.min(F.struct("roster_pos", "author_name"))
+    names = clean_roster.select(F.col("author_name").alias("exact")).distinct()
+    by_case = clean_roster.groupBy(author_key("author_name").alias(AUTHOR_KEY)).agg(first.getField("author_name").alias("named"))
+    # Worked out once for each spelling; only spellings that change are joined to the books.
+    spelled = spellings(stored).withColumn("stripped", ustrip("spelling")).withColumn(AUTHOR_KEY, author_key("stripped"))
+    changed = (
+        spelled.join(names, F.col("stripped") == F.col("exact"), "left")
+        .join(by_case, AUTHOR_KEY, "left")
+        .select("spelling", F.coalesce("exact", "named", "stripped").alias("corrected"))
+        .where(F.col("spelling") != F.col("corrected"))
+    )
+    corrected = stored.join(changed, F.col("author") == F.col("spelling"), "left").withColumn(
+        "author", F.coalesce("corrected", "author")
+    )
+    run = ["batch_id", "scraped_at"]
+    book = [c for c in stored.columns if c not in run]
+    return corrected.groupBy(*book).agg(F.min(F.struct(*run)).alias("run")).select("run.*", *book).select(*stored.columns)
+
+
+def series_gaps(catalog: DataFrame) -> DataFrame:
+    """Runs of volumes that an author's series lacks, from volume 1 to the highest held.
+
+    Volumes are kept as ranges, so an omnibus of a thousand volumes is one row.
+    """
+    resolved = with_title_series(catalog).select("author", *[c.alias(n) for n, c in series_columns().items()])
+    volumes = F.regexp_extract("series_order", r"^([0-9]{1,9})(?:-([0-9]{1,9}))?\z", 1)
+    last = F.regexp_extract("series_order", r"^([0-9]{1,9}-)?([0-9]{1,9})\z", 2)
+    held = (
+        resolved.where(F.col("standalone_series") == "Series")
+        .select(
+            "author",
+            ustrip(F.regexp_replace("series", "^Series:", "")).alias("series"),
+            F.when(volumes != "", volumes).cast("long").alias("low"),
+            F.when(last != "", last).cast("long").alias("high"),
+        )
+        .where((F.col("series") != "") & (F.col("low") <= F.col("high")))
+        .groupBy("author", "series", "low")
+        .agg(F.max("high").alias("high"))
+    )
+    before = Window.partitionBy("author", "series").orderBy("low").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        held.withColumn("gap_from", F.coalesce(F.max("high").over(before), F.lit(0)) + 1)
+        .where(F.col("gap_from") < F.col("low"))
+        .select("author", "series", "gap_from", (F.col("low") - 1).alias("gap_to"))
+    )
+
+
 def full_scrape_rows(clean_roster: DataFrame, landed_pages: DataFrame, batch_id: int = 0) -> DataFrame:
     """The whole catalog built from every cleaned roster alias, as one batch."""
     return build_catalog_rows(expand_aliases(clean_roster), landed_pages, batch_id)

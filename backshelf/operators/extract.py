@@ -92,8 +92,9 @@ def parse_series_notes(books: DataFrame) -> DataFrame:
     return books.select("url", "book_pos", "series_note", title.alias("series_title"), order.alias("series_order"))
 
 
-def extract_published_dates(books: DataFrame) -> DataFrame:
-    return books.select("url", "book_pos", published_date(F.col("grey_texts")).alias("published_date"))
+def extract_published_dates(books: DataFrame, *keep: str) -> DataFrame:
+    """Each book's published date text, beside its key and the columns to ``keep``."""
+    return books.select("url", "book_pos", *keep, published_date(F.col("grey_texts")).alias("published_date"))
 
 
 def book_details(books: DataFrame) -> DataFrame:
@@ -215,7 +216,9 @@ def fetch_log(resolved: DataFrame, landed_pages: DataFrame) -> DataFrame:
 
 def pending_fetches(aliases: DataFrame, landed_pages: DataFrame, base: str = SEARCH_BASE) -> DataFrame:
     """Search pages and resolved author pages still to fetch (missing or failed)."""
-    resolved = alias_author_pages(aliases, landed_pages, base)
+    # One small row per alias, materialized so search pages are parsed once.
+    shared_dir(landed_pages.sparkSession)
+    resolved = alias_author_pages(aliases, landed_pages, base).checkpoint()
     search = resolved.where(F.col("fetch_status") != "ok").select(
         "roster_pos", "alias_pos", F.lit("search").alias("kind"), F.col("search_url").alias("url"), "fetch_status"
     )

@@ -21,6 +21,7 @@ from backshelf.functions.dates import resolved_year
 from backshelf.operators.normalize import YEAR_COLUMNS, series_columns, with_title_series
 from backshelf.operators.roster import audio_status
 from backshelf.schemas import CATALOG_ORDER
+from backshelf.session import shared_dir
 
 AUTHOR_KEY = "author_key"
 
@@ -161,7 +162,8 @@ def search_authors(summary: DataFrame, term: str) -> DataFrame:
     hit = F.coalesce(F.lower("author").contains(t), F.lit(False)) | F.coalesce(
         F.lower("role").contains(t), F.lit(False)
     )
-    matched = summary.where(hit)
+    shared_dir(summary.sparkSession)
+    matched = summary.where(hit).checkpoint()
     # The number of matches is one aggregate value, attached to every match.
     count = matched.count()
     return matched.select("author", "role", "book_count", F.lit(count).cast("long").alias("match_count"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from backshelf.operators import catalog as cat
+from backshelf.operators import crawl
 from backshelf.operators import extract as ex
 from backshelf.operators import normalize as norm
 from backshelf.operators import report as rep
@@ -184,3 +185,13 @@ def case_twin_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stale_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored pages older than their last use, with that use and the number of uses since the fetch."""
     return ex.stale_pages(tables.landed_pages(spark, tables_dir), tables.page_uses(spark, tables_dir))
+
+
+def extraction_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily figures of fetching and extraction, where a changed page layout or a blocked crawler shows."""
+    return crawl.extraction_health(tables.landed_pages(spark, tables_dir))
+
+
+def series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volumes missing from each author's series."""
+    return cat.series_gaps(tables.backlist(spark, tables_dir))

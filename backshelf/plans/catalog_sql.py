@@ -341,3 +341,27 @@ SELECT p.url, p.fetched_at, (SELECT max(a.used_at) FROM page_uses a WHERE a.url
 FROM landed_pages p JOIN page_uses u ON u.url = p.url AND u.used_at > p.fetched_at
 GROUP BY p.url, p.fetched_at
 """
+
+SERIES_GAPS = f"""
+WITH {TITLE_PARTS_CTE},
+resolved AS (SELECT author, {SERIES_COLUMNS} FROM title_parts),
+named AS (
+    SELECT author, {strip("regexp_replace(series, '^Series:', '')")} AS series, series_order
+    FROM resolved WHERE standalone_series = 'Series'
+),
+held AS (
+    SELECT author, series, CAST(string_split(series_order, '-')[1] AS BIGINT) AS low,
+           CAST(string_split(series_order, '-')[-1] AS BIGINT) AS high
+    FROM named WHERE series <> '' AND regexp_full_match(series_order, '[0-9]{{1,9}}(-[0-9]{{1,9}})?')
+),
+ends AS (SELECT author, series, 0 AS high FROM held UNION SELECT author, series, high FROM held WHERE low <= high)
+-- A gap opens after an end that no range covers or continues, and closes before the next range.
+SELECT * FROM (
+    SELECT e.author, e.series, e.high + 1 AS gap_from,
+           (SELECT min(n.low) - 1 FROM held n
+            WHERE n.author = e.author AND n.series = e.series AND n.low <= n.high AND n.low > e.high) AS gap_to
+    FROM ends e
+    WHERE NOT EXISTS (SELECT 1 FROM held c WHERE c.author = e.author AND c.series = e.series
+                      AND c.low <= e.high + 1 AND c.high >= e.high + 1)
+) WHERE gap_to IS NOT NULL
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backshelf.operators import catalog as cat
+from backshelf.operators import crawl
 from backshelf.operators import dashboard as dash
 from backshelf.operators import extract as ex
 from backshelf.operators import links as lk
@@ -22,6 +23,7 @@ from backshelf.sources import exports, tables
 from backshelf.sources.link_cache_json import scan_link_cache, write_link_cache
 from backshelf.sources.roster_csv import scan_roster, write_roster_csv
 from backshelf.sources.snapshots import SnapshotStore
+from backshelf.sources.workbooks import scan_workbooks
 
 LINK_FRACTION = 0.5
 # Folder, beside a store's snapshots, holding each refresh run's per-page fetch status.
@@ -206,10 +208,60 @@ def html_dashboard_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dashboard page written as ordered text parts; returns its rows with their sort key."""
     folder = run_dir(spark, "html_dashboard_page")
     catalog = tables.backlist(spark, tables_dir)
-    clean = ros.clean_roster(tables.roster(spark, tables_dir))
-    report = rep.backlist_report(catalog, clean).checkpoint()
-    rows = dash.dashboard_rows(report, catalog, clean, "report.csv")
+    return publish_report(catalog, ros.clean_roster(tables.roster(spark, tables_dir)), folder)
+
+
+def publish_report(catalog: DataFrame, clean_roster: DataFrame, folder: str) -> DataFrame:
+    """Write the dashboard page and, where its download link leads, the report CSV; returns the page's rows."""
+    shared_dir(catalog.sparkSession)
+    report = rep.backlist_report(catalog, clean_roster).checkpoint()
+    rows = dash.dashboard_rows(report, catalog, clean_roster, "report.csv")
     dash.write_page(rows, f"{folder}/page")
-    # Where the page's download link leads.
     exports.export_report_csv(report, f"{folder}/page/report.csv")
     return rows
+
+
+def publish_backlists_run(
+    store: SnapshotStore, workbooks_path: str, landed_pages: DataFrame, folder: str
+) -> DataFrame:
+    """The main run: catalog the new people of the roster workbooks, then publish the refreshed catalog.
+
+    The refreshed catalog becomes a new snapshot of ``store``; the report and
+    the dashboard go to ``folder``. Returns the published report as read back.
+    """
+    # Workbooks carry no verified flag, and neither step needs one.
+    roster = scan_workbooks(store.spark, workbooks_path).withColumn("verified", F.lit(None).cast("string"))
+    refreshed = refresh_catalog_run(store, roster, landed_pages)
+    publish_report(refreshed, ros.clean_roster(roster), folder)
+    return exports.read_report_csv(store.spark, f"{folder}/page/report.csv")
+
+
+# Catalog upkeep -------------------------------------------------------------
+
+
+def catch_up_run(store: SnapshotStore, roster: DataFrame, landed_pages: DataFrame) -> DataFrame:
+    """Add what catalogued people have published since, as a new snapshot, and return it."""
+    stored = store.read_latest()
+    new_rows = cat.missed_books(ros.clean_roster(roster), stored, landed_pages)
+    return store.read(store.write_new(cat.as_backlist(cat.append_catalog(stored, new_rows))))
+
+
+def repair_run(store: SnapshotStore, roster: DataFrame) -> DataFrame:
+    """Store the repaired newest snapshot as a new one and return it."""
+    return store.read(store.write_new(cat.repair_catalog(store.read_latest(), ros.clean_roster(roster))))
+
+
+def plan_crawl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The next crawl's queue, written as a table and read back."""
+    pages = tables.landed_pages(spark, tables_dir)
+    pending = ros.pending_authors(
+        ros.clean_roster(tables.roster(spark, tables_dir)), tables.backlist(spark, tables_dir)
+    )
+    queue = crawl.plan_crawl(
+        ex.pending_fetches(ros.expand_aliases(pending), pages),
+        ex.stale_pages(pages, tables.page_uses(spark, tables_dir)),
+        tables.crawl_attempts(spark, tables_dir),
+    )
+    path = f"{run_dir(spark, 'plan_crawl')}/queue"
+    queue.write.parquet(path)
+    return spark.read.schema(queue.schema).parquet(path)

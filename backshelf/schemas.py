@@ -87,6 +87,15 @@ PAGE_USES = StructType(
     ]
 )
 
+CRAWL_ATTEMPTS = StructType(
+    [
+        StructField("attempt_id", LongType()),
+        StructField("url", StringType()),
+        StructField("attempted_at", TimestampType()),
+        StructField("status", IntegerType()),
+    ]
+)
+
 LANDED_PAGES = StructType(
     [
         StructField("url", StringType()),
@@ -135,6 +144,7 @@ TABLES = {
     "backlist": BACKLIST,
     "landed_pages": LANDED_PAGES,
     "page_uses": PAGE_USES,
+    "crawl_attempts": CRAWL_ATTEMPTS,
     "search_results": SEARCH_RESULTS,
     "link_cache": LINK_CACHE,
 }

@@ -44,3 +44,7 @@ def link_cache(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_uses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "page_uses")
+
+
+def crawl_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "crawl_attempts")

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLE_NAMES = ["roster", "backlist", "landed_pages", "search_results", "link_cache", "page_uses"]
+TABLE_NAMES = ["roster", "backlist", "landed_pages", "search_results", "link_cache", "page_uses", "crawl_attempts"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

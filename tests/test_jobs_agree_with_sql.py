@@ -23,6 +23,7 @@ from backshelf.plans import (
 from tests.compare import diff, duck
 
 CASES = {
+    "series_gaps": (catalog_jobs.series_gaps, catalog_sql.SERIES_GAPS),
     "stale_pages": (catalog_jobs.stale_pages, catalog_sql.STALE_PAGES),
     "clean_roster": (roster_jobs.clean_roster, roster_sql.CLEAN_ROSTER),
     "roster_rejects": (roster_jobs.roster_rejects, roster_sql.ROSTER_REJECTS),
