@@ -78,10 +78,6 @@ def pick_official_site(requests: DataFrame, search_results: DataFrame) -> DataFr
     )
 
 
-def search_requests_for_misses(people_after_cache: DataFrame) -> DataFrame:
-    return link_search_requests(people_after_cache.where(~F.col("cache_hit")))
-
-
 def best_links(requests: DataFrame, search_results: DataFrame) -> DataFrame:
     """Winners of both pickers, canonicalized (selection saw the raw URL)."""
     winners = pick_official_site(requests, search_results).unionByName(
@@ -149,20 +145,3 @@ def apply_link_changes(roster: DataFrame, changes: DataFrame) -> DataFrame:
     for k in [*LINK_KINDS, "verified"]:
         out = out.withColumn(k, F.when(touched, F.col(f"__new_{k}")).otherwise(F.col(k)))
     return out.select(*ROSTER_COLUMNS)
-
-
-def enrich_links(
-    roster: DataFrame,
-    search_results: DataFrame,
-    link_cache: DataFrame,
-    fraction: float = 0.5,
-) -> tuple[DataFrame, DataFrame]:
-    """(enriched roster, upserted cache) for one enrichment run.
-
-    Covered rows that hit the cache take its links and keep their flag; misses
-    take the merged search links and are verified. Other rows pass through.
-    The cache gains the merged links of the misses.
-    """
-    changes = link_changes(roster, search_results, link_cache, fraction)
-    misses = changes.where(~F.col("cache_hit")).select("roster_pos", "author_name", *LINK_KINDS)
-    return apply_link_changes(roster, changes), upsert_link_cache(link_cache, misses)
