@@ -67,19 +67,23 @@ def _chunks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[np
     The batches hold id, row, text and, for the extension, the starts of hits;
     then only windows around a hit count.
     """
-    held: list[tuple[int, int, np.ndarray, np.ndarray]] = []
+    # By id and row: equal rows are one document, whose windows do not repeat each other.
+    held: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
     size = 0
 
     def joined() -> tuple[np.ndarray, ...]:
-        held.sort(key=lambda d: d[:2])
-        counts = [len(d[2]) for d in held]
-        whole = lambda k, kind: np.concatenate([d[k] for d in held]).astype(kind)
-        ids, rows = (np.repeat(np.array([d[k] for d in held], np.int64), counts) for k in (0, 1))
-        return whole(2, np.uint64), ids, rows, whole(3, np.int32)
+        documents = sorted(held)
+        counts = [len(held[d][0]) for d in documents]
+        whole = lambda k, kind: np.concatenate([held[d][k] for d in documents]).astype(kind)
+        ids, rows = (np.repeat(np.array([d[k] for d in documents], np.int64), counts) for k in (0, 1))
+        return whole(0, np.uint64), ids, rows, whole(1, np.int32)
 
     for batch in batches:
         hits = batch.column(3) if batch.num_columns > 3 else None
         for n in range(batch.num_rows):
+            document = batch.column(0)[n].as_py(), batch.column(1)[n].as_py()
+            if document in held:
+                continue
             hashes = rolling(word_hashes(batch.column(2)[n].as_py()), length)
             starts = np.arange(len(hashes), dtype=np.int32)
             if hits is not None:
@@ -90,11 +94,11 @@ def _chunks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[np
                 near = np.cumsum(around)[: len(hashes)] > 0
                 hashes, starts = hashes[near], starts[near]
             if len(hashes):
-                held.append((batch.column(0)[n].as_py(), batch.column(1)[n].as_py(), hashes, starts))
+                held[document] = hashes, starts
                 size += len(hashes)
             if size >= WORDS_AT_ONCE:
                 yield joined()
-                held, size = [], 0
+                held, size = {}, 0
     if held:
         yield joined()
 

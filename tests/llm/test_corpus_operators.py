@@ -68,6 +68,12 @@ def test_repeated_passages_of_equal_rows_and_null_ids(spark):
     assert removed == [(False, 30), (False, 30), (True, 0)]
 
 
+def test_equal_rows_do_not_remove_each_other(spark):
+    text = " ".join(f"w{n}" for n in range(30))
+    twice = spark.createDataFrame([(3, text, "a", "")] * 2, SCHEMA).coalesce(1)
+    assert [r.n_removed for r in substring_dedup.remove_repeats(twice).collect()] == [0, 0]
+
+
 # Quality rules
 
 
