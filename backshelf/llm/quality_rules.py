@@ -2,8 +2,10 @@
 
 Per document, word and line statistics are column expressions. Across documents,
 every line is normalised (lower case, single spaces) and hashed with its host;
-a line is boilerplate when more than ``line_limit`` distinct documents of the
-host hold it. Boilerplate lines are taken out, and a document that keeps less
+a line is boilerplate when more than the share ``line_share`` of the host's
+distinct documents hold it, and more than ``line_limit`` of them. The share keeps
+verdicts the same however large the host is; the limit spares small hosts, where
+two or three documents are a large share. Boilerplate lines are taken out, and a document that keeps less
 than ``least_kept`` of its characters is rejected as depleted.
 
 Exact copies of a document count once, so a group of copies does not turn its
@@ -26,7 +28,8 @@ from backshelf.session import shared_dir
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
-LINE_LIMIT = 100
+LINE_SHARE = 0.05
+LINE_LIMIT = 5
 LEAST_KEPT = 0.3
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -87,15 +90,19 @@ def _line_hashes(text: str, host: str) -> Column:
     return F.transform(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), lambda line: let(plain(line), keyed))
 
 
-def _boilerplate(docs: DataFrame, text: str, host: str, line_limit: int) -> DataFrame:
-    """(_content, _boilerplate): per distinct document, the hashes of its lines above the limit."""
+def _boilerplate(docs: DataFrame, text: str, host: str, line_limit: int, line_share: float) -> DataFrame:
+    """(_content, _boilerplate): per distinct document, the hashes of its lines above the limit and the share."""
     shared_dir(docs.sparkSession)
     held = docs.select(
         F.xxhash64(host, text).alias("_content"),
+        F.xxhash64(host).alias("_host"),
         F.explode(F.array_distinct(F.array_compact(_line_hashes(text, host)))).alias("_line"),
     ).checkpoint()
-    frequent = held.groupBy("_line").agg(F.count_distinct("_content").alias("_documents"))
-    frequent = frequent.where(F.col("_documents") > line_limit).select("_line")
+    hosts = docs.select(F.xxhash64(host).alias("_host"), F.xxhash64(host, text).alias("_content"))
+    hosts = hosts.groupBy("_host").agg((line_share * F.count_distinct("_content")).alias("_share"))
+    frequent = held.groupBy("_line").agg(F.count_distinct("_content").alias("_documents"), F.first("_host").alias("_host"))
+    frequent = frequent.where(F.col("_documents") > line_limit).join(hosts, "_host")
+    frequent = frequent.where(F.col("_documents") > F.col("_share")).select("_line")
     return held.join(frequent, "_line").groupBy("_content").agg(F.collect_set("_line").alias("_boilerplate"))
 
 
@@ -105,13 +112,14 @@ def judge_quality(
     host: str = "source",
     line_limit: int = LINE_LIMIT,
     least_kept: float = LEAST_KEPT,
+    line_share: float = LINE_SHARE,
 ) -> DataFrame:
     """``docs`` with the text statistics, ``base_failed``, ``kept`` and ``clean_text``.
 
     ``clean_text`` is the text without its boilerplate lines. ``kept`` is false
     when the document has too few words, repeats itself too much or is depleted.
     """
-    boilerplate = _boilerplate(docs, text, host, line_limit)
+    boilerplate = _boilerplate(docs, text, host, line_limit, line_share)
     sizes = F.transform(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), lambda line: F.length(line))
     judged = docs.withColumns(
         {

@@ -100,6 +100,24 @@ def test_copies_do_not_make_boilerplate(spark):
     assert quality_rules.judge_quality(copies, line_limit=5).where("kept").count() == 20
 
 
+def test_verdicts_do_not_depend_on_the_size_of_the_table(spark):
+    prose = lambda n, size: " ".join(f"v{n}x{k}" for k in range(size))
+    menu, common = prose("menu", 60), prose("common", 60)
+
+    def page(n: int) -> str:
+        # A tenth of the pages is little but the menu; one in fifty shares a line that is no boilerplate.
+        top = menu if n % 10 == 0 else common if n % 50 == 1 else prose(f"own{n}", 60)
+        return f"{top}\n{prose(n, 5)}"
+
+    def verdicts(pages: int) -> dict:
+        table = spark.createDataFrame([(n, page(n), "a", "") for n in range(pages)], SCHEMA)
+        return by_id(quality_rules.judge_quality(table), "kept", "clean_text")
+
+    small, large = verdicts(600), verdicts(6000)
+    assert small == {n: large[n] for n in small}
+    assert {n for n, (kept, _) in small.items() if not kept} == set(range(0, 600, 10))
+
+
 # Near copies
 
 
