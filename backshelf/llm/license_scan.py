@@ -1,17 +1,20 @@
 """Licence notices inside documents: which template, and where.
 
-Texts and templates are compared by shingles of two words, in lower case and
-without punctuation. A document's shingles that occur in any template fall into
-overlapping windows, sized for each class of template length so that one window
-holds a whole notice. A window and a template meet when one of ``BANDS`` MinHash
-values is equal. The sets then share at least 0.29 of their union, so a notice
-is missed with a probability below (1 - 0.29) ** 32, about 1 in 50,000. Exact
+Texts and templates are compared by shingles, in lower case and without
+punctuation: of two words for notices, of five for templates of ``LONG`` words and
+more, whose common word pairs would stand all over ordinary prose. Each shingle of
+a document that a template holds gives the place where that template would begin.
+Shingles that agree on it, give or take a quarter of the template, form one span,
+so a span takes in neither the next notice nor stray words before its own. Exact
 containment of the template's shingles, ``LEAST_CONTAINED`` at least, decides.
 
-Shingles that no template has cannot add to a match, and leave before anything
-is shuffled. Windows are keyed by document, so common notices, skewed sources
-and copies do not gather in one task. Templates are a parameter of some hundred
-entries. Null and empty texts hold no notice; rows equal in id and text report once.
+Where one span covers most of another, that with more matching words stands: a
+notice inside a full licence text is part of it, and neighbouring notices all stay.
+
+Shingles that no template has leave before anything is shuffled. The rest are keyed
+by document, so common notices, skewed sources and copies do not gather in one task.
+Templates are a parameter of some hundred entries. Null and empty texts hold no
+notice; rows equal in id and text report once.
 """
 
 from __future__ import annotations
@@ -19,8 +22,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BANDS = 32
 LEAST_CONTAINED = 0.8
+LONG = 80
+#: Words in a shingle of a notice, and of a long template.
+WIDTHS = (2, 5)
 
 #: Common notices by SPDX identifier; LicenseRef names are for notices without one.
 NOTICES = [
@@ -43,23 +48,47 @@ NOTICES = [
 ]
 
 
-def _shingles(text: Column) -> Column:
-    """A hash of each two neighbouring words, in order."""
+def _word_hashes(text: Column) -> Column:
     plain = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
-    pairs = F.transform(plain, lambda word: F.xxhash64(word))
-    return F.zip_with(pairs, F.slice(pairs, 2, F.greatest(F.size(pairs), F.lit(1))), lambda a, b: F.xxhash64(a, b))
+    return F.transform(plain, lambda word: F.xxhash64(word))
+
+
+def _shingle(words: Column, place: Column, width: int) -> Column:
+    """A hash of the ``width`` words from ``place`` on."""
+    return F.xxhash64(F.lit(width), *[F.get(words, place + k) for k in range(width)])
 
 
 def _template_table(docs: DataFrame, templates: list[tuple[str, str]]) -> DataFrame:
-    """(license, template, reach): the distinct shingles of each notice and its length class, a power of two."""
-    notices = docs.sparkSession.createDataFrame(templates, "license string, notice string")
-    hashes = F.array_distinct(F.array_compact(_shingles(F.col("notice"))))
-    sized = notices.select("license", hashes.alias("template")).where(F.size("template") > 0)
-    return sized.withColumn("reach", F.pow(F.lit(2), F.ceil(F.log2(F.size("template")))).cast("int"))
+    """(shingle, nth, width, template, license, size): the shingles that a template holds once, and their number."""
+    numbered = [(n, name, notice) for n, (name, notice) in enumerate(templates)]
+    notices = docs.sparkSession.createDataFrame(numbered, "template int, license string, notice string")
+    words = notices.select("template", "license", _word_hashes(F.col("notice")).alias("words"))
+    words = words.withColumn("width", F.when(F.size("words") < LONG, WIDTHS[0]).otherwise(WIDTHS[1]))
+    shingle = lambda _, n: F.when(F.col("width") == WIDTHS[0], _shingle(F.col("words"), n, WIDTHS[0])).otherwise(
+        _shingle(F.col("words"), n, WIDTHS[1])
+    )
+    placed = words.select("*", F.posexplode(F.transform("words", shingle)).alias("nth", "shingle"))
+    single = (
+        placed.where(F.col("nth") + F.col("width") <= F.size("words"))
+        .groupBy("template", "license", "width", "shingle")
+        .agg(F.min("nth").alias("nth"), F.count("*").alias("times"))
+        .where("times = 1")
+        .drop("times")
+    )
+    return single.withColumn("size", F.count("*").over(Window.partitionBy("template")))
+
+
+def _apart(spans: Column) -> Column:
+    """Of spans in order of preference, those that share no more than half of the shorter with a better one."""
 
+    def covers(a: Column, b: Column) -> Column:
+        shared = F.least(a["end"], b["end"]) - F.greatest(a["start"], b["start"])
+        return 2 * shared > F.least(a["end"] - a["start"], b["end"] - b["start"])
 
-def _bands(minima: list[Column]) -> Column:
-    return F.array(*[F.struct(F.lit(n).alias("band"), value.alias("minimum")) for n, value in enumerate(minima)])
+    add = lambda kept, span: F.when(F.exists(kept, lambda k: covers(k, span)), kept).otherwise(
+        F.concat(kept, F.array(span))
+    )
+    return F.aggregate(spans, F.slice(spans, 1, 1), add)
 
 
 def find_licenses(
@@ -70,52 +99,41 @@ def find_licenses(
     ``start`` counts words from 0; ``row`` is a hash of id and text; ``contained``
     is the share of the template's shingles found there.
     """
-    known = _template_table(docs, templates)
-    rows = known.collect()
-    vocabulary = F.array(*[F.lit(h) for h in sorted({h for r in rows for h in r.template})]).cast("array<bigint>")
-    classes = F.array(*[F.lit(reach) for reach in sorted({r.reach for r in rows})]).cast("array<int>")
-
+    words = docs.select(
+        F.col(doc_id).alias("doc_id"), F.xxhash64(doc_id, text).alias("row"), _word_hashes(F.col(text)).alias("words")
+    )
+    shingles = F.transform("words", lambda _, n: F.array(*[_shingle(F.col("words"), n, width) for width in WIDTHS]))
     hits = (
-        docs.select(
-            F.col(doc_id).alias("doc_id"), F.xxhash64(doc_id, text).alias("row"), _shingles(F.col(text)).alias("all")
-        )
-        .where(F.arrays_overlap("all", vocabulary))
-        .select("doc_id", "row", F.posexplode("all").alias("place", "shingle"))
-        .where(F.array_contains(vocabulary, F.col("shingle")))
+        words.select("doc_id", "row", F.posexplode(shingles).alias("place", "both"))
+        .select("doc_id", "row", "place", F.explode("both").alias("shingle"))
+        .join(F.broadcast(_template_table(docs, templates)), "shingle")
+        .withColumn("origin", F.col("place") - F.col("nth"))
     )
-    # Windows of a class start every quarter of its length and are longer by as much.
-    step = F.greatest(F.lit(1), F.floor(F.col("reach") / 4)).cast("int")
-    newest = F.floor(F.col("place") / step).cast("int")
-    oldest = F.greatest(F.lit(0), newest - F.ceil(F.col("reach") / step).cast("int"))
-    windows = (
-        hits.withColumn("reach", F.explode(classes))
-        .withColumn("window", F.explode(F.sequence(oldest, newest)))
-        .groupBy("doc_id", "row", "reach", "window")
+    by_origin = Window.partitionBy("doc_id", "row", "template").orderBy("origin")
+    slack = F.greatest(F.lit(1), F.floor(F.col("size") / 4))
+    breaks = F.coalesce(F.col("origin") - F.lag("origin").over(by_origin) > slack, F.lit(True)).cast("int")
+    spans = (
+        hits.withColumn("breaks", breaks)
+        .withColumn("run", F.sum("breaks").over(by_origin.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("doc_id", "row", "template", "license", "size", "width", "run")
         .agg(
-            F.collect_set(F.struct("shingle", "place")).alias("held"),
-            *[F.min(F.xxhash64("shingle", F.lit(n))).alias(f"m{n}") for n in range(BANDS)],
+            F.size(F.collect_set("nth")).alias("matched"),
+            F.min("place").alias("start"),
+            (F.max("place") + F.col("width")).alias("end"),
         )
-        .select("doc_id", "row", "reach", "held", F.inline(_bands([F.col(f"m{n}") for n in range(BANDS)])))
-    )
-    least = lambda n: F.array_min(F.transform("template", lambda h: F.xxhash64(h, F.lit(n))))
-    filed = known.select("license", "template", "reach", F.inline(_bands([least(n) for n in range(BANDS)])))
-    met = windows.join(filed, ["reach", "band", "minimum"])
-    own = F.filter("held", lambda h: F.array_contains("template", h["shingle"]))
-    found = met.withColumn("own", own).withColumn(
-        "contained", F.size(F.array_distinct(F.col("own.shingle"))) / F.size("template")
-    )
-    # Windows that hold a part of a notice overlap the one that holds it all; the best of them stands.
-    spans = found.where(F.col("contained") >= LEAST_CONTAINED).select(
-        "doc_id", "row", "license", "contained", F.size("template").alias("size"),
-        F.array_min("own.place").alias("start"), F.array_max("own.place").alias("end"),
+        .withColumn("contained", F.col("matched") / F.col("size"))
+        .where(F.col("contained") >= LEAST_CONTAINED)
     )
     in_text = Window.partitionBy("doc_id", "row").orderBy("start", "end")
     before = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
-    apart = spans.withColumn("opens", F.coalesce(F.col("start") > before, F.lit(True)).cast("int"))
-    best = F.struct("contained", "size", (-F.col("start")).alias("start"), "license")
+    touching = spans.withColumn("opens", F.coalesce(F.col("start") >= before, F.lit(True)).cast("int"))
+    span = F.struct(
+        (F.col("matched") + F.col("width")).alias("words"), "contained", (-F.col("start")).alias("first"), "license", "start", "end"
+    )
     return (
-        apart.withColumn("notice", F.sum("opens").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("doc_id", "row", "notice")
-        .agg(F.max(best).alias("best"))
-        .select("doc_id", "row", (-F.col("best.start")).alias("start"), "best.license", "best.contained")
+        touching.withColumn("group", F.sum("opens").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("doc_id", "row", "group")
+        .agg(F.sort_array(F.collect_set(span), asc=False).alias("spans"))
+        .select("doc_id", "row", F.explode(_apart(F.col("spans"))).alias("span"))
+        .select("doc_id", "row", "span.start", "span.license", "span.contained")
     )

@@ -284,6 +284,18 @@ def test_license_notices(spark):
     assert found == [(0, 50, "GPL-3.0"), (1, 0, "Apache-2.0"), (1, 58, "LicenseRef-all-rights-reserved")]
 
 
+def licenses_in(spark, texts: list[str]) -> list[list[str]]:
+    docs = spark.createDataFrame([(n, t, "a", "") for n, t in enumerate(texts)], SCHEMA)
+    found = sorted((r.doc_id, r.start, r.license) for r in license_scan.find_licenses(docs).collect())
+    return [[name for doc_id, _, name in found if doc_id == n] for n in range(len(texts))]
+
+
+def test_neighbouring_notices_all_stay(spark):
+    mit, bsd = "Released under the MIT License.", "Released under the BSD 3-Clause License."
+    names = ["MIT", "BSD-3-Clause"]
+    assert licenses_in(spark, [f"{mit} {bsd}", f"{bsd}\n{mit}", f"{mit} {mit}"]) == [names, names[::-1], ["MIT", "MIT"]]
+
+
 # Shards
 
 
