@@ -19,6 +19,8 @@ notice; rows equal in id and text report once.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,8 +29,13 @@ LONG = 80
 #: Words in a shingle of a notice, and of a long template.
 WIDTHS = (2, 5)
 
-#: Common notices by SPDX identifier; LicenseRef names are for notices without one.
-NOTICES = [
+_GNU_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
+    "as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+
+#: Short notices and standard headers by SPDX identifier; LicenseRef names are for notices without one.
+HEADERS = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
@@ -45,8 +52,20 @@ NOTICES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0"),
     ("LicenseRef-all-rights-reserved", "All rights reserved"),
+    ("BSD-2-Clause", "Released under the BSD 2-Clause License"),
+    ("ISC", "Released under the ISC License"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("GPL-2.0", _GNU_HEADER.format("General Public License", "2")),
+    ("GPL-3.0", _GNU_HEADER.format("General Public License", "3")),
+    ("LGPL-2.1", _GNU_HEADER.format("Lesser General Public License", "2.1")),
+    ("LGPL-3.0", _GNU_HEADER.format("Lesser General Public License", "3")),
+    ("AGPL-3.0", _GNU_HEADER.format("Affero General Public License", "3")),
 ]
 
+#: The headers, and the full texts in the folder ``licenses``, named by SPDX identifier.
+NOTICES = HEADERS + [(p.stem, p.read_text("utf-8")) for p in sorted((Path(__file__).parent / "licenses").glob("*.txt"))]
+
 
 def _word_hashes(text: Column) -> Column:
     plain = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")

@@ -296,6 +296,21 @@ def test_neighbouring_notices_all_stay(spark):
     assert licenses_in(spark, [f"{mit} {bsd}", f"{bsd}\n{mit}", f"{mit} {mit}"]) == [names, names[::-1], ["MIT", "MIT"]]
 
 
+def test_headers_and_full_texts(spark):
+    full = dict(license_scan.NOTICES[len(license_scan.HEADERS) :])
+    header = (
+        "# frob is free software; you can redistribute it and/or modify\n# it under the terms of the GNU {}General Public"
+        " License as published by\n# the Free Software Foundation; either version {} of the License, or\n"
+        "# (at your option) any later version."
+    )
+    # Written as projects do: with names of their own, older wording and comment marks.
+    bsd = full["BSD-2-Clause"].replace("COPYRIGHT HOLDERS AND CONTRIBUTORS", "FROB AUTHORS").replace("1.", " *")
+    isc = full["ISC"].replace("and/or distribute", "and distribute")
+    texts = [header.format("", 3), header.format("", 2), header.format("Lesser ", "2.1"), bsd, isc]
+    assert licenses_in(spark, texts) == [["GPL-3.0"], ["GPL-2.0"], ["LGPL-2.1"], ["BSD-2-Clause"], ["ISC"]]
+    assert licenses_in(spark, [*full.values()]) == [[name] for name in full]
+
+
 # Shards
 
 
