@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from backshelf.llm.byte_bpe import decode, encode, read_ranks
 from backshelf.llm.decontamination import find_leaks
+from backshelf.llm.divergence import source_divergence as diverging_sources
 from backshelf.llm.license_scan import find_licenses
 from backshelf.llm.line_dedup import drop_repeated_lines
 from backshelf.llm.personal_data import STRICT_KINDS, find_personal_data
@@ -21,9 +22,12 @@ from backshelf.llm.quality_rules import STATISTICS, judge_quality
 from backshelf.llm.sharding import assign_shards
 from backshelf.llm.simhash import group_near_copies
 from backshelf.llm.substring_dedup import remove_repeats
+from backshelf.llm.token_counts import count_tokens
 from backshelf.llm.url_rules import judge_urls
 
 SHARD_BYTES = 32 * 1024 * 1024
+#: Tokens that fit a model's context.
+MOST_TOKENS = 2048
 
 #: Host, path and verdict.
 URL_RULES = [
@@ -123,3 +127,15 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest id of its group of near copies."""
     groups = group_near_copies(_table(spark, tables_dir, "documents"))
     return groups.select("doc_id", "fingerprint", "component_id")
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's bytes and tokens, and whether it has more than fit a model's context."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        counted = count_tokens(_table(spark, tables_dir, "documents").select("doc_id", "text"), file.read())
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > MOST_TOKENS).alias("over_limit"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each language's sources differ, by pair of sources and by leading terms."""
+    return diverging_sources(_table(spark, tables_dir, "documents"))
