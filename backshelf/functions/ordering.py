@@ -2,123 +2,52 @@
 
 ``row_number()`` over an unpartitioned window, or over a window partitioned
 by a key that one author dominates, pulls every row of that window into one
-task. Here each row is first given a *slice*: the number of sampled boundary
-keys at or below its (group, order) key. Slices are contiguous ranges of the
-key order, so a hot group spreads over many slices. Rows are numbered within
-(slice, group) by a window that holds one slice of one group, and a small
-table of per-(slice, group) counts turns those local numbers into positions.
+task. Here the rows are sorted once across many partitions and stored that way.
+A row's position is then the number of rows in earlier partitions plus its place
+in its own: the only other figures are one count for each partition.
 
-The slice is a pure function of the row and of the boundary keys, which are
-sampled once and put into the plan as a constant. Every branch of the plan
-therefore agrees on it, however often Spark re-evaluates the input (a
-partition id from a range repartition would not: two evaluations may sample
-different range bounds).
+The input is computed once: everything else reads the stored copy, so no two
+branches of a plan can disagree about where a partition begins.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
 
-_SLICE = "__slice"
-_LOCAL = "__local"
-_OFFSET = "__offset"
-_KEY = "__key"
-_BOUNDS = "__bounds"
+from backshelf.session import shared_dir
 
-# Sampled keys per slice when picking boundaries; more gives evener slices.
-SAMPLE_PER_SLICE = 32
-SEED = 17
+_ROW = "__row"
+_START = "__start"
 
-
-def _slices(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _literal(value, data_type: DataType) -> Column:
-    """A constant of ``data_type`` holding ``value`` (structs field by field)."""
-    if value is None:
-        return F.lit(None).cast(data_type)
-    if isinstance(data_type, StructType):
-        return F.struct(*[_literal(value[i], f.dataType).alias(f.name) for i, f in enumerate(data_type.fields)])
-    return F.lit(value).cast(data_type)
-
-
-def boundaries(df: DataFrame, keys: Sequence[str], slices: int, total: int) -> Column:
-    """A constant array of at most ``slices - 1`` ascending keys sampled from ``df``.
-
-    The sample is bounded (about ``slices * SAMPLE_PER_SLICE`` keys) and only
-    the chosen keys reach the driver, so the constant stays small whatever
-    the size of ``df``. Being a constant, every evaluation of the plan sees
-    the same boundaries.
-    """
-    key_type = StructType([df.schema[c] for c in keys])
-    key = F.struct(*[F.col(c) for c in keys])
-    fraction = min(1.0, (slices * SAMPLE_PER_SLICE) / total) if total else 1.0
-    sample = df.select(key.alias(_KEY)).sample(fraction=fraction, seed=SEED)
-    picked = sample.agg(F.array_sort(F.collect_list(_KEY)).alias("__s")).select(
-        F.filter(
-            F.transform(
-                F.sequence(F.lit(1), F.lit(max(slices - 1, 1))),
-                lambda i: F.get(F.col("__s"), ((i * F.size("__s")) / F.lit(slices)).cast("int")),
-            ),
-            lambda b: b.isNotNull(),
-        ).alias(_BOUNDS)
-    )
-    chosen = picked.first()[0] if slices > 1 else []
-    if not chosen:
-        return F.array().cast(ArrayType(key_type))
-    return F.array(*[_literal(b, key_type) for b in chosen])
+#: ``monotonically_increasing_id`` holds the partition above this many bits for the row.
+ROW_BITS = 33
 
 
 def with_positions(
-    df: DataFrame,
-    order_cols: Sequence[str],
-    group_cols: Sequence[str] = (),
-    name: str = "position",
-    slices: int | None = None,
+    df: DataFrame, order_cols: Sequence[str], group_cols: Sequence[str] = (), name: str = "position"
 ) -> DataFrame:
     """Add ``name``: the 0-based position of each row within its group by ``order_cols``.
 
     Ties on the order columns get distinct, arbitrary positions among themselves.
-    Null group keys form a group of their own. There are as many slices as
-    shuffle partitions unless ``slices`` is given.
+    Null group keys form a group of their own.
     """
+    shared_dir(df.sparkSession)
     keys = [*group_cols, *order_cols]
-    total = df.count()
-    n = slices or _slices(df)
-    bounds = boundaries(df, keys, n, total)
-    key = F.struct(*[F.col(c) for c in keys])
-    # Each binary-search step is its own projection, so the row's slice is
-    # computed once per row rather than expanded into one large expression.
-    sliced = df.withColumn(_BOUNDS, bounds)
-    step = 1
-    while step * 2 <= n - 1:
-        step *= 2
-    sliced = sliced.withColumn(_SLICE, F.lit(0))
-    while step >= 1 and n > 1:
-        cand = F.col(_SLICE) + F.lit(step)
-        sliced = sliced.withColumn(
-            _SLICE, F.when(F.get(F.col(_BOUNDS), cand - 1) <= key, cand).otherwise(F.col(_SLICE))
-        )
-        step //= 2
-    sliced = sliced.drop(_BOUNDS)
-
-    part = [_SLICE, *group_cols]
-    local = Window.partitionBy(*part).orderBy(*order_cols)
-    numbered = sliced.withColumn(_LOCAL, F.row_number().over(local) - 1)
-
-    counts = sliced.groupBy(*part).agg(F.count(F.lit(1)).alias("__rows"))
-    earlier = Window.partitionBy(*group_cols).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*part, F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias(_OFFSET))
-    renamed = offsets.select(*[F.col(c).alias(f"__o_{c}") for c in part], _OFFSET)
+    # Rows that tie on every key are dealt by their id, so many equal rows fill several partitions.
+    dealt = df.withColumn(_ROW, F.monotonically_increasing_id()).repartitionByRange(*keys, _ROW)
+    stored = dealt.sortWithinPartitions(*keys, _ROW).drop(_ROW).checkpoint()
+    placed = stored.withColumn(_ROW, F.monotonically_increasing_id())
+    partition = F.shiftright(_ROW, ROW_BITS).cast("int")
+    counts = {r[0]: r[1] for r in placed.groupBy(partition).count().collect()}
+    before = [0, *accumulate(counts.get(n, 0) for n in range(max(counts, default=-1) + 1))]
+    offset = F.get(F.lit(before).cast("array<bigint>"), partition)
+    numbered = placed.withColumn(name, offset + F.col(_ROW).bitwiseAND(F.lit((1 << ROW_BITS) - 1))).drop(_ROW)
     if not group_cols:
-        renamed = F.broadcast(renamed)
-    cond = [numbered[c].eqNullSafe(renamed[f"__o_{c}"]) for c in part]
-    joined = numbered.join(renamed, on=cond, how="inner")
-    return joined.withColumn(name, (F.col(_OFFSET) + F.col(_LOCAL)).cast("long")).drop(
-        _SLICE, _LOCAL, _OFFSET, *[f"__o_{c}" for c in part]
-    )
+        return numbered
+    starts = numbered.groupBy(*[F.col(c).alias(f"__{c}") for c in group_cols]).agg(F.min(name).alias(_START))
+    same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in group_cols]
+    return numbered.join(starts, same).withColumn(name, F.col(name) - F.col(_START)).select(*df.columns, name)

@@ -106,8 +106,8 @@ def unverified_authors(roster: DataFrame) -> DataFrame:
 
 def roster_slice(roster: DataFrame, fraction: float = 0.5) -> DataFrame:
     """The rows ranked below floor(n * fraction) by roster_pos, n counting every row."""
-    cut = math.floor(roster.count() * fraction)
     ranked = with_positions(roster, ["roster_pos"], name="__rank")
+    cut = math.floor(ranked.count() * fraction)
     return ranked.where(F.col("__rank") < F.lit(cut)).select(*roster.columns)
 
 

@@ -78,7 +78,7 @@ def test_positions_split_a_hot_group(spark):
     rng = random.Random(5)
     data = [("hot" if rng.random() < 0.6 else f"g{rng.randint(0, 20)}", rng.randint(0, 50)) for _ in range(3000)]
     df = spark.createDataFrame(data, "g string, k int")
-    got = with_positions(df, ["k"], ["g"], name="pos", slices=16)
+    got = with_positions(df, ["k"], ["g"], name="pos")
     ref = df.withColumn("ref", F.rank().over(Window.partitionBy("g").orderBy("k")) - 1)
     # Ties get consecutive positions starting at the rank of the tie.
     starts = got.groupBy("g", "k").agg(F.min("pos").alias("p"), F.count("*").alias("n"))
@@ -148,7 +148,7 @@ def test_positions_with_struct_keys_and_nulls(spark):
         group = None if rng.random() < 0.1 else ("hot" if rng.random() < 0.5 else f"g{rng.randint(0, 9)}")
         rows.append((group, (rng.randint(0, 5), None if rng.random() < 0.2 else rng.randint(0, 30)), i))
     df = spark.createDataFrame(rows, "g string, o struct<a:int,b:int>, i int")
-    got = with_positions(df, ["o", "i"], ["g"], name="pos", slices=8)
+    got = with_positions(df, ["o", "i"], ["g"], name="pos")
     want = df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy("o", "i")) - 1)
     assert rows_of(got.select("g", "i", "pos")) == rows_of(want.select("g", "i", F.col("pos").cast("long")))
 
