@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -26,7 +27,7 @@ from pyspark.sql import types as T
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Distinct words that a task remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 700_000
 #: Longer words (in bytes) merge through a heap.
 SHORT_WORD = 100
 #: Rows that are encoded or decoded at a time.
@@ -128,7 +129,11 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", d
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         piece = {rank: token for token, rank in shared.value.items()}.__getitem__
         for batch in _slices(batches):
-            raw = [b"".join(map(piece, row.as_py() or ())) for row in batch.column(at)]
+            rows = batch.column(at)
+            # Null rows have no values, so the offsets of the flat values need no care for them.
+            sizes = pc.fill_null(pc.list_value_length(rows), 0).to_numpy(zero_copy_only=False)
+            values, ends = rows.flatten().to_numpy(zero_copy_only=False), np.cumsum(sizes)
+            raw = [b"".join(map(piece, values[end - size : end].tolist())) for size, end in zip(sizes, ends)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(raw, pa.binary())], names=schema.names)
 
     return kept.mapInArrow(run, schema)

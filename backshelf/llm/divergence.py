@@ -151,6 +151,11 @@ def _shares(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
     return 1 + whole
 
 
+_COMPARED = pa.schema(
+    [("lang", pa.string()), ("part", pa.string()), ("source", pa.string()), ("item", pa.binary()), ("value", pa.int64())]
+)
+
+
 def _compare(counts: pa.Table, totals: pa.Table) -> pa.Table:
     """One slice of a language's terms: each pair's partial divergence, and each source's leading terms.
 
@@ -184,8 +189,8 @@ def _compare(counts: pa.Table, totals: pa.Table) -> pa.Table:
         # Between terms that tie with the last one, the item decides.
         first = sorted(range(len(items)), key=lambda n: (-value[n], items[n]))[:LISTED]
         add("term", source, [items[n] for n in first], value[first])
-    lang = [totals["lang"][0].as_py()] * len(rows["part"])
-    return pa.table({"lang": lang, "part": rows["part"], "source": rows["source"], "item": pa.array(rows["item"], pa.binary()), "value": pa.array(rows["value"], pa.int64())})
+    rows["lang"] = [totals["lang"][0].as_py()] * len(rows["part"])
+    return pa.table({name: rows[name] for name in _COMPARED.names}, schema=_COMPARED)
 
 
 def source_divergence(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
@@ -208,17 +213,16 @@ def source_divergence(docs: DataFrame, text: str = "text", lang: str = "lang", s
     used = counts.groupBy("lang", "source").agg(F.sum("count").alias("used"))
     groups = rows.select("lang", "source").distinct().join(used, ["lang", "source"], "left").join(sizes, "lang", "left")
     groups = groups.fillna(0, ["used", "terms"]).checkpoint()
-    whole = groups.groupBy("lang").agg((F.sum("used") + F.first("terms")).alias("all"), F.count(F.lit(1)).alias("held"))
-    # Every slice of a language's terms meets the totals of all its sources.
-    sliced = whole.join(sizes, "lang", "left").select(
-        "lang", "all", F.ceil((1 + F.coalesce("terms", F.lit(0)) * F.col("held")) / CELLS).alias("slices")
+    whole = groups.groupBy("lang").agg(
+        (F.sum("used") + F.first("terms")).alias("all"), (F.count(F.lit(1)) * F.first("terms")).alias("cells")
     )
-    totals = groups.join(sliced, "lang").select(
-        "lang", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"), "source", (F.col("used") + F.col("terms")).alias("total"), "all"
-    )
-    dealt = counts.join(sliced.select("lang", "slices"), "lang").select(
-        "lang", F.pmod(F.xxhash64("term"), "slices").alias("slice"), "term", "source", "count"
+    # Every slice of a language's terms meets the totals of all its sources.
+    slices = 1 + (whole.agg(F.max("cells")).first()[0] or 0) // CELLS
+    totals = groups.join(whole, "lang").select(
+        "lang", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"), "source", (F.col("used") + F.col("terms")).alias("total"), "all"
     )
+    dealt = counts.withColumn("slice", F.pmod(F.xxhash64("term"), F.lit(slices)).cast("int"))
+    dealt = dealt.select("lang", "slice", "term", "source", "count")
     parts = dealt.groupBy("lang", "slice").cogroup(totals.groupBy("lang", "slice")).applyInArrow(
         _compare, "lang string, part string, source string, item binary, value long"
     )
