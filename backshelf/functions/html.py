@@ -120,94 +120,57 @@ def book_record(container: Node) -> tuple[str, str | None, list[str]]:
     return title, series_note, grey
 
 
-def author_link(root: Node, base: str) -> str | None:
-    """href of the first <a> with class token 'authorName'; '/...' gets the base prefixed."""
+def author_href(root: Node) -> str | None:
+    """href of the first <a> with class token 'authorName'."""
     for node in root.descendants():
         if node.tag == "a" and "authorName" in node.classes:
-            href = node.attrs.get("href")
-            if href is None:
-                return None
-            return base + href if href.startswith("/") else href
+            return node.attrs.get("href")
     return None
 
 
-def _page(url, html):
-    """The page's tree, or None without a body. A page that cannot be read fails the job, by name."""
-    if html is None:
-        return None
-    try:
-        return parse(html)
-    except Exception as error:
-        raise ValueError(f"cannot read the page {url}") from error
-
-
-BOOKS_ARROW = pa.schema(
+PAGES_ARROW = pa.schema(
     [
         ("url", pa.string()),
-        ("book_pos", pa.int64()),
-        ("book_title", pa.string()),
-        ("series_note", pa.string()),
-        ("grey_texts", pa.list_(pa.string())),
-    ]
-)
-
-
-def books_from_batches(batches):
-    """Arrow batches of (url, html) pages to batches of one row per book container."""
-    for batch in batches:
-        out = {name: [] for name in BOOKS_ARROW.names}
-        cols = batch.to_pydict()
-        for url, html in zip(cols["url"], cols["html"]):
-            root = _page(url, html)
-            if root is None:
-                continue
-            for pos, container in enumerate(book_containers(root)):
-                title, note, grey = book_record(container)
-                out["url"].append(url)
-                out["book_pos"].append(pos)
-                out["book_title"].append(title)
-                out["series_note"].append(note)
-                out["grey_texts"].append(grey)
-        yield pa.RecordBatch.from_pydict(out, schema=BOOKS_ARROW)
-
-
-AUDIT_ARROW = pa.schema(
-    [
-        ("url", pa.string()),
-        ("container_count", pa.int64()),
-        ("first_grey_texts", pa.list_(pa.string())),
+        ("author_href", pa.string()),
+        (
+            "books",
+            pa.list_(
+                pa.struct(
+                    [
+                        ("book_title", pa.string()),
+                        ("series_note", pa.string()),
+                        ("grey_texts", pa.list_(pa.string())),
+                    ]
+                )
+            ),
+        ),
         ("first_text", pa.string()),
+        ("error", pa.string()),
     ]
 )
 
 
-def audit_from_batches(batches):
-    """One row per page: container count, and the first container's fragments and text."""
-    for batch in batches:
-        out = {name: [] for name in AUDIT_ARROW.names}
-        cols = batch.to_pydict()
-        for url, html in zip(cols["url"], cols["html"]):
-            root = _page(url, html)
-            containers = book_containers(root) if root is not None else []
-            first = containers[0] if containers else None
-            out["url"].append(url)
-            out["container_count"].append(len(containers))
-            out["first_grey_texts"].append(book_record(first)[2] if first is not None else None)
-            out["first_text"].append(first.text() if first is not None else None)
-        yield pa.RecordBatch.from_pydict(out, schema=AUDIT_ARROW)
-
+def read_page(html: str | None) -> tuple:
+    """(author_href, books, first_text, error) of one page.
 
-AUTHOR_LINKS_ARROW = pa.schema([("url", pa.string()), ("author_url", pa.string())])
+    Whatever a page makes the parser raise becomes its ``error``, and its other
+    values are null: one odd page costs nothing but itself.
+    """
+    if html is None:
+        return None, [], None, None
+    try:
+        root = parse(html)
+        containers = book_containers(root)
+        books = [dict(zip(("book_title", "series_note", "grey_texts"), book_record(c))) for c in containers]
+        return author_href(root), books, containers[0].text() if containers else None, None
+    except Exception as error:
+        return None, None, None, f"{type(error).__name__}: {error}"
 
 
-def author_links_from_batches(batches, base: str):
-    """Arrow batches of (url, html) search pages to (url, author_url)."""
+def pages_from_batches(batches):
+    """Arrow batches of (url, html) to one row per page."""
     for batch in batches:
-        cols = batch.to_pydict()
-        links = []
-        for url, html in zip(cols["url"], cols["html"]):
-            root = _page(url, html)
-            links.append(author_link(root, base) if root is not None else None)
-        yield pa.RecordBatch.from_pydict(
-            {"url": cols["url"], "author_url": links}, schema=AUTHOR_LINKS_ARROW
-        )
+        read = [read_page(html.as_py()) for html in batch.column(1)]
+        columns = [pa.array(values, field.type) for values, field in zip(zip(*read), list(PAGES_ARROW)[1:])]
+        if read:
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], schema=PAGES_ARROW)

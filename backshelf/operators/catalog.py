@@ -117,14 +117,16 @@ def refresh_rows(
     stored: DataFrame,
     landed_pages: DataFrame,
     resolved: DataFrame | None = None,
+    parsed: DataFrame | None = None,
 ) -> DataFrame:
     """Catalog rows for the people no stored row names exactly, in the next batch.
 
-    ``resolved`` is ``alias_author_pages`` of ``pending_aliases`` when already computed.
+    ``resolved`` is ``alias_author_pages`` of ``pending_aliases``, and ``parsed`` its
+    ``author_pages``, when already computed.
     """
     if resolved is None:
         resolved = alias_author_pages(pending_aliases(clean_roster, stored), landed_pages)
-    return build_catalog_rows(None, landed_pages, F.col("next_batch_id"), resolved=resolved)
+    return build_catalog_rows(None, landed_pages, F.col("next_batch_id"), resolved=resolved, parsed=parsed)
 
 
 def refresh_catalog(clean_roster: DataFrame, stored: DataFrame, landed_pages: DataFrame) -> DataFrame:

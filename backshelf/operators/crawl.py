@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backshelf.functions.ordering import with_positions
-from backshelf.operators.extract import extract_books, extract_published_dates, resolve_author_urls
+from backshelf.operators.extract import author_urls, extract_published_dates, parse_pages, parsed_books, spread
 from backshelf.operators.roster import SEARCH_BASE
 from backshelf.session import shared_dir
 
@@ -39,14 +39,18 @@ def plan_crawl(pending: DataFrame, stale: DataFrame, attempts: DataFrame) -> Dat
 
 def extraction_health(landed_pages: DataFrame, base: str = SEARCH_BASE) -> DataFrame:
     """Per UTC day of fetching: pages, failures, searches without an author and books without title or date."""
-    found = extract_books(landed_pages)
+    shared_dir(landed_pages.sparkSession)
+    # Search pages with no body count as searches too; other pages without one hold nothing to read.
+    parsed = parse_pages(spread(landed_pages).where("status < 400")).drop("first_text").checkpoint()
+    found = parsed_books(parsed)
     dated = extract_published_dates(found.select("url", "book_pos", "book_title", "grey_texts"), "book_title")
     books = dated.groupBy("url").agg(
         F.count(F.lit(1)).alias("books"),
         F.count(F.when(F.col("book_title") == UNTITLED, 1)).alias("untitled"),
         F.count(F.when(F.col("published_date").isNull(), 1)).alias("undated"),
     )
-    searches = resolve_author_urls(landed_pages, base).select("url", F.lit(1).alias("search"), "author_url")
+    searches = author_urls(parsed.where(F.col("url").startswith(f"{base}/search?")), base)
+    searches = searches.select("url", F.lit(1).alias("search"), "author_url")
     # Counted from the epoch, so the session's time zone plays no part.
     day = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86_400).cast("int"))
     pages = landed_pages.select("url", "status", day.alias("fetched_on"))

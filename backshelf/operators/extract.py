@@ -10,8 +10,6 @@ join that fans books out to every alias sharing the page.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ import backshelf.functions.html as html_helpers
 from backshelf.functions.dates import published_date
 from backshelf.functions.series import series_note_parts
 from backshelf.operators.roster import SEARCH_BASE, search_url
-from backshelf.schemas import AUTHOR_LINKS, CATALOG_ROW_COLUMNS, PAGE_AUDIT, RAW_BOOKS
+from backshelf.schemas import CATALOG_ROW_COLUMNS, PARSED_PAGES
 from backshelf.session import shared_dir
 
 
@@ -43,17 +41,17 @@ def attach_pages(requests: DataFrame, landed_pages: DataFrame, url_col: str = "s
     return joined.withColumn("fetch_status", fetch_status(F.col("status"))).drop("__page_url")
 
 
-def spread(pages: DataFrame) -> DataFrame:
-    """Round-robin pages over the cluster's cores when they lie in fewer files.
+def spread(landed_pages: DataFrame) -> DataFrame:
+    """Round-robin the stored pages over the cluster's cores when they are read in fewer parts.
 
     Parsing is CPU-bound Python, so a table stored as one file would otherwise
-    be parsed by one task. A table of many files is left as it is: no shuffle
+    be parsed by one task. A table of many parts is left as it is: no shuffle
     of page bodies. Streams keep their micro-batch partitioning.
     """
-    if pages.isStreaming:
-        return pages
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    return pages if len(pages.inputFiles()) >= cores else pages.repartition(cores)
+    if landed_pages.isStreaming:
+        return landed_pages
+    cores = landed_pages.sparkSession.sparkContext.defaultParallelism
+    return landed_pages if landed_pages.rdd.getNumPartitions() >= cores else landed_pages.repartition(cores)
 
 
 def wanted_pages(landed_pages: DataFrame, urls: DataFrame, url_col: str) -> DataFrame:
@@ -68,23 +66,48 @@ def readable_pages(landed_pages: DataFrame, prefix: str | None = None) -> DataFr
     pages = landed_pages.where((F.col("status") < 400) & F.col("html").isNotNull())
     if prefix is not None:
         pages = pages.where(F.col("url").startswith(prefix))
-    return spread(pages.select("url", "html"))
+    return pages
+
+
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Each (url, html) page parsed once: its author link, its books and, if it cannot be read, the error."""
+    return pages.select("url", "html").mapInArrow(html_helpers.pages_from_batches, PARSED_PAGES)
+
+
+def rejected_pages(parsed: DataFrame) -> DataFrame:
+    """(url, error) for the parsed pages that could not be read."""
+    return parsed.where(F.col("error").isNotNull()).select("url", "error")
+
+
+def author_urls(parsed: DataFrame, base: str = SEARCH_BASE) -> DataFrame:
+    """(url, author_url, error) for every parsed page; links that start with '/' get the base."""
+    href = F.col("author_href")
+    return parsed.select("url", F.when(href.startswith("/"), F.concat(F.lit(base), href)).otherwise(href).alias("author_url"), "error")
+
+
+def search_pages(landed_pages: DataFrame, base: str = SEARCH_BASE) -> DataFrame:
+    """Author-search pages with a status below 400, with or without a body."""
+    return landed_pages.where((F.col("status") < 400) & F.col("url").startswith(f"{base}/search?"))
 
 
 def resolve_author_urls(landed_pages: DataFrame, base: str = SEARCH_BASE) -> DataFrame:
     """(url, author_url) for every readable author-search page.
 
-    A search page with a null body still gets a row, with a null author_url.
+    A search page with a null body, or one that cannot be read, still gets a
+    row, with a null author_url.
     """
-    pages = landed_pages.where(
-        (F.col("status") < 400) & F.col("url").startswith(f"{base}/search?")
-    ).select("url", "html")
-    return spread(pages).mapInArrow(partial(html_helpers.author_links_from_batches, base=base), AUTHOR_LINKS)
+    return author_urls(parse_pages(search_pages(spread(landed_pages), base)), base).drop("error")
+
+
+def parsed_books(parsed: DataFrame) -> DataFrame:
+    """One raw record per book container of the parsed pages."""
+    book = parsed.select("url", F.posexplode("books").alias("book_pos", "book"))
+    return book.select("url", F.col("book_pos").cast("long").alias("book_pos"), "book.*")
 
 
 def extract_books(landed_pages: DataFrame, prefix: str | None = None) -> DataFrame:
     """One raw record per book container of every readable page."""
-    return readable_pages(landed_pages, prefix).mapInArrow(html_helpers.books_from_batches, RAW_BOOKS)
+    return parsed_books(parse_pages(readable_pages(spread(landed_pages), prefix)))
 
 
 def parse_series_notes(books: DataFrame) -> DataFrame:
@@ -111,12 +134,14 @@ def book_details(books: DataFrame) -> DataFrame:
 
 
 def audit_pages(landed_pages: DataFrame) -> DataFrame:
-    """Per readable page: container count, first book's fragments and its date-like texts."""
-    audit = readable_pages(landed_pages).mapInArrow(html_helpers.audit_from_batches, PAGE_AUDIT)
-    return audit.select(
+    """Per readable page: container count, first book's fragments and its date-like texts.
+
+    A page that cannot be read has a null container count.
+    """
+    return parse_pages(readable_pages(spread(landed_pages))).select(
         "url",
-        "container_count",
-        "first_grey_texts",
+        F.when(F.col("books").isNotNull(), F.size("books")).cast("long").alias("container_count"),
+        F.get("books", F.lit(0))["grey_texts"].alias("first_grey_texts"),
         F.regexp_extract_all(
             F.col("first_text"), F.lit(r"(?U)([A-Za-z]+\s+\d{1,2},\s+\d{4})"), 1
         ).alias("first_date_matches"),
@@ -128,11 +153,13 @@ def alias_author_pages(
 ) -> DataFrame:
     """Every alias with its search URL, that page's status and the author URL it names.
 
-    Both joins are on the search URL, so the aliases are shuffled once.
+    ``search_error`` says why a search page could not be read. Both joins are on
+    the search URL, so the aliases are shuffled once.
     """
     requests = aliases.withColumn("search_url", search_url(F.col("alias"), base))
     with_status = attach_pages(requests, landed_pages.select("url", "status"))
-    links = resolve_author_urls(wanted_pages(landed_pages, requests, "search_url"), base)
+    pages = search_pages(wanted_pages(spread(landed_pages), requests, "search_url"), base)
+    links = author_urls(parse_pages(pages), base).withColumnRenamed("error", "search_error")
     return (
         with_status.join(links, with_status["search_url"] == links["url"], "left")
         .drop("url")
@@ -140,6 +167,11 @@ def alias_author_pages(
     )
 
 
+def author_pages(resolved: DataFrame, landed_pages: DataFrame) -> DataFrame:
+    """The author pages that ``resolved`` (``alias_author_pages``) names, each parsed once."""
+    return parse_pages(readable_pages(wanted_pages(spread(landed_pages), resolved, "author_url")))
+
+
 def formats_for(role):
     return F.when(
         F.coalesce(role == "Narrator", F.lit(False)), F.lit("Ebook, Paperback, Audiobook")
@@ -152,20 +184,20 @@ def build_catalog_rows(
     batch_id,
     base: str = SEARCH_BASE,
     resolved: DataFrame | None = None,
+    parsed: DataFrame | None = None,
 ) -> DataFrame:
     """Catalog rows for the books on each alias's author page, credited to the roster person.
 
     ``batch_id`` is an int or a Column. Missing or failed pages give no rows.
     ``resolved`` is ``alias_author_pages`` of the aliases when already
     computed (a run that also logs fetch status resolves search pages once);
-    ``aliases`` may then be None.
+    ``aliases`` may then be None. ``parsed`` is ``author_pages`` of it, likewise.
     """
     if resolved is None:
         # One small row per alias, materialized so search pages are parsed once.
         shared_dir(landed_pages.sparkSession)
         resolved = alias_author_pages(aliases, landed_pages, base).checkpoint()
-    resolved = resolved.where(F.col("author_url").isNotNull())
-    books = book_details(extract_books(wanted_pages(landed_pages, resolved, "author_url")))
+    books = book_details(parsed_books(author_pages(resolved, landed_pages) if parsed is None else parsed))
     rows = resolved.join(books, resolved["author_url"] == books["url"], "inner")
     return catalog_rows(rows, batch_id)
 
@@ -193,24 +225,27 @@ def catalog_rows(rows: DataFrame, batch_id) -> DataFrame:
     ).select(*CATALOG_ROW_COLUMNS)
 
 
-def fetch_log(resolved: DataFrame, landed_pages: DataFrame) -> DataFrame:
-    """Per alias of a run: its search page and author page, each with status and fetch status.
+def fetch_log(resolved: DataFrame, landed_pages: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Per alias of a run: its search page and author page, each with status, fetch status and reading error.
 
-    ``resolved`` is ``alias_author_pages``; the author page columns are null
-    when the search page named no author page.
+    ``resolved`` is ``alias_author_pages`` and ``parsed`` its ``author_pages``. The
+    author page columns are null when the search page named no author page.
     """
     pages = landed_pages.select(F.col("url").alias("__author_page"), F.col("status").alias("author_status"))
     joined = resolved.join(pages, resolved["author_url"] == pages["__author_page"], "left")
-    return joined.select(
+    unread = rejected_pages(parsed).select(F.col("url").alias("author_url"), F.col("error").alias("author_error"))
+    return joined.join(unread, "author_url", "left").select(
         "roster_pos",
         "alias_pos",
         "alias",
         "search_url",
         F.col("status").alias("search_status"),
         F.col("fetch_status").alias("search_fetch_status"),
+        "search_error",
         "author_url",
         "author_status",
         F.when(F.col("author_url").isNotNull(), fetch_status(F.col("author_status"))).alias("author_fetch_status"),
+        "author_error",
     )
 
 

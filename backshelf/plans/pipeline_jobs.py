@@ -26,13 +26,28 @@ from backshelf.sources.snapshots import SnapshotStore
 from backshelf.sources.workbooks import scan_workbooks
 
 LINK_FRACTION = 0.5
-# Folder, beside a store's snapshots, holding each refresh run's per-page fetch status.
+# Folder, beside a store's snapshots, holding each run's fetch status and reading errors by page.
 FETCH_LOG = "fetch_log"
 
 
 # Catalog runs ---------------------------------------------------------------
 
 
+def _read_pages(store: SnapshotStore, aliases: DataFrame, landed_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What a run needs from the pages of ``aliases``, each parsed once, with its fetch log stored.
+
+    The log goes under the number that the run's snapshot will get, and names every
+    page that is missing, failed or cannot be read. One left by an attempt that
+    stopped before its snapshot is replaced.
+    """
+    shared_dir(store.spark)
+    resolved = ex.alias_author_pages(aliases, landed_pages).checkpoint()
+    parsed = ex.author_pages(resolved, landed_pages).checkpoint()
+    log = f"{store.root.rstrip('/')}/{FETCH_LOG}/{store.next_version():06d}"
+    ex.fetch_log(resolved, landed_pages, parsed).write.mode("overwrite").parquet(log)
+    return resolved, parsed
+
+
 def refresh_catalog_run(
     store: SnapshotStore, roster: DataFrame, landed_pages: DataFrame, stored: DataFrame | None = None
 ) -> DataFrame:
@@ -45,16 +60,8 @@ def refresh_catalog_run(
     """
     current = store.read_latest() if stored is None else stored
     clean = ros.clean_roster(roster)
-    # Search pages are resolved once, for both the new rows and the fetch log.
-    shared_dir(store.spark)
-    resolved = ex.alias_author_pages(cat.pending_aliases(clean, current), landed_pages).checkpoint()
-    new_rows = cat.refresh_rows(clean, current, landed_pages, resolved=resolved)
-    version = store.next_version()
-    # The run's fetch log is stored first, under the number its snapshot will get;
-    # a log left by an attempt that stopped before its snapshot is replaced.
-    ex.fetch_log(resolved, landed_pages).write.mode("overwrite").parquet(
-        f"{store.root.rstrip('/')}/{FETCH_LOG}/{version:06d}"
-    )
+    resolved, parsed = _read_pages(store, cat.pending_aliases(clean, current), landed_pages)
+    new_rows = cat.refresh_rows(clean, current, landed_pages, resolved=resolved, parsed=parsed)
     result = cat.as_backlist(cat.append_catalog(current, new_rows))
     return store.read(store.write_new(result))
 
@@ -72,8 +79,8 @@ def refresh_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def full_scrape_run(store: SnapshotStore, roster: DataFrame, landed_pages: DataFrame) -> DataFrame:
     """The whole catalog from every roster alias, stored as the newest snapshot."""
-    rows = cat.full_scrape_rows(ros.clean_roster(roster), landed_pages, 0)
-    return store.read(store.write_new(rows))
+    resolved, parsed = _read_pages(store, ros.expand_aliases(ros.clean_roster(roster)), landed_pages)
+    return store.read(store.write_new(ex.build_catalog_rows(None, landed_pages, 0, resolved=resolved, parsed=parsed)))
 
 
 def full_scrape_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:

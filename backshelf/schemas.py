@@ -126,19 +126,17 @@ RAW_BOOKS = StructType(
     ]
 )
 
-PAGE_AUDIT = StructType(
+# What one parse of a page gives; ``error`` says why a page could not be read.
+PARSED_PAGES = StructType(
     [
         StructField("url", StringType()),
-        StructField("container_count", LongType()),
-        StructField("first_grey_texts", ArrayType(StringType())),
+        StructField("author_href", StringType()),
+        StructField("books", ArrayType(StructType(RAW_BOOKS.fields[2:]))),
         StructField("first_text", StringType()),
+        StructField("error", StringType()),
     ]
 )
 
-AUTHOR_LINKS = StructType(
-    [StructField("url", StringType()), StructField("author_url", StringType())]
-)
-
 TABLES = {
     "roster": ROSTER,
     "backlist": BACKLIST,
@@ -157,8 +155,7 @@ __all__ = [
     "SEARCH_RESULTS",
     "LINK_CACHE",
     "RAW_BOOKS",
-    "PAGE_AUDIT",
-    "AUTHOR_LINKS",
+    "PARSED_PAGES",
     "TABLES",
 ]
 

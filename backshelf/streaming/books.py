@@ -23,10 +23,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from backshelf.operators import extract as ex
 from backshelf.operators.roster import SEARCH_BASE, search_url
-from backshelf.schemas import LANDED_PAGES
+from backshelf.schemas import LANDED_PAGES, RAW_BOOKS
+
+_FOUND = StructType([*RAW_BOOKS.fields, StructField("error", StringType())])
 
 
 def page_stream(spark: SparkSession, pages_dir: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -59,10 +62,16 @@ def stream_extract_books(
 ) -> StreamingQuery:
     """Append one raw record per book container of every landed page to ``sink_dir``.
 
+    A page that cannot be read adds one row that holds its url and ``error``.
+
     With ``once`` the query processes every file present, in micro-batches,
     and stops; otherwise it keeps running as new files land.
     """
-    books = ex.extract_books(page_stream(spark, pages_dir, files_per_trigger))
+    parsed = ex.parse_pages(ex.readable_pages(page_stream(spark, pages_dir, files_per_trigger)))
+    # One branch for both kinds of row: a page is parsed once, whatever becomes of it.
+    found = parsed.select("url", "error", F.posexplode_outer("books").alias("book_pos", "book"))
+    found = found.where("book IS NOT NULL OR error IS NOT NULL")
+    books = found.select("url", F.col("book_pos").cast("long").alias("book_pos"), "book.*", "error")
     return _run(books, sink_dir, checkpoint_dir, once)
 
 
@@ -99,3 +108,13 @@ def stream_catalog_rows(
 def read_sink(spark: SparkSession, sink_dir: str, schema) -> DataFrame:
     """The committed rows of a file sink (its commit log hides files of unfinished batches)."""
     return spark.read.schema(schema).parquet(sink_dir)
+
+
+def read_books(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """The books that ``stream_extract_books`` has committed."""
+    return read_sink(spark, sink_dir, _FOUND).where("error IS NULL").drop("error")
+
+
+def read_rejects(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """(url, error) for the pages that ``stream_extract_books`` could not read."""
+    return ex.rejected_pages(read_sink(spark, sink_dir, _FOUND))

@@ -8,7 +8,10 @@ from pyspark.sql import Row
 
 from backshelf.operators import extract as ex
 from backshelf.operators import roster as ros
-from backshelf.schemas import LANDED_PAGES, ROSTER
+from backshelf.plans.pipeline_jobs import full_scrape_run, refresh_catalog_run
+from backshelf.schemas import CATALOG_ROW, LANDED_PAGES, ROSTER
+from backshelf.sources.snapshots import SnapshotStore
+from backshelf.streaming.books import read_books, read_rejects, stream_extract_books
 
 BASE = "https://books.example.com"
 WHEN = dt.datetime(2025, 3, 1)
@@ -129,3 +132,48 @@ def test_build_catalog_rows(spark):
     assert (first.series_title, first.series_order, first.published_date) == ("Salt", "3", "March 3, 2021")
     todo = {(r.roster_pos, r.alias_pos, r.kind, r.fetch_status) for r in ex.pending_fetches(aliases, df).collect()}
     assert todo == {(0, 2, "search", "http_error"), (1, 0, "search", "missing")}
+
+
+# Made up for the test: a character reference of more digits than Python turns into a number.
+UNREADABLE = f"<p>&#{'9' * 5000};</p>{AUTHOR_PAGE}"
+
+
+def test_an_unreadable_page_costs_only_itself(spark):
+    search = f"{BASE}/search?q=Ada&search_type=authors"
+    df = pages(spark, [(f"{BASE}/good", 200, AUTHOR_PAGE), (f"{BASE}/odd", 200, UNREADABLE), (search, 200, UNREADABLE)])
+    assert [r.url for r in ex.extract_books(df).collect()] == [f"{BASE}/good"] * 3
+    assert {r.url: r.container_count for r in ex.audit_pages(df).collect()} == {
+        f"{BASE}/good": 3, f"{BASE}/odd": None, search: None,
+    }
+    assert [tuple(r) for r in ex.resolve_author_urls(df).collect()] == [(search, None)]
+    rejects = {r.url: r.error for r in ex.rejected_pages(ex.parse_pages(df)).collect()}
+    assert set(rejects) == {f"{BASE}/odd", search} and all(e.startswith("ValueError") for e in rejects.values())
+
+
+def test_runs_and_streams_list_unreadable_pages(spark, tmp_path):
+    people = [("Ada", 0), ("Zed", 1), ("Bo", 2)]
+    roster = spark.createDataFrame(
+        [Row(**{f.name: None for f in ROSTER} | {"roster_pos": n, "author_name": name}) for name, n in people], ROSTER
+    )
+    link = "<a class='authorName' href='/author/{}'>x</a>".format
+    df = pages(
+        spark,
+        [(f"{BASE}/search?q={name}&search_type=authors", 200, link(name)) for name in ("Ada", "Zed")]
+        + [(f"{BASE}/search?q=Bo&search_type=authors", 200, UNREADABLE)]
+        + [(f"{BASE}/author/Ada", 200, AUTHOR_PAGE), (f"{BASE}/author/Zed", 200, UNREADABLE)],
+    )
+    scraped = full_scrape_run(SnapshotStore(spark, str(tmp_path / "scraped"), CATALOG_ROW), roster, df)
+    assert [r.author for r in scraped.collect()] == ["Ada"] * 3
+    store = SnapshotStore(spark, str(tmp_path / "catalog"))
+    assert refresh_catalog_run(store, roster, df).count() == 3
+    assert refresh_catalog_run(store, roster, df).count() == 3
+    for run, names in (("000000", {"Ada", "Zed", "Bo"}), ("000001", {"Zed", "Bo"})):
+        log = {r.alias: (r.search_error, r.author_error) for r in spark.read.parquet(f"{store.root}/fetch_log/{run}").collect()}
+        assert set(log) == names
+        assert log["Zed"][0] is None and log["Zed"][1].startswith("ValueError") and log["Bo"][0].startswith("ValueError")
+
+    df.write.parquet(str(tmp_path / "landing"))
+    sink = str(tmp_path / "books")
+    stream_extract_books(spark, str(tmp_path / "landing"), sink, str(tmp_path / "checkpoint")).awaitTermination()
+    assert read_books(spark, sink).count() == 3
+    assert {r.url for r in read_rejects(spark, sink).collect()} == {f"{BASE}/author/Zed", f"{BASE}/search?q=Bo&search_type=authors"}

@@ -15,7 +15,7 @@ from backshelf.operators import extract as ex
 from backshelf.operators import roster as ros
 from backshelf.operators.graph import shared_alias_groups
 from backshelf.plans.pipeline_jobs import refresh_catalog_run
-from backshelf.schemas import CATALOG_ROW, RAW_BOOKS
+from backshelf.schemas import CATALOG_ROW
 from backshelf.sources import tables
 from backshelf.sources.snapshots import SnapshotStore
 from backshelf.streaming import books as stream
@@ -68,7 +68,7 @@ def test_streams_equal_batch(spark, data_dir):
             stream.stream_catalog_rows(spark, aliases, landing, f"{root}/rows", f"{root}/ck2", 7, files_per_trigger=1),
         ):
             q.awaitTermination()
-    assert rows_of(stream.read_sink(spark, f"{root}/books", RAW_BOOKS)) == rows_of(ex.extract_books(pages))
+    assert rows_of(stream.read_books(spark, f"{root}/books")) == rows_of(ex.extract_books(pages))
     assert rows_of(stream.read_sink(spark, f"{root}/rows", CATALOG_ROW)) == rows_of(
         ex.build_catalog_rows(aliases, pages, 7)
     )
