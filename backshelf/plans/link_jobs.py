@@ -59,8 +59,3 @@ def merge_found_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _merged(spark, tables_dir).select(
         "roster_pos", "author_name", "website", "amazon_page", "goodreads_page", "verified"
     )
-
-
-def upsert_link_cache(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The link cache with the merged links of every newly searched name added."""
-    return lk.upsert_link_cache(tables.link_cache(spark, tables_dir), _merged(spark, tables_dir))

@@ -149,11 +149,11 @@ def enrich_links_run(
 ) -> DataFrame:
     """Read the roster CSV (null verified as 'No') and the cache JSON, enrich, save both.
 
-    Returns the saved roster as read back.
+    The CSV files are read once. Returns the saved roster as read back.
     """
-    enrich_and_save(
-        scan_roster(spark, roster_path), scan_link_cache(spark, cache_path), search_results, folder, fraction
-    )
+    shared_dir(spark)
+    roster = scan_roster(spark, roster_path).checkpoint()
+    enrich_and_save(roster, scan_link_cache(spark, cache_path), search_results, folder, fraction)
     return scan_roster(spark, f"{folder}/roster")
 
 
@@ -167,6 +167,14 @@ def enrich_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def upsert_link_cache(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The link cache after an enrichment run has saved the roster and then the cache, as read back."""
+    folder = run_dir(spark, "upsert_link_cache")
+    cache = tables.link_cache(spark, tables_dir)
+    enrich_and_save(tables.roster(spark, tables_dir), cache, tables.search_results(spark, tables_dir), folder)
+    return scan_link_cache(spark, f"{folder}/link_cache", absent=None)
+
+
 # Exports --------------------------------------------------------------------
 
 

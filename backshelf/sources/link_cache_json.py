@@ -29,8 +29,10 @@ def _json_objects(spark: SparkSession, path: str) -> DataFrame:
     return entries.select(F.concat(F.lit("{"), F.expr("substring(value, 2)"), F.lit("}")).alias("value"))
 
 
-def scan_link_cache(spark: SparkSession, path: str) -> DataFrame:
-    """One row per cached name; an absent field reads as '' and a missing path as no rows.
+def scan_link_cache(spark: SparkSession, path: str, absent: str | None = "") -> DataFrame:
+    """One row per cached name; an absent field reads as ``absent`` and a missing path as no rows.
+
+    ``write_link_cache`` leaves null links out, so with None they come back as they were.
 
     Text that is not a JSON object of link entries fails the read.
     """
@@ -42,7 +44,7 @@ def scan_link_cache(spark: SparkSession, path: str) -> DataFrame:
     return entries.select(
         "author_name",
         *[
-            F.coalesce(F.col("links").getField(field), F.lit("")).alias(name)
+            F.coalesce(F.col("links").getField(field), F.lit(absent)).alias(name)
             for name, field in LINK_CACHE_JSON_FIELDS.items()
         ],
     )

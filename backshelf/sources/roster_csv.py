@@ -1,19 +1,21 @@
 """Roster CSV files in and out.
 
 Files come from people: each may carry its own header and leave out link
-columns. All files of a folder are read in one scan, header lines included,
-with every column as text; each file's header (its first record) is found by
-an aggregate per file and the cells are bound to columns by header name, so
-files with different layouts become one typed table without a driver loop.
+columns. The header of each file is its first line, found by an aggregate per
+file. The records of all files are then read in one scan, as wide as the widest
+header and with every column as text, and their cells are bound to columns by
+header name, so files with different layouts become one typed table without a
+driver loop.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from backshelf.schemas import ROSTER_COLUMNS
+from backshelf.session import shared_dir
 
 # Header names of the roster columns in CSV files.
 CSV_HEADERS = {
@@ -40,10 +42,19 @@ CSV_OPTIONS = {
 DEFAULT_VERIFIED = "No"
 
 
-def _widest_line(spark: SparkSession, path: str) -> int:
-    """The most cells that any one line can hold, so every header fits."""
+def _unquoted(cell: Column) -> Column:
+    inner = F.substring(cell, F.lit(2), F.length(cell) - 2)
+    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+
+
+def _headers(spark: SparkSession, path: str) -> DataFrame:
+    """(__file, __header): the names in each file's first line."""
     lines = spark.read.option("recursiveFileLookup", "true").text(path)
-    return 1 + (lines.agg(F.max(F.length("value") - F.length(F.replace("value", F.lit(","), F.lit(""))))).first()[0] or 0)
+    placed = lines.select(F.input_file_name().alias("__file"), F.monotonically_increasing_id().alias("__at"), "value")
+    first = placed.groupBy("__file").agg(F.min(F.struct("__at", "value")).alias("first"))
+    # A cell is quoted, with quotes inside doubled, or plain.
+    cells = F.regexp_extract_all(F.concat(F.lit(","), F.col("first.value")), F.lit(r',("(?:[^"]|"")*"|[^,]*)'), 1)
+    return first.select("__file", F.transform(cells, _unquoted).alias("__header"))
 
 
 def scan_roster(
@@ -53,30 +64,28 @@ def scan_roster(
 
     Absent columns and empty cells read as null; a null verified becomes
     ``default_verified`` ('No'), or stays null when that is None. Files may have
-    any number of columns; a record wider than the widest line fails the read.
+    any number of columns, named in one line; a record wider than its file's
+    header fails the read.
     """
-    cols = [f"c{i}" for i in range(_widest_line(spark, path) + 1)]
-    cells = F.when(F.col(cols[-1]).isNull(), F.array(*cols[:-1])).otherwise(
-        F.raise_error(F.concat(F.lit("a record has more cells than any line of "), F.input_file_name()))
-    )
-    raw_schema = StructType([StructField(c, StringType()) for c in cols])
+    shared_dir(spark)
+    headers = _headers(spark, path).checkpoint()
+    width = headers.agg(F.max(F.size("__header"))).first()[0] or 1
+    # One column more than the widest header shows the records that are too wide.
+    columns = [f"c{i}" for i in range(width + 1)]
     raw = (
         spark.read.options(**CSV_OPTIONS)
-        .option("header", "false")
+        .option("header", "true")
         .option("mode", "PERMISSIVE")
         .option("recursiveFileLookup", "true")
-        .schema(raw_schema)
+        .schema(StructType([StructField(c, StringType()) for c in columns]))
         .csv(path)
-        .select(
-            F.input_file_name().alias("__file"),
-            F.monotonically_increasing_id().alias("__line"),
-            cells.alias("__cells"),
-        )
+        .select(F.input_file_name().alias("__file"), F.array(*columns).alias("__cells"))
     )
-    headers = raw.groupBy("__file").agg(F.min(F.struct("__line", "__cells")).alias("__h")).select(
-        "__file", F.col("__h.__line").alias("__header_line"), F.col("__h.__cells").alias("__header")
+    beyond = F.exists(F.slice("__cells", F.size("__header") + 1, width + 1), lambda c: c.isNotNull())
+    checked = F.when(~beyond, F.col("__cells")).otherwise(
+        F.raise_error(F.concat(F.lit("a record has more cells than the header of "), "__file"))
     )
-    rows = raw.join(headers, "__file").where(F.col("__line") != F.col("__header_line"))
+    rows = raw.join(headers, "__file").withColumn("__cells", checked)
 
     def cell(name: str):
         idx = F.array_position(F.col("__header"), F.lit(CSV_HEADERS[name]))

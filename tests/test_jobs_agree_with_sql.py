@@ -65,7 +65,7 @@ CASES = {
     "pick_official_site": (link_jobs.pick_official_site, link_sql.PICK_OFFICIAL_SITE),
     "best_links": (link_jobs.best_links, link_sql.BEST_LINKS),
     "merge_found_links": (link_jobs.merge_found_links, link_sql.MERGE_FOUND_LINKS),
-    "upsert_link_cache": (link_jobs.upsert_link_cache, link_sql.UPSERT_LINK_CACHE),
+    "upsert_link_cache": (pipeline_jobs.upsert_link_cache, link_sql.UPSERT_LINK_CACHE),
     "write_catalog": (pipeline_jobs.write_catalog, catalog_sql.WRITE_CATALOG),
     "write_link_state": (pipeline_jobs.write_link_state, roster_sql.WRITE_LINK_STATE),
     "export_report_csv": (pipeline_jobs.export_report_csv, catalog_sql.EXPORT_REPORT_CSV),

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import glob
 
+import pytest
 from pyspark.sql import functions as F
 
 from backshelf.functions.html import parse
@@ -41,6 +42,20 @@ def test_roster_file_of_forty_columns(spark, tmp_path):
     assert sorted(map(tuple, rows)) == [("Ada Quill", None), ("Bo Reed", "Narrator")]
 
 
+def test_roster_cell_of_many_commas(spark, tmp_path):
+    names = "," * 100_000
+    (tmp_path / "commas.csv").write_text(f'"Author Name",Other Names,"Say ""x"", y"\nAda Quill,"{names}",z\n')
+    row = scan_roster(spark, str(tmp_path)).first()
+    assert (row["author_name"], row["other_names"], row["role"]) == ("Ada Quill", names, None)
+
+
+def test_record_wider_than_its_header_fails(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Author Name,Role\nAda Quill,Author,stray\n")
+    (tmp_path / "b.csv").write_text("Author Name,Role,Website,Amazon Page\nBo Reed,Author,,\n")
+    with pytest.raises(Exception, match="more cells than the header"):
+        scan_roster(spark, str(tmp_path)).collect()
+
+
 def test_chain_of_aliases_is_one_group(spark):
     links = [(n, f"Pen {n}") for n in range(64)] + [(n + 1, f"pen {n}") for n in range(63)] + [(99, "Alone")]
     groups = shared_alias_groups(spark.createDataFrame(links, "roster_pos long, alias string")).collect()
