@@ -199,7 +199,10 @@ def export_by_author(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backlist_workbook(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-author files named by label, then the manifest counting what each file holds."""
+    """Each author's backlist under a label, then the manifest of authors, labels and row counts.
+
+    The stored manifest also names the files that hold each author.
+    """
     folder = run_dir(spark, "backlist_workbook")
     catalog = tables.backlist(spark, tables_dir)
     index_path = f"{folder}/index"
@@ -207,16 +210,11 @@ def backlist_workbook(spark: SparkSession, tables_dir: str) -> DataFrame:
     rep.author_index(catalog).write.parquet(index_path)
     index = spark.read.parquet(index_path)
     exports.export_by_author(catalog, f"{folder}/authors", group_label=index)
-    written = (
-        exports.read_author_export(spark, f"{folder}/authors")
-        .groupBy("author")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
-    manifest = index.join(written, "author", "left").select(
-        "author", "first_seen", "label", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows")
+    manifest = index.join(exports.author_files(spark, f"{folder}/authors"), "author", "left").select(
+        "author", "first_seen", "label", F.coalesce("rows", F.lit(0)).alias("rows"), "files"
     )
     manifest.write.parquet(f"{folder}/manifest")
-    return spark.read.parquet(f"{folder}/manifest")
+    return spark.read.parquet(f"{folder}/manifest").drop("files")
 
 
 def html_dashboard_page(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,9 +21,6 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "bac
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        # Per-author exports are one folder per author: list them with a few
-        # tasks per core rather than one listing task per folder.
-        .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", "64")
         .getOrCreate()
     )
 

@@ -2,10 +2,12 @@
 
 Both are plain Spark writes. The report CSV keeps every report row (no
 search filter), writes '-' for blanks and quotes only cells that need it.
-The per-author export writes one output group per exact author: rows are
-range-partitioned on (author, catalog order), so a prolific author is spread
-over several tasks and files of the same group instead of one task, and
-``partitionBy`` names each group's folder.
+The per-author export keeps each author's rows together without a folder for each:
+rows are range-partitioned and sorted on (author, catalog order), so a file holds
+whole authors one after the other and a prolific author has several files, written
+by several tasks. The number of files depends on the rows, not on the authors. A
+manifest says which files hold an author, and the files' own statistics let a
+filter on the author skip the others.
 """
 
 from __future__ import annotations
@@ -150,11 +152,9 @@ def author_export_rows(catalog: DataFrame, group_label: DataFrame | None = None)
 
 
 def export_by_author(catalog: DataFrame, path: str, group_label: DataFrame | None = None) -> None:
-    """Write one Parquet group per exact author under ``path/author_group=<name>``.
+    """Write the export's rows under ``path``, each author's group in consecutive rows of one or more files.
 
-    Rows are range-partitioned on (group, row_in_author): a hot author's rows
-    land in several tasks, each writing its own files of that group. The number
-    of ranges is given, so that small ones are not merged at run time.
+    The number of ranges is given, so that small ones are not merged at run time.
     """
     ranges = int(catalog.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = author_export_rows(catalog, group_label)
@@ -162,17 +162,23 @@ def export_by_author(catalog: DataFrame, path: str, group_label: DataFrame | Non
         rows.repartitionByRange(ranges, AUTHOR_GROUP, "row_in_author")
         .sortWithinPartitions(AUTHOR_GROUP, "row_in_author")
         .write.mode("errorifexists")
-        .partitionBy(AUTHOR_GROUP)
         .parquet(path)
     )
 
 
 def read_author_export(spark: SparkSession, path: str) -> DataFrame:
-    """The per-author export read back, with its group folder as a string column."""
+    """The per-author export read back, with the name of each row's group."""
     fields = [
         StructField("author", StringType()),
+        StructField(AUTHOR_GROUP, StringType()),
         StructField("row_in_author", LongType()),
         *[StructField(c, StringType()) for c in AUTHOR_EXPORT_COPIED + AUTHOR_EXPORT_BLANK],
-        StructField(AUTHOR_GROUP, StringType()),
     ]
     return spark.read.schema(StructType(fields)).parquet(path)
+
+
+def author_files(spark: SparkSession, path: str) -> DataFrame:
+    """(author, rows, files): what the export holds of each author, and the names of the files that hold it."""
+    name = F.element_at(F.split(F.input_file_name(), "/"), -1)
+    held = read_author_export(spark, path).groupBy("author", name.alias("file")).agg(F.count(F.lit(1)).alias("rows"))
+    return held.groupBy("author").agg(F.sum("rows").alias("rows"), F.sort_array(F.collect_list("file")).alias("files"))

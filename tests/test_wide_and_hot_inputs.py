@@ -69,10 +69,15 @@ def test_components_of_stars_self_links_and_nulls(spark):
 
 
 def test_prolific_author_is_written_by_several_tasks(spark, tmp_path):
-    exports.export_by_author(backlist(spark, {"Ann": 2000, "Bo": 3}), f"{tmp_path}/out")
-    assert len(glob.glob(f"{tmp_path}/out/author_group=Ann/*.parquet")) > 3
-    rows = exports.read_author_export(spark, f"{tmp_path}/out").where("author = 'Ann'")
-    assert sorted(r[0] for r in rows.select("row_in_author").collect()) == list(range(2000))
+    path = f"{tmp_path}/out"
+    exports.export_by_author(backlist(spark, {"Ann": 2000, "Bo": 3} | {f"Cy {n}": 1 for n in range(300)}), path)
+    assert len(glob.glob(f"{path}/*.parquet")) <= 8 and not glob.glob(f"{path}/*/")
+    manifest = {r.author: (r.rows, r.files) for r in exports.author_files(spark, path).collect()}
+    assert manifest["Ann"][0] == 2000 and len(manifest["Ann"][1]) > 3
+    assert len(manifest) == 302 and manifest["Cy 7"][0] == 1
+    # The files that the manifest names hold the whole author.
+    named = spark.read.parquet(*[f"{path}/{name}" for name in manifest["Ann"][1]]).where("author = 'Ann'")
+    assert sorted(r[0] for r in named.select("row_in_author").collect()) == list(range(2000))
 
 
 def test_manifest_counts_by_author_not_by_label(spark, tmp_path):
