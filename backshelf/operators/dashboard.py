@@ -1,171 +1,138 @@
-"""The searchable per-author dashboard page, as ordered rows of HTML.
-
-A page lists every reported author as a card (role, audio flag, links and
-books) under a stats banner, with a search box and a CSV download button.
-Rather than gathering each author's books into one value, which would put a
-prolific author's whole backlist in one task, every piece of the page is its
-own row with a sort key: the page head, then per author the card opening,
-one row per book in catalog order and the card closing, then the page foot.
-Writing the rows range-partitioned and sorted on that key gives part files
-whose concatenation, in name order, is the page.
+"""The report as a web site: an index, pages of authors' books, and CSV downloads.
+
+``index.html`` links to every page and download, with relative links, so a site opens
+from a local folder as well as from a server. A page lists up to ``PAGE_BOOKS`` books
+under their authors and a download holds up to ``DOWNLOAD_ROWS`` rows of the report; longer
+lists go on in the next file. Every file is therefore of bounded size, made by one task,
+and a prolific author's books are spread over several pages and tasks.
+
+The report is sorted and stored once, with each row's position in it. Pages and
+downloads are cuts of those positions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from backshelf.functions.ordering import with_positions
 from backshelf.functions.text import escape_html
 from backshelf.functions.urls import display_url
-from backshelf.operators.report import AUTHOR_KEY, author_key, reported_authors
+from backshelf.operators.report import CARD_LINKS, backlist_report, reported_authors
 from backshelf.schemas import CATALOG_ORDER
+from backshelf.sources.exports import CSV_WRITE_OPTIONS, report_cells
+from backshelf.sources.named_files import write_named
 
-# Sort key of a page row: block (0 head, 1 authors, 2 foot), author, part
-# (0 card opening, 1 book, 2 card closing) and the catalog order of a book.
-PAGE_KEY = ["block", "author_name", "part", *CATALOG_ORDER]
+PAGE_BOOKS = 10_000
+DOWNLOAD_ROWS = 1_000_000
 
-# Link kinds shown on a card, in display order, with their labels.
-CARD_LINKS = [
-    ("website", "Website"),
-    ("goodreads_page", "Goodreads"),
-    ("amazon_page", "Amazon"),
-    ("audible_page", "Audible"),
-]
+INDEX = "index.html"
 
 PAGE_STYLE = (
     "body{font-family:sans-serif;margin:2em;background:#f7f7f9;color:#222}"
-    ".stats{display:flex;gap:2em;margin-bottom:1em}.card{background:#fff;border:1px solid #ddd;"
-    "border-radius:6px;padding:1em;margin:1em 0}.links a{margin-right:1em}"
-    ".books{display:none}.card.open .books{display:block}.hidden{display:none}"
+    "section{background:#fff;border:1px solid #ddd;border-radius:6px;padding:1em;margin:1em 0}"
+    "a{margin-right:1em}.hidden{display:none}"
 )
 
-# Search filters cards by name or role, ignoring case; the button downloads the report CSV.
+# The search box hides the authors whose name and role lack the text, ignoring case.
 PAGE_SCRIPT = (
-    "function searchAuthors(){var t=document.getElementById('search').value.toLowerCase();"
-    "var n=0;document.querySelectorAll('.card').forEach(function(c){"
-    "var m=c.dataset.name.toLowerCase().indexOf(t)>=0||c.dataset.role.toLowerCase().indexOf(t)>=0;"
-    "c.classList.toggle('hidden',!m);if(m){n++;}});"
-    "document.getElementById('matches').textContent=n;}"
-    "function toggleBooks(h){h.parentNode.classList.toggle('open');}"
+    "function search(box){var t=box.value.toLowerCase();"
+    "document.querySelectorAll('section').forEach(function(s){"
+    "s.classList.toggle('hidden',(s.dataset.author+' '+s.dataset.role).toLowerCase().indexOf(t)<0);});}"
 )
 
+_HEAD = f'<!DOCTYPE html><html><head><meta charset="utf-8"><title>Author backlist</title><style>{PAGE_STYLE}</style></head><body>'
+_FOOT = "</body></html>"
 
-def _esc(c):
-    return escape_html(F.coalesce(c, F.lit("")))
 
+def _text(value: str | Column) -> Column:
+    """A value as page text; null shows as nothing."""
+    return F.coalesce(escape_html(F.col(value) if isinstance(value, str) else value), F.lit(""))
 
-def _key_row(block: int, part, html, author=None, order=None) -> list:
-    cols = [
-        F.lit(block).alias("block"),
-        (author if author is not None else F.lit(None).cast("string")).alias("author_name"),
-        (part if not isinstance(part, int) else F.lit(part)).alias("part"),
-    ]
-    for c in CATALOG_ORDER:
-        cols.append((F.col(c) if order else F.lit(None)).cast("long" if c != "alias_pos" else "int").alias(c))
-    cols.append(html.alias("html"))
-    return cols
-
-
-def dashboard_rows(report: DataFrame, catalog: DataFrame, clean_roster: DataFrame, csv_href: str) -> DataFrame:
-    """All rows of the page, each with its sort key (``PAGE_KEY``) and its HTML."""
-    spark = report.sparkSession
-    authors = reported_authors(catalog, clean_roster)
-    per_author = report.groupBy("author_name").agg(
-        F.count(F.lit(1)).alias("books"), F.first("audio").alias("audio")
-    )
-    totals = per_author.agg(
-        F.count(F.lit(1)).alias("authors"), F.coalesce(F.sum("books"), F.lit(0)).alias("books")
-    )
-    head = totals.select(
-        *_key_row(
-            0,
-            0,
-            F.concat(
-                F.lit("<!DOCTYPE html><html><head><meta charset=\"utf-8\"><title>Author backlist</title><style>"),
-                F.lit(PAGE_STYLE),
-                F.lit("</style></head><body><h1>Author backlist</h1><div class=\"stats\"><div>Authors: <b>"),
-                F.col("authors").cast("string"),
-                F.lit("</b></div><div>Books: <b>"),
-                F.col("books").cast("string"),
-                F.lit("</b></div><div>Matching: <b id=\"matches\">"),
-                F.col("authors").cast("string"),
-                F.lit("</b></div></div><input id=\"search\" placeholder=\"Search authors or roles\" "
-                      "onkeyup=\"searchAuthors()\"> <a href=\""),
-                F.lit(csv_href),
-                F.lit("\" download><button>Download CSV</button></a><div id=\"authors\">"),
-            ),
-        )
-    )
-    links = [
-        F.when(
-            display_url(c).isNotNull(),
-            F.concat(F.lit("<a href=\""), _esc(display_url(c)), F.lit(f"\">{label}</a>")),
-        )
-        for c, label in CARD_LINKS
-    ]
-    cards = authors.join(per_author, F.col("spelling") == F.col("author_name")).select(
-        *_key_row(
-            1,
-            0,
-            F.concat(
-                F.lit("<div class=\"card\" data-name=\""),
-                _esc(F.col("spelling")),
-                F.lit("\" data-role=\""),
-                _esc(F.col("role")),
-                F.lit("\"><h2 onclick=\"toggleBooks(this)\">"),
-                _esc(F.col("spelling")),
-                F.lit("</h2><p>"),
-                _esc(F.col("role")),
-                F.lit(" &middot; Audio: "),
-                _esc(F.col("audio")),
-                F.lit(" &middot; "),
-                F.col("books").cast("string"),
-                F.lit(" books</p><div class=\"links\">"),
-                F.concat_ws(" ", *links),
-                F.lit("</div><ul class=\"books\">"),
-            ),
-            author=F.col("spelling"),
-        )
-    )
 
-    def cell(c):
-        return F.coalesce(_esc(F.col(c)), F.lit(""))
-
-    books = report.select(
-        *_key_row(
-            1,
-            1,
-            F.concat(
-                F.lit("<li><b>"),
-                cell("book_title"),
-                F.lit("</b> "),
-                F.when(F.col("series").isNotNull(), F.concat(F.lit("<i>"), cell("series"), F.lit(" #"), cell("series_order"), F.lit("</i> "))).otherwise(F.lit("")),
-                cell("published_year"),
-                F.lit(" &middot; "),
-                cell("formats"),
-                F.when(F.col("pen_name").isNotNull(), F.concat(F.lit(" &middot; as "), cell("pen_name"))).otherwise(F.lit("")),
-                F.lit("</li>"),
-            ),
-            author=F.col("author_name"),
-            order=True,
-        )
-    )
-    closing = per_author.select(*_key_row(1, 2, F.lit("</ul></div>"), author=F.col("author_name")))
-    foot = spark.range(1).select(
-        *_key_row(2, 0, F.concat(F.lit("</div><script>"), F.lit(PAGE_SCRIPT), F.lit("</script></body></html>")))
-    )
-    return head.unionByName(cards).unionByName(books).unionByName(closing).unionByName(foot)
+def _html(*parts: str | Column) -> Column:
+    return F.concat(*[F.lit(p) if isinstance(p, str) else p for p in parts])
 
 
-def write_page(rows: DataFrame, path: str) -> None:
-    """Write the page rows as text part files whose name order is page order."""
-    (
-        rows.repartitionByRange(*PAGE_KEY)
-        .sortWithinPartitions(*PAGE_KEY)
-        .select("html")
-        .write.mode("errorifexists")
-        .text(path)
-    )
+def _in_order(place: str, html: Column) -> Column:
+    """The pieces of a group joined by place."""
+    return F.array_join(F.transform(F.sort_array(F.collect_list(F.struct(place, html.alias("html")))), lambda p: p["html"]), "\n")
+
+
+def _file(kind: str, number: Column, ending: str) -> Column:
+    return _html(f"{kind}-", F.lpad(number.cast("string"), 6, "0"), ending)
+
 
+def _book() -> Column:
+    series = _html("<i>", _text("series"), " #", _text("series_order"), "</i> ")
+    pen_name = _html(" &middot; as ", _text("pen_name"))
+    return _html(
+        "<li><b>", _text("book_title"), "</b> ", F.when(F.col("series").isNotNull(), series).otherwise(""), _text("published_year"),
+        " &middot; ", _text("formats"), F.when(F.col("pen_name").isNotNull(), pen_name).otherwise(""), "</li>",
+    )
 
-__all__ = ["PAGE_KEY", "dashboard_rows", "write_page", "AUTHOR_KEY", "author_key"]
+
+def site_pages(placed: DataFrame, authors: DataFrame) -> DataFrame:
+    """(page, first_author, last_author, html) for the report rows ``placed`` from 0."""
+    links = [
+        F.when(display_url(c).isNotNull(), _html('<a href="', _text(display_url(c)), f'">{label}</a>')) for c, label in CARD_LINKS
+    ]
+    cards = authors.select(F.col("spelling").alias("author_name"), F.concat_ws(" ", *links).alias("links"))
+    sections = placed.groupBy(F.floor(F.col("place") / PAGE_BOOKS).alias("page"), "author_name").agg(
+        F.min("place").alias("first"), F.first("role").alias("role"), F.first("audio").alias("audio"), _in_order("place", _book()).alias("books")
+    )
+    section = _html(
+        '<section data-author="', _text("author_name"), '" data-role="', _text("role"), '"><h2>', _text("author_name"), "</h2><p>", _text("role"),
+        " &middot; Audio: ", _text("audio"), "</p>", F.coalesce("links", F.lit("")), "<ul>\n", F.col("books"), "\n</ul></section>",
+    )
+    pages = sections.join(cards, "author_name", "left").groupBy("page").agg(
+        F.min_by("author_name", "first").alias("first_author"), F.max_by("author_name", "first").alias("last_author"), _in_order("first", section).alias("html")
+    )
+    search = '<input placeholder="Search authors or roles" onkeyup="search(this)">'
+    top = _html(_HEAD, f'<script>{PAGE_SCRIPT}</script><a href="{INDEX}">All authors</a>{search}\n')
+    return pages.withColumn("html", _html(top, F.col("html"), f"\n{_FOOT}"))
+
+
+def _index(pages: DataFrame, downloads: int, authors: int, books: int) -> DataFrame:
+    """The page that links to all others: one row, as long as there are files."""
+    entry = _html('<li><a href="', _file("authors", F.col("page"), ".html"), '">', _text("first_author"), " &ndash; ", _text("last_author"), "</a></li>")
+    name = lambda n: _file("report", n, ".csv")
+    links = F.transform(F.sequence(F.lit(1), F.lit(downloads)), lambda n: _html('<a href="', name(n - 1), '" download>', name(n - 1), "</a>"))
+    csv = F.array_join(links, "\n") if downloads else F.lit("")
+    head = f"{_HEAD}<h1>Author backlist</h1><p>Authors: <b>{authors}</b> Books: <b>{books}</b></p><p>Download:\n"
+    return pages.agg(_html(head, csv, "</p><ul>\n", _in_order("page", entry), f"\n</ul>{_FOOT}").alias("value")).select(F.lit(INDEX).alias("name"), "value")
+
+
+def write_site(catalog: DataFrame, clean_roster: DataFrame, folder: str) -> None:
+    """Write the report over ``catalog`` as a site into ``folder``; its index comes last."""
+    spark = catalog.sparkSession
+    report = backlist_report(catalog, clean_roster)
+    order = ["author_name", *CATALOG_ORDER]
+    placed = with_positions(report, [*order, *[c for c in report.columns if c not in order]], name="place")
+    books, authors = placed.agg(F.count(F.lit(1)), F.count_distinct("author_name")).first()
+    pages = site_pages(placed, reported_authors(catalog, clean_roster)).checkpoint()
+    write_named(pages.select(_file("authors", F.col("page"), ".html").alias("name"), F.col("html").alias("value")), folder, "text")
+    cut = placed.withColumn("name", _file("report", F.floor(F.col("place") / DOWNLOAD_ROWS), ".csv"))
+    rows = cut.repartition("name").sortWithinPartitions("name", "place").select("name", *report_cells())
+    write_named(rows, folder, "csv", CSV_WRITE_OPTIONS)
+    write_named(_index(pages, -(-books // DOWNLOAD_ROWS), authors, books), folder, "text")
+
+
+def linked_files(spark: SparkSession, folder: str, ending: str) -> list[str]:
+    """The files of that ending to which the index links."""
+    found = spark.read.text(f"{folder}/{INDEX}").select(F.explode(F.regexp_extract_all("value", F.lit('href="([^"/]+)"'), 1)).alias("name"))
+    return [f"{folder}/{r.name}" for r in found.where(F.col("name").endswith(ending)).distinct().orderBy("name").collect()]
+
+
+def shown_books(spark: SparkSession, folder: str) -> DataFrame:
+    """(author_name, page_books): the books that the pages list for each author, read from the site."""
+    files = linked_files(spark, folder, ".html")
+    if not files:
+        return spark.createDataFrame([], "author_name string, page_books long")
+    # Attribute values hold no quote, so a section is known by its first attribute.
+    sections = spark.read.text(files, wholetext=True).select(F.explode(F.split("value", '<section data-author="')).alias("section"))
+    name = F.regexp_extract("section", '^([^"]*)" data-role=', 1)
+    for code, sign in [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#x27;", "'"), ("&#39;", "'"), ("&amp;", "&")]:
+        name = F.replace(name, F.lit(code), F.lit(sign))
+    listed = sections.where(F.col("section").rlike('^[^"]*" data-role=')).select(name.alias("author_name"), F.regexp_count("section", F.lit("<li><b>")).alias("books"))
+    return listed.groupBy("author_name").agg(F.sum("books").alias("page_books"))

@@ -217,21 +217,31 @@ def backlist_workbook(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/manifest").drop("files")
 
 
+def _publish(spark: SparkSession, tables_dir: str, job: str) -> tuple[str, DataFrame, DataFrame]:
+    """The report over the stored tables as a web site; its folder, the catalog and the cleaned roster."""
+    site, catalog = f"{run_dir(spark, job)}/site", tables.backlist(spark, tables_dir)
+    clean = ros.clean_roster(tables.roster(spark, tables_dir))
+    dash.write_site(catalog, clean, site)
+    return site, catalog, clean
+
+
 def html_dashboard_page(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The dashboard page written as ordered text parts; returns its rows with their sort key."""
-    folder = run_dir(spark, "html_dashboard_page")
-    catalog = tables.backlist(spark, tables_dir)
-    return publish_report(catalog, ros.clean_roster(tables.roster(spark, tables_dir)), folder)
+    """The pages of the published site: (file, html), the index first."""
+    site, _, _ = _publish(spark, tables_dir, "html_dashboard_page")
+    files = [f"{site}/{dash.INDEX}", *dash.linked_files(spark, site, ".html")]
+    name = F.element_at(F.split(F.input_file_name(), "/"), -1)
+    return spark.read.text(files, wholetext=True).select(name.alias("file"), F.col("value").alias("html"))
 
 
-def publish_report(catalog: DataFrame, clean_roster: DataFrame, folder: str) -> DataFrame:
-    """Write the dashboard page and, where its download link leads, the report CSV; returns the page's rows."""
-    shared_dir(catalog.sparkSession)
-    report = rep.backlist_report(catalog, clean_roster).checkpoint()
-    rows = dash.dashboard_rows(report, catalog, clean_roster, "report.csv")
-    dash.write_page(rows, f"{folder}/page")
-    exports.export_report_csv(report, f"{folder}/page/report.csv")
-    return rows
+def publish_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reported author's books as the report counts them, as the site's pages list them and as its downloads hold them."""
+    site, catalog, clean = _publish(spark, tables_dir, "publish_site")
+    rows = exports.read_report_csv(spark, dash.linked_files(spark, site, ".csv"))
+    held = rows.groupBy("author_name").agg(F.count(F.lit(1)).alias("csv_books"))
+    shown = dash.shown_books(spark, site)
+    summary = rep.author_summary(catalog, clean).withColumnRenamed("author", "author_name")
+    counts = summary.join(shown, "author_name", "left").join(held, "author_name", "left")
+    return counts.fillna(0, ["page_books", "csv_books"]).select("author_name", "role", "book_count", "page_books", "csv_books")
 
 
 def publish_backlists_run(
@@ -239,14 +249,14 @@ def publish_backlists_run(
 ) -> DataFrame:
     """The main run: catalog the new people of the roster workbooks, then publish the refreshed catalog.
 
-    The refreshed catalog becomes a new snapshot of ``store``; the report and
-    the dashboard go to ``folder``. Returns the published report as read back.
+    The refreshed catalog becomes a new snapshot of ``store``; the report goes to
+    ``folder`` as a web site. Returns its downloads as read back.
     """
     # Workbooks carry no verified flag, and neither step needs one.
     roster = scan_workbooks(store.spark, workbooks_path).withColumn("verified", F.lit(None).cast("string"))
     refreshed = refresh_catalog_run(store, roster, landed_pages)
-    publish_report(refreshed, ros.clean_roster(roster), folder)
-    return exports.read_report_csv(store.spark, f"{folder}/page/report.csv")
+    dash.write_site(refreshed, ros.clean_roster(roster), folder)
+    return exports.read_report_csv(store.spark, dash.linked_files(store.spark, folder, ".csv"))
 
 
 # Catalog upkeep -------------------------------------------------------------

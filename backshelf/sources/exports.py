@@ -12,7 +12,7 @@ filter on the author skip the others.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -58,6 +58,13 @@ CSV_READ_OPTIONS = {
 LINE_NO = "line_no"
 
 
+def report_cells() -> list[Column]:
+    """The report's columns under their CSV headers, with '-' for blanks."""
+    return [
+        F.coalesce(F.when(F.col(c) != "", F.col(c)), F.lit(BLANK)).alias(h) for c, h in REPORT_CSV_HEADERS.items()
+    ]
+
+
 def export_report_csv(report: DataFrame, path: str) -> None:
     """Write the report under ``path`` as headed ten-column CSV part files.
 
@@ -67,14 +74,10 @@ def export_report_csv(report: DataFrame, path: str) -> None:
     # Rows tied on (author, catalog order) are ordered by their remaining
     # columns, so the file is the same on every run.
     keys = ["author_name", *CATALOG_ORDER, *[c for c in REPORT_CSV_HEADERS if c != "author_name"]]
-    cells = [
-        F.coalesce(F.when(F.col(c) != "", F.col(c)), F.lit(BLANK)).alias(h)
-        for c, h in REPORT_CSV_HEADERS.items()
-    ]
     (
         report.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
-        .select(*cells)
+        .select(*report_cells())
         .write.options(**CSV_WRITE_OPTIONS)
         .mode("errorifexists")
         .csv(path)
@@ -103,7 +106,7 @@ def with_line_numbers(df: DataFrame, name: str = LINE_NO) -> DataFrame:
     )
 
 
-def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_report_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The written report as text columns, numbered in file order from 0."""
     schema = StructType([StructField(h, StringType()) for h in REPORT_CSV_HEADERS.values()])
     df = spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)

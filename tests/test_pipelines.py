@@ -151,30 +151,3 @@ def test_positions_with_struct_keys_and_nulls(spark):
     got = with_positions(df, ["o", "i"], ["g"], name="pos")
     want = df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy("o", "i")) - 1)
     assert rows_of(got.select("g", "i", "pos")) == rows_of(want.select("g", "i", F.col("pos").cast("long")))
-
-
-def test_dashboard_page_lists_every_card_and_book(spark, data_dir):
-    import glob
-
-    from backshelf.operators import dashboard as dash
-    from backshelf.operators import report as rep
-
-    folder = f"{data_dir}/sf0.001"
-    catalog = tables.backlist(spark, folder)
-    clean = ros.clean_roster(tables.roster(spark, folder))
-    report = rep.backlist_report(catalog, clean)
-    out = f"{tempfile.mkdtemp(prefix='page-')}/page"
-    dash.write_page(dash.dashboard_rows(report, catalog, clean, "report.csv"), out)
-    page = "\n".join(open(f, encoding="utf-8").read() for f in sorted(glob.glob(f"{out}/part-*")))
-    authors = report.select("author_name").distinct().count()
-    assert page.startswith("<!DOCTYPE html>") and page.rstrip().endswith("</html>")
-    assert page.count('<div class="card"') == authors
-    assert page.count("<li>") == report.count()
-    assert page.count("</ul></div>") == authors
-    assert f"Authors: <b>{authors}</b>" in page and f"Books: <b>{report.count()}</b>" in page
-    # Cards are in author order and each card's books follow it, before the next card.
-    positions = [page.index(f'data-name="{a}"') for a in sorted(
-        r[0] for r in report.select("author_name").distinct().collect()
-        if not any(ch in r[0] for ch in "&<>\"'")
-    )]
-    assert positions == sorted(positions)
