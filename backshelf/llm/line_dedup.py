@@ -19,9 +19,12 @@ Lines without a word always stay. Rows equal in id and text count as one documen
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from backshelf.llm.words import set_aside
 from backshelf.session import shared_dir
 
 LEAST_CHARS = 32
@@ -117,16 +120,17 @@ def find_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
 
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with its text less the repeated lines, and their count as ``n_dropped_lines``."""
-    found = find_repeated_lines(docs, doc_id, text).select(F.col("row").alias("_row"), F.col("dropped").alias("_dropped"))
-    stays = F.filter(F.split(text, "\n"), lambda _, n: ~F.array_contains("_dropped", n))
-    return (
-        docs.withColumn("_row", F.xxhash64(doc_id, text))
-        .join(found, "_row", "left")
-        .withColumns(
+    found = find_repeated_lines(docs, doc_id, text)
+
+    def cut(rows: DataFrame, name: Callable[[str], str]) -> DataFrame:
+        body = name(text)
+        stays = F.filter(F.split(body, "\n"), lambda _, n: ~F.array_contains("dropped", n))
+        marked = rows.withColumn("row", F.xxhash64(name(doc_id), body)).join(found, "row", "left")
+        return marked.withColumns(
             {
-                text: F.when(F.col("_dropped").isNull(), F.col(text)).otherwise(F.array_join(stays, "\n")),
-                "n_dropped_lines": F.coalesce(F.size("_dropped"), F.lit(0)),
+                body: F.when(F.col("dropped").isNull(), F.col(body)).otherwise(F.array_join(stays, "\n")),
+                "n_dropped_lines": F.coalesce(F.size("dropped"), F.lit(0)),
             }
         )
-        .drop("_row", "_dropped")
-    )
+
+    return set_aside(docs, cut, "n_dropped_lines")

@@ -14,7 +14,7 @@ each distinct line of a document, aggregated before the exchange. A document's
 boilerplate is found by its content, so repeated rows get equal verdicts.
 
 Null and empty texts have no words and fail the length rule. Null hosts form a
-host of their own. Columns of the input that carry a name used here are replaced.
+host of their own. Columns of the input named like an added one are replaced.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backshelf.llm.words import let, words
+from backshelf.llm.words import let, set_aside, words
 from backshelf.session import shared_dir
 
 LEAST_WORDS = 20
@@ -119,6 +119,11 @@ def judge_quality(
     ``clean_text`` is the text without its boilerplate lines. ``kept`` is false
     when the document has too few words, repeats itself too much or is depleted.
     """
+    judge = lambda rows, name: _judged(rows, name(text), name(host), line_limit, least_kept, line_share)
+    return set_aside(docs, judge, *STATISTICS, "base_failed", "kept", "clean_text")
+
+
+def _judged(docs: DataFrame, text: str, host: str, line_limit: int, least_kept: float, line_share: float) -> DataFrame:
     boilerplate = _boilerplate(docs, text, host, line_limit, line_share)
     sizes = F.transform(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), lambda line: F.length(line))
     judged = docs.withColumns(
@@ -146,4 +151,4 @@ def judge_quality(
                 F.array_join(F.filter(F.split(text, "\n"), lambda _, i: stays(i)), "\n")
             ),
         }
-    ).drop("_found", "_content", "_lines", "_sizes", "_boilerplate")
+    )

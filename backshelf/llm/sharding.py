@@ -22,6 +22,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from backshelf.llm.words import set_aside
+
 HASH_BITS = 64
 #: Fine prefixes have this many bits more than shards of the average size need.
 SPARE_BITS = 6
@@ -62,7 +64,11 @@ def _part_copies(stuck: DataFrame, columns: list[str], limit: int) -> DataFrame:
 
 def assign_shards(docs: DataFrame, limit: int, text: str = "text") -> DataFrame:
     """``docs`` with ``shard`` (its hash prefix) and ``shard_bytes`` (UTF-8 bytes of all texts in that shard)."""
-    columns = [c for c in docs.columns if c not in ("shard", "shard_bytes")]
+    return set_aside(docs, lambda rows, name: _sharded(rows, limit, name(text)), "shard", "shard_bytes")
+
+
+def _sharded(docs: DataFrame, limit: int, text: str) -> DataFrame:
+    columns = docs.columns
     rows = docs.select(
         *columns,
         F.xxhash64(*columns).alias("_hash"),

@@ -27,9 +27,10 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from backshelf.llm.words import set_aside
 from backshelf.session import brief_shuffles, shared_dir
 
 WINDOW = 20
@@ -199,6 +200,10 @@ def _by_document(found: DataFrame) -> DataFrame:
     return found.groupBy("home").applyInArrow(_gather, "id long, row long, found binary")
 
 
+def _number(doc_id: str) -> Column:
+    return F.coalesce(F.col(doc_id).cast("long"), F.lit(-(2**63)))
+
+
 def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with ``repeats``: the word ranges (start, end) that stand earlier too, joined where they touch.
 
@@ -206,7 +211,7 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     """
     shared_dir(docs.sparkSession)
     key = [
-        F.coalesce(F.col(doc_id).cast("long"), F.lit(-(2**63))).alias("id"),
+        _number(doc_id).alias("id"),
         F.xxhash64(doc_id, text).alias("row"),
     ]
     with brief_shuffles(docs.sparkSession):
@@ -218,12 +223,13 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         later = meet(around.mapInArrow(_pack(WINDOW, parts, False), PACKED), _later, np.uint64).checkpoint()
 
     ranges = _by_document(later).mapInArrow(_ranges, "id long, row long, repeats array<struct<start:int,end:int>>")
-    kept = docs.drop("repeats")
-    return (
-        kept.select(*kept.columns, key[0].alias("_id"), key[1].alias("_row"))
-        .join(ranges.select(F.col("id").alias("_id"), F.col("row").alias("_row"), "repeats"), ["_id", "_row"], "left")
-        .select(*kept.columns, F.coalesce("repeats", F.array().cast("array<struct<start:int,end:int>>")).alias("repeats"))
+    none = F.array().cast("array<struct<start:int,end:int>>")
+    join = lambda rows, name: (
+        rows.withColumns({"id": _number(name(doc_id)), "row": F.xxhash64(name(doc_id), name(text))})
+        .join(ranges, ["id", "row"], "left")
+        .withColumn("repeats", F.coalesce("repeats", none))
     )
+    return set_aside(docs, join, "repeats")
 
 
 def _ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

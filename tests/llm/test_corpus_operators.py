@@ -363,3 +363,17 @@ def test_empty_tables_and_clashing_names(empty, docs, number):
     names = ["id", "row", "line", "number", "first", "kept", "spans", "leaks", "shard", "token_ids", "n_words", "repeats", "component"]
     clashing = docs.limit(6).withColumns({name: F.lit("own") for name in names})
     assert apply(clashing).count() == apply(docs.limit(6)).count()
+
+
+HELPERS = ["cell", "_hash", "_bytes", "_id", "_row", "_lines", "_found", "_content", "_dropped", "id", "row", "dropped", "in0", "in1"]
+
+
+@pytest.mark.parametrize(
+    "apply", [lambda d: sharding.assign_shards(d, 1000), substring_dedup.remove_repeats, quality_rules.judge_quality, line_dedup.drop_repeated_lines]
+)
+def test_input_columns_come_back_unchanged(docs, apply):
+    own = docs.select("*", *[F.concat(F.lit(f"{name} "), "doc_id").alias(name) for name in HELPERS])
+    got = apply(own)
+    assert got.columns[: len(own.columns)] == own.columns
+    assert got.count() == own.count()
+    assert got.where(" OR ".join(f"`{name}` IS DISTINCT FROM concat('{name} ', doc_id)" for name in HELPERS)).count() == 0
