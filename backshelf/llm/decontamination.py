@@ -7,7 +7,8 @@ edit distance between the whole item and the text around the hit decides.
 
 Texts and items are compared in lower case with single spaces. Items are taken
 in blocks of bounded size; each block is one pass over the documents without a
-shuffle, so neither skewed sources nor copies matter. Null and empty texts hold
+shuffle, so neither skewed sources nor copies matter. The documents are stored between
+blocks, so that a task holds one block at a time. Null and empty texts hold
 no items; items without a word match nothing; repeated items each report.
 """
 
@@ -21,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from backshelf.session import shared_dir
+
 ERROR_RATE = 0.05
 #: Characters of items in one pass; a search automaton of this size takes some 200 MB.
 BLOCK_CHARS = 1_000_000
@@ -126,7 +129,10 @@ def find_leaks(
     schema = T.StructType([*docs.schema, T.StructField("leaks", LEAKS, False)])
     kind, at = to_arrow_schema(schema).field(len(docs.columns)).type, docs.columns.index(text)
     found = docs.withColumn("leaks", F.array().cast(LEAKS))
-    for block in _blocks(items, item_id, item_text):
+    shared_dir(docs.sparkSession)
+    for n, block in enumerate(_blocks(items, item_id, item_text)):
+        if n:
+            found = found.checkpoint()
         shared = docs.sparkSession.sparkContext.broadcast(block)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

@@ -2,18 +2,26 @@
 
 Texts and templates are compared by shingles, in lower case and without
 punctuation: of two words for notices, of five for templates of ``LONG`` words and
-more, whose common word pairs would stand all over ordinary prose. Each shingle of
-a document that a template holds gives the place where that template would begin.
-Shingles that agree on it, give or take a quarter of the template, form one span,
-so a span takes in neither the next notice nor stray words before its own. Exact
-containment of the template's shingles, ``LEAST_CONTAINED`` at least, decides.
+more, whose common word pairs would stand all over ordinary prose. Shingles that no
+template has leave before anything is shuffled.
+
+MinHash retrieves the templates that a place may hold. Documents are cut into
+overlapping windows, for each size of template, so that every notice of that size
+lies whole in one of them. A window and a template that agree in one of ``BANDS``
+minimum hashes are a candidate. A window may be almost four times as long as the
+notice, so bands have a single row: even in a window full of other notices,
+at least 0.19 of all shingles are shared, and 1 - 0.81 ** 40 > 0.999 of such notices are retrieved.
+
+Exact containment decides on candidates. Each shingle gives the place where its
+template would begin. Shingles that agree on it, give or take a quarter of the
+template, form one span, so a span takes in neither the next notice nor stray words
+before its own. It must hold ``LEAST_CONTAINED`` of the template's shingles.
 
 Where one span covers most of another, that with more matching words stands: a
 notice inside a full licence text is part of it, and neighbouring notices all stay.
 
-Shingles that no template has leave before anything is shuffled. The rest are keyed
-by document, so common notices, skewed sources and copies do not gather in one task.
-Templates are a parameter of some hundred entries. Null and empty texts hold no
+Rows are keyed by document, so common notices, skewed sources and copies do not gather
+in one task. Templates are a parameter of some hundred entries. Null and empty texts hold no
 notice; rows equal in id and text report once.
 """
 
@@ -24,8 +32,12 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from backshelf.session import shared_dir
+
 LEAST_CONTAINED = 0.8
 LONG = 80
+#: Minimum hashes of a window or a template, each a band of its own.
+BANDS = 40
 #: Words in a shingle of a notice, and of a long template.
 WIDTHS = (2, 5)
 
@@ -78,18 +90,26 @@ def _shingle(words: Column, place: Column, width: int) -> Column:
 
 
 def _template_table(docs: DataFrame, templates: list[tuple[str, str]]) -> DataFrame:
-    """(shingle, nth, width, template, license, size): the shingles that a template holds once, and their number."""
+    """(shingle, nth, width, template, license, reach, size): the shingles that a template holds once, and their number.
+
+    ``reach`` is the power of two that a notice of this template, a quarter longer at most, fits in.
+    """
     numbered = [(n, name, notice) for n, (name, notice) in enumerate(templates)]
     notices = docs.sparkSession.createDataFrame(numbered, "template int, license string, notice string")
     words = notices.select("template", "license", _word_hashes(F.col("notice")).alias("words"))
-    words = words.withColumn("width", F.when(F.size("words") < LONG, WIDTHS[0]).otherwise(WIDTHS[1]))
+    words = words.withColumns(
+        {
+            "width": F.when(F.size("words") < LONG, WIDTHS[0]).otherwise(WIDTHS[1]),
+            "reach": F.pow(F.lit(2), F.ceil(F.log2(F.size("words") * 1.25))).cast("int"),
+        }
+    )
     shingle = lambda _, n: F.when(F.col("width") == WIDTHS[0], _shingle(F.col("words"), n, WIDTHS[0])).otherwise(
         _shingle(F.col("words"), n, WIDTHS[1])
     )
     placed = words.select("*", F.posexplode(F.transform("words", shingle)).alias("nth", "shingle"))
     single = (
         placed.where(F.col("nth") + F.col("width") <= F.size("words"))
-        .groupBy("template", "license", "width", "shingle")
+        .groupBy("template", "license", "width", "reach", "shingle")
         .agg(F.min("nth").alias("nth"), F.count("*").alias("times"))
         .where("times = 1")
         .drop("times")
@@ -97,6 +117,29 @@ def _template_table(docs: DataFrame, templates: list[tuple[str, str]]) -> DataFr
     return single.withColumn("size", F.count("*").over(Window.partitionBy("template")))
 
 
+def _bands(sets: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` with (band, least) for each minimum hash of the shingles in ``held``."""
+    least = lambda band: F.array_min(F.transform("held", lambda shingle: F.xxhash64(shingle, band)))
+    sketch = F.transform(F.sequence(F.lit(1), F.lit(BANDS)), least)
+    return sets.select(*columns, F.posexplode(sketch).alias("band", "least"))
+
+
+def _retrieve(hits: DataFrame, templates: DataFrame) -> DataFrame:
+    """(row, template): the templates whose sketch meets that of a window of the document."""
+    half = F.col("reach") / 2
+    last = F.floor(F.col("place") / half)
+    windows = (
+        # Windows of one and a half reaches start at every half.
+        hits.select("row", "reach", "shingle", "size", F.explode(F.sequence(last - 2, last)).alias("window"))
+        .groupBy("row", "reach", "window")
+        .agg(F.collect_set("shingle").alias("held"), F.min("size").alias("smallest"))
+        .where(F.size("held") >= LEAST_CONTAINED * F.col("smallest"))
+    )
+    whole = templates.groupBy("reach", "template").agg(F.collect_set("shingle").alias("held"))
+    known = F.broadcast(_bands(whole, "reach", "template"))
+    return _bands(windows, "row", "reach").join(known, ["reach", "band", "least"]).select("row", "template").distinct()
+
+
 def _apart(spans: Column) -> Column:
     """Of spans in order of preference, those that share no more than half of the shorter with a better one."""
 
@@ -118,6 +161,8 @@ def find_licenses(
     ``start`` counts words from 0; ``row`` is a hash of id and text; ``contained``
     is the share of the template's shingles found there.
     """
+    shared_dir(docs.sparkSession)
+    known = _template_table(docs, templates)
     words = docs.select(
         F.col(doc_id).alias("doc_id"), F.xxhash64(doc_id, text).alias("row"), _word_hashes(F.col(text)).alias("words")
     )
@@ -125,14 +170,16 @@ def find_licenses(
     hits = (
         words.select("doc_id", "row", F.posexplode(shingles).alias("place", "both"))
         .select("doc_id", "row", "place", F.explode("both").alias("shingle"))
-        .join(F.broadcast(_template_table(docs, templates)), "shingle")
-        .withColumn("origin", F.col("place") - F.col("nth"))
+        .join(F.broadcast(known), "shingle")
+        .checkpoint()
     )
+    candidates = hits.join(_retrieve(hits, known), ["row", "template"], "left_semi")
+    placed = candidates.withColumn("origin", F.col("place") - F.col("nth"))
     by_origin = Window.partitionBy("doc_id", "row", "template").orderBy("origin")
     slack = F.greatest(F.lit(1), F.floor(F.col("size") / 4))
     breaks = F.coalesce(F.col("origin") - F.lag("origin").over(by_origin) > slack, F.lit(True)).cast("int")
     spans = (
-        hits.withColumn("breaks", breaks)
+        placed.withColumn("breaks", breaks)
         .withColumn("run", F.sum("breaks").over(by_origin.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("doc_id", "row", "template", "license", "size", "width", "run")
         .agg(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import regex
 import xxhash
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -103,3 +104,65 @@ def spans(text: str | None) -> list[tuple[str, int, int]]:
         if 10 <= sum(c.isdigit() for c in m[0]) <= 15:
             found.append((m.start(), 3, "phone", m.end()))
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
+
+
+def licenses(text: str | None, templates: list[tuple[str, str]]) -> list[tuple[int, str]]:
+    """(start, licence) by comparing every template with the whole text."""
+    split = lambda t: [w for w in regex.split(r"[^\p{L}\p{N}]+", (t or "").lower()) if w]
+    words, spans = split(text), set()
+    for name, notice in templates:
+        own = split(notice)
+        width = 2 if len(own) < 80 else 5
+        shingles = lambda ws: [tuple(ws[i : i + width]) for i in range(len(ws) - width + 1)]
+        times = Counter(shingles(own))
+        once = {s: n for n, s in enumerate(shingles(own)) if times[s] == 1}
+        runs: list[list] = []
+        for hit in sorted((place - once[s], place, once[s]) for place, s in enumerate(shingles(words)) if s in once):
+            if not runs or hit[0] - runs[-1][-1][0] > max(1, len(once) // 4):
+                runs.append([])
+            runs[-1].append(hit)
+        for run in runs:
+            matched, places = len({n for _, _, n in run}), [place for _, place, _ in run]
+            if matched / len(once) >= 0.8:
+                start, end = min(places), max(places) + width
+                spans.add((matched + width, matched / len(once), -start, name, start, end))
+    kept: list[tuple] = []
+    for span in sorted(spans, reverse=True):
+        shared = lambda k: min(span[5], k[5]) - max(span[4], k[4])
+        if all(2 * shared(k) <= min(span[5] - span[4], k[5] - k[4]) for k in kept):
+            kept.append(span)
+    return sorted((span[4], span[3]) for span in kept)
+
+
+def url_verdict(url: str | None, rules: list[tuple[str, str, str]]) -> tuple:
+    """(host, path, rule, verdict) by trying every rule."""
+    host, path = "", ""
+    if url and "://" in url:
+        rest = re.split("[?#]", url.split("://", 1)[1])[0]
+        host, slash, path = rest.partition("/")
+        host, path = re.sub("[A-Z]", lambda m: m[0].lower(), host), slash + path
+    fits = [r for r in rules if f".{host}".endswith(f".{r[0]}") and path.startswith(r[1])]
+    best = max(fits, key=lambda r: (len(r[0] + r[1]), len(r[0]), r[2]), default=None)
+    return host, path, best and best[0] + best[1], best[2] if best else "allow"
+
+
+def leaks(text: str | None, items: dict[int, str], rate: float = 0.05) -> dict[int, int]:
+    """Item to its least edit distance from any part of the text, where that is within the budget."""
+    plain, found = " ".join((text or "").lower().split()), {}
+    for item_id, item in items.items():
+        row = [0] * (len(plain) + 1)
+        for n, sign in enumerate(item.lower(), 1):
+            above, row = row, [n]
+            for i, other in enumerate(plain, 1):
+                row.append(min(above[i] + 1, row[-1] + 1, above[i - 1] + (sign != other)))
+        if min(row) <= int(rate * len(item)):
+            found[item_id] = min(row)
+    return found
+
+
+def shards(sizes: dict[str, int], limit: int, prefix: str = "") -> dict[str, str]:
+    """Bits of each document's hash to its shard, by splitting whatever is too large."""
+    if sum(sizes.values()) <= limit or len(sizes) == 1:
+        return dict.fromkeys(sizes, f"h{prefix}")
+    halves = [{bits: size for bits, size in sizes.items() if bits.startswith(prefix + bit)} for bit in "01"]
+    return {bits: shard for half, bit in zip(halves, "01") if half for bits, shard in shards(half, limit, prefix + bit).items()}
