@@ -61,7 +61,9 @@ def python_pending_fetches(folder: str) -> Counter:
                 out[(r["roster_pos"], alias_pos, "search", url, found)] += 1
                 continue
             html = pages[url]["html"]
-            author_url = page_reader.author_link(page_reader.parse(html), BASE) if html is not None else None
+            author_url = page_reader.author_href(page_reader.parse(html)) if html is not None else None
+            if author_url is not None and author_url.startswith("/"):
+                author_url = BASE + author_url
             if author_url is not None and status(author_url) != "ok":
                 out[(r["roster_pos"], alias_pos, "author", author_url, status(author_url))] += 1
     return out

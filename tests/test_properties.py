@@ -65,12 +65,9 @@ def test_url_rules_are_idempotent(spark, values):
 def test_malformed_pages_never_fail(pieces):
     html = "".join(pieces)
     batch = pa.RecordBatch.from_pydict({"url": ["u"], "html": [html]})
-    books = list(page_reader.books_from_batches([batch]))
-    audit = list(page_reader.audit_from_batches([batch]))
-    links = list(page_reader.author_links_from_batches([batch], "https://books.example.com"))
-    assert sum(b.num_rows for b in audit) == 1
-    assert sum(b.num_rows for b in links) == 1
-    assert all(b.num_rows >= 0 for b in books)
+    read = [row for out in page_reader.pages_from_batches([batch]) for row in out.to_pylist()]
+    assert [row["error"] for row in read] == [None]
+    assert (read[0]["first_text"] is None) == (read[0]["books"] == [])
 
 
 def test_report_does_not_depend_on_partitioning(spark, data_dir):
