@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from backshelf.operators import catalog as cat
 from backshelf.operators import crawl
 from backshelf.operators import extract as ex
+from backshelf.operators import guides
 from backshelf.operators import normalize as norm
 from backshelf.operators import report as rep
 from backshelf.operators import roster as ros
@@ -195,3 +196,25 @@ def extraction_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 def series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Volumes missing from each author's series."""
     return cat.series_gaps(tables.backlist(spark, tables_dir))
+
+
+# Guides for readers ---------------------------------------------------------
+
+
+def _repaired(spark, tables_dir):
+    return cat.repair_catalog(tables.backlist(spark, tables_dir), _clean(spark, tables_dir))
+
+
+def reader_guide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each author's books once, every series in reading order."""
+    return guides.reader_guide(_repaired(spark, tables_dir))
+
+
+def book_narrators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The narrators of each author's books, for the export's blank Narrators column."""
+    return guides.book_narrators(_repaired(spark, tables_dir))
+
+
+def popular_books(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each person's books by the number of readers who rated them, to say where to start."""
+    return guides.popular_books(_aliases(spark, tables_dir), tables.landed_pages(spark, tables_dir))

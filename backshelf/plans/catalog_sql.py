@@ -365,3 +365,57 @@ SELECT * FROM (
                       AND c.low <= e.high + 1 AND c.high >= e.high + 1)
 ) WHERE gap_to IS NOT NULL
 """
+
+# Columns that make two stored rows the same book; the run that stored them does not count.
+BOOK = """author, roster_pos, alias_pos, book_pos, book_title, series_title, series_order, published_date,
+    formats_available, standalone_series, pen_name, role, release_date, publication_date, book_url, source_url"""
+
+REPAIR_CATALOG = f"""
+WITH {CLEAN_ROSTER_CTE},
+names AS (SELECT lower(author_name) AS k, arg_min(author_name, roster_pos) AS named FROM clean_roster GROUP BY 1),
+fixed AS (
+    SELECT b.* REPLACE (CASE WHEN {strip("author")} IN (SELECT author_name FROM clean_roster) THEN {strip("author")}
+                             ELSE coalesce(named, {strip("author")}) END AS author)
+    FROM backlist b LEFT JOIN names ON k = lower({strip("author")})
+)
+SELECT * FROM fixed QUALIFY row_number() OVER (PARTITION BY {BOOK} ORDER BY batch_id, scraped_at) = 1
+"""
+
+# Titled books of the repaired catalog, with series and year resolved.
+REPAIRED_BOOKS_CTE = f"""
+repaired AS ({REPAIR_CATALOG}),
+{TITLE_PARTS_CTE.replace("FROM backlist", "FROM repaired")},
+books AS (
+    SELECT * FROM (SELECT author, {strip('role')} AS role, {SERIES_COLUMNS}, {YEAR} AS published_year FROM title_parts)
+    WHERE title <> 'Unknown Title'
+)"""
+
+READER_GUIDE = f"""
+WITH {REPAIRED_BOOKS_CTE},
+listed AS (
+    SELECT author, title, nullif(regexp_extract(series_order, '^[0-9]+(\\.[0-9]+)?'), '')::DOUBLE AS number,
+           CASE WHEN standalone_series = 'Series' THEN nullif({strip("regexp_replace(series, '^Series:', '')")}, '') END AS series,
+           CASE WHEN regexp_full_match(published_year, '[0-9]{{4}}') THEN published_year::INTEGER END AS y
+    FROM books
+),
+once AS (
+    SELECT author, series, title, CASE WHEN series IS NOT NULL THEN min(number) END AS order_number, min(y) AS first_year
+    FROM listed GROUP BY author, series, title
+)
+SELECT author, series, title,
+       row_number() OVER (PARTITION BY author, series
+                          ORDER BY order_number NULLS LAST, first_year NULLS LAST, title) AS reading_pos,
+       order_number, first_year
+FROM once
+"""
+
+BOOK_NARRATORS = f"""
+WITH {REPAIRED_BOOKS_CTE},
+dated AS (SELECT *, coalesce(lower(role) = 'narrator', false) AS narrates FROM books WHERE regexp_full_match(published_year, '[0-9]{{4}}')),
+voices AS (
+    SELECT title, published_year, list(DISTINCT author ORDER BY author) AS narrators
+    FROM dated WHERE narrates AND author IS NOT NULL GROUP BY ALL
+)
+SELECT DISTINCT author, title, published_year, narrators
+FROM dated JOIN voices USING (title, published_year) WHERE NOT narrates
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backshelf.operators import links as lk
+from backshelf.operators import people
 from backshelf.operators import roster as ros
 from backshelf.sources import tables
 
@@ -18,8 +19,8 @@ def canonical_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _after_cache(spark, tables_dir):
-    people = lk.covered_people(tables.roster(spark, tables_dir), LINK_FRACTION)
-    return lk.apply_link_cache(people, tables.link_cache(spark, tables_dir))
+    covered = lk.covered_people(tables.roster(spark, tables_dir), LINK_FRACTION)
+    return lk.apply_link_cache(covered, tables.link_cache(spark, tables_dir))
 
 
 def _miss_requests(spark, tables_dir):
@@ -59,3 +60,10 @@ def merge_found_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _merged(spark, tables_dir).select(
         "roster_pos", "author_name", "website", "amazon_page", "goodreads_page", "verified"
     )
+
+
+def shared_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links that the enriched roster gives to several people, so that nobody is published with another's site."""
+    roster = tables.roster(spark, tables_dir)
+    changes = lk.link_changes(roster, tables.search_results(spark, tables_dir), tables.link_cache(spark, tables_dir), LINK_FRACTION)
+    return people.shared_links(ros.clean_roster(lk.apply_link_changes(roster, changes)))

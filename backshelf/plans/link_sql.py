@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from backshelf.plans.sql_fragments import COVERED_CTE, SLICE_CTE, WS, well_formed
+from backshelf.plans.sql_fragments import COVERED_CTE, SLICE_CTE, WS, strip, well_formed
 
 _HTTP_URL = r"(?s)^([Hh][Tt][Tt][Pp][Ss]?)://([^/?#]*)([^?#]*)"
 
@@ -136,3 +136,19 @@ SELECT author_name, coalesce(website, '') AS website, coalesce(amazon_page, '')
        coalesce(goodreads_page, '') AS goodreads_page
 FROM link_cache
 """
+
+SHARED_LINKS = f"""
+WITH enriched AS ({ENRICH_LINKS}),
+links AS (
+    SELECT roster_pos, author_name, unnest(['website', 'amazon_page', 'goodreads_page']) AS kind,
+           unnest([website, amazon_page, goodreads_page]) AS link
+    FROM enriched
+),
+held AS (
+    SELECT roster_pos, lower({strip('author_name')}) AS person, kind, link,
+           regexp_replace(lower({canonical('link')}), '/$', '') AS site
+    FROM links WHERE {well_formed('link')} AND lower({strip('author_name')}) NOT IN ('', 'nan')
+),
+sites AS (SELECT kind, site, count(DISTINCT person) AS people FROM held GROUP BY kind, site)
+SELECT roster_pos, kind, link, people FROM held JOIN sites USING (kind, site) WHERE people >= 2
+"""

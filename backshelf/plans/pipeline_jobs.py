@@ -15,13 +15,14 @@ from backshelf.operators import crawl
 from backshelf.operators import dashboard as dash
 from backshelf.operators import extract as ex
 from backshelf.operators import links as lk
+from backshelf.operators import people
 from backshelf.operators import report as rep
 from backshelf.operators import roster as ros
 from backshelf.schemas import CATALOG_ROW
 from backshelf.session import run_dir, shared_dir
 from backshelf.sources import exports, tables
 from backshelf.sources.link_cache_json import scan_link_cache, write_link_cache
-from backshelf.sources.roster_csv import scan_roster, write_roster_csv
+from backshelf.sources.roster_csv import CSV_OPTIONS, scan_roster, write_roster_csv
 from backshelf.sources.snapshots import SnapshotStore
 from backshelf.sources.workbooks import scan_workbooks
 
@@ -274,6 +275,21 @@ def repair_run(store: SnapshotStore, roster: DataFrame) -> DataFrame:
     return store.read(store.write_new(cat.repair_catalog(store.read_latest(), ros.clean_roster(roster))))
 
 
+def repair_roster_run(roster: DataFrame, folder: str) -> DataFrame:
+    """Save the repaired roster and, beside it, the lines that cleaning drops with the reason, as CSV.
+
+    Returns the repaired roster as read back.
+    """
+    write_roster_csv(people.repair_roster(ros.clean_roster(roster)), f"{folder}/roster")
+    ros.roster_rejects(roster).write.options(**CSV_OPTIONS).option("header", "true").csv(f"{folder}/rejects")
+    return scan_roster(roster.sparkSession, f"{folder}/roster")
+
+
+def repair_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One roster line for each person with all pen names and links, so that runs add nobody's books twice."""
+    return repair_roster_run(tables.roster(spark, tables_dir), run_dir(spark, "repair_roster"))
+
+
 def plan_crawl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The next crawl's queue, written as a table and read back."""
     pages = tables.landed_pages(spark, tables_dir)

@@ -162,3 +162,27 @@ SELECT r.roster_pos, r.alias_pos, r.search_url, p.status, p.html,
            AS fetch_status
 FROM requests r LEFT JOIN landed_pages p ON p.url = r.search_url
 """
+
+
+def _first_link(c: str) -> str:
+    usable = f"NOT {blank_or_nan(c)}"
+    return f"first({strip(c)} ORDER BY verified IS DISTINCT FROM 'Yes', roster_pos) FILTER ({usable}) AS {c}"
+
+
+REPAIR_ROSTER = f"""
+WITH {CLEAN_ROSTER_CTE}, {ALIASES_CTE},
+people AS (
+    SELECT lower(author_name) AS k, min(roster_pos) AS roster_pos, arg_min(author_name, roster_pos) AS author_name,
+           arg_min(role, roster_pos) AS role, {_first_link("website")}, {_first_link("goodreads_page")},
+           {_first_link("amazon_page")}, {_first_link("audible_page")},
+           CASE WHEN bool_or(verified = 'Yes') THEN 'Yes' ELSE 'No' END AS verified
+    FROM clean_roster GROUP BY 1
+),
+pen_names AS (
+    SELECT lower(author_name) AS k, first(alias ORDER BY roster_pos, alias_pos) AS alias, min((roster_pos, alias_pos)) AS place
+    FROM aliases WHERE lower(alias) NOT IN (lower(author_name), 'nan') GROUP BY lower(author_name), lower(alias)
+),
+names AS (SELECT k, string_agg(alias, ', ' ORDER BY place) AS other_names FROM pen_names GROUP BY k)
+SELECT p.roster_pos, p.author_name, p.role, n.other_names, p.website, p.goodreads_page, p.amazon_page, p.audible_page, p.verified
+FROM people p LEFT JOIN names n USING (k)
+"""

@@ -23,6 +23,10 @@ from backshelf.plans import (
 from tests.compare import diff, duck
 
 CASES = {
+    "reader_guide": (catalog_jobs.reader_guide, catalog_sql.READER_GUIDE),
+    "book_narrators": (catalog_jobs.book_narrators, catalog_sql.BOOK_NARRATORS),
+    "repair_roster": (pipeline_jobs.repair_roster, roster_sql.REPAIR_ROSTER),
+    "shared_links": (link_jobs.shared_links, link_sql.SHARED_LINKS),
     "series_gaps": (catalog_jobs.series_gaps, catalog_sql.SERIES_GAPS),
     "stale_pages": (catalog_jobs.stale_pages, catalog_sql.STALE_PAGES),
     "clean_roster": (roster_jobs.clean_roster, roster_sql.CLEAN_ROSTER),
