@@ -9,6 +9,7 @@ from backshelf.operators import crawl
 from backshelf.operators import extract as ex
 from backshelf.operators import guides
 from backshelf.operators import normalize as norm
+from backshelf.operators import people
 from backshelf.operators import report as rep
 from backshelf.operators import roster as ros
 from backshelf.session import run_dir
@@ -198,6 +199,13 @@ def series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.series_gaps(tables.backlist(spark, tables_dir))
 
 
+def trace_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every roster line with its catalog rows and, without any, the step at which the person got lost."""
+    return people.trace_roster(
+        tables.roster(spark, tables_dir), tables.backlist(spark, tables_dir), tables.landed_pages(spark, tables_dir)
+    )
+
+
 # Guides for readers ---------------------------------------------------------
 
 

@@ -6,11 +6,12 @@ All names, books and links are made up for the tests.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from backshelf.operators import extract as ex
 from backshelf.operators import guides, people
 from backshelf.operators import roster as ros
+from backshelf.operators.catalog import refresh_catalog
 from backshelf.plans import catalog_jobs, pipeline_jobs
 from backshelf.schemas import ROSTER, ROSTER_COLUMNS
 from backshelf.sources import tables
@@ -96,3 +97,32 @@ def test_links_of_several_people(spark):
     )
     got = sorted(tuple(r) for r in people.shared_links(roster).collect())
     assert got == [(0, "website", site, 2), (1, "website", f"{site}/", 2), (2, "website", f"{site.upper()}?from=list", 2)]
+
+
+def test_where_people_got_lost(spark):
+    search, author = "https://books.example.com/search?q={}&search_type=authors", "https://books.example.com/author/show/{}"
+    link = '<a class="authorName" href="/author/show/{}">x</a>'
+    roster = people_table(
+        spark, {"author_name": "Ada"}, {"author_name": "nan"}, {"author_name": "Bo"}, {"author_name": "Cy"}, {"author_name": "Di"},
+        {"author_name": "Ed", "other_names": "Eddy"}, {"author_name": "Flo"}, {"author_name": "Flo"},
+    )
+    stored = catalog(spark, [{"author": a, "book_title": "T"} for a in ("Ada", "Ada", "ada ", "BO", " bo", None)])
+    pages = [
+        (search.format("Cy"), 200, "<p>nobody</p>"), (search.format("Di"), 200, link.format(4)), (author.format(4), 500, None),
+        (search.format("Ed"), 404, None), (search.format("Eddy"), 200, link.format(5)), (author.format(5), 200, "<p>no books</p>"),
+    ]
+    landed = spark.createDataFrame(pages, "url string, status int, html string").selectExpr("*", "timestamp'2026-01-01' AS fetched_at")
+    got = sorted(tuple(r) for r in people.trace_roster(roster, stored, landed).collect())
+    assert got == [
+        (0, "Ada", 2, None, "ada "), (1, None, 0, "name", None), (2, "Bo", 0, "search_page", " bo"), (3, "Cy", 0, "author_link", None),
+        (4, "Di", 0, "author_page", None), (5, "Ed", 0, "books", None), (6, "Flo", 0, "search_page", None), (7, "Flo", 0, "search_page", None),
+    ]
+
+
+def test_traced_books_are_those_of_the_refreshed_catalog(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    roster, stored, pages = (read(spark, folder) for read in (tables.roster, tables.backlist, tables.landed_pages))
+    rows = Counter(r.author for r in refresh_catalog(ros.clean_roster(roster), stored, pages).select("author").collect())
+    got = catalog_jobs.trace_roster(spark, folder).collect()
+    assert sorted(r.roster_pos for r in got) == list(range(roster.count()))
+    assert all(r.book_rows == rows[r.author_name] * (r.author_name is not None) and (r.book_rows == 0) == (r.stopped_at is not None) for r in got)

@@ -12,7 +12,7 @@ from backshelf.plans import catalog_jobs, link_jobs, roster_jobs
 # Jobs whose plans may hold an Arrow-batched Python step: they decode HTML.
 PARSES_PAGES = {"resolve_author_urls", "extract_books", "parse_series_notes", "extract_published_dates",
                 "audit_pages", "build_catalog_rows", "append_catalog", "pending_fetches",
-                "extraction_health", "popular_books"}
+                "extraction_health", "popular_books", "trace_roster"}
 
 JOBS = {
     name: fn
