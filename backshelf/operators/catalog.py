@@ -144,10 +144,40 @@ def missed_books(clean_roster: DataFrame, stored: DataFrame, landed_pages: DataF
     aliases = expand_aliases(clean_roster.join(known, "author_name", "left_semi"))
     found = build_catalog_rows(aliases, landed_pages, next_batch_id(stored))
     new = found.join(stored.select("author", "book_title"), ["author", "book_title"], "left_anti")
-    key = ["author", "book_title"]
+    return _lowest(new, ["author", "book_title"]).select(*found.columns)
+
+
+def _lowest(found: DataFrame, key: list[str]) -> DataFrame:
+    """One found book for each ``key``: the first by roster line, alias and place on the page."""
     order = ["roster_pos", "alias_pos", "book_pos"]
     first = F.min(F.struct(*order, *[c for c in found.columns if c not in [*order, *key]]))
-    return new.groupBy(*key).agg(first.alias("first")).select(*key, "first.*").select(*found.columns)
+    return found.groupBy(*key).agg(first.alias("first")).select(*key, "first.*")
+
+
+def sync_catalog(stored: DataFrame, found: DataFrame) -> DataFrame:
+    """The stored catalog with new books added and books whose page was fetched since corrected.
+
+    ``found`` holds the catalog rows of everybody's pages with the page's ``fetched_at``.
+    A stored book keeps what its page no longer says. Syncing the result with the
+    same pages again changes nothing.
+    """
+    book = ["author", "book_title"]
+    new = _lowest(found.join(stored.select(*book), book, "left_anti"), book).withColumnRenamed("fetched_at", "scraped_at")
+    facts = ["series_title", "series_order", "published_date"]
+    pages = _lowest(found.where(F.col("book_title") != "Unknown Title"), [*book, "pen_name"]).select(
+        *[F.col(c).alias(f"page_{c}") for c in [*book, "pen_name", *facts, "fetched_at"]]
+    )
+    same = [F.col(c) == F.col(f"page_{c}") for c in book] + [F.col("pen_name").eqNullSafe(F.col("page_pen_name"))]
+    later = F.col("page_fetched_at").isNotNull() & (F.col("scraped_at").isNull() | (F.col("page_fetched_at") > F.col("scraped_at")))
+    changed = F.col("page_author").isNotNull() & later
+    series = F.coalesce(F.nullif("page_series_title", F.lit("")), "series_title")
+    corrected = {c: F.when(changed, F.coalesce(F.nullif(f"page_{c}", F.lit("")), c)).otherwise(F.col(c)) for c in facts}
+    corrected["standalone_series"] = F.when(
+        changed, F.when(series != "", F.lit("Series")).otherwise(F.lit("Standalone"))
+    ).otherwise(F.col("standalone_series"))
+    corrected["scraped_at"] = F.when(changed, F.col("page_fetched_at")).otherwise(F.col("scraped_at"))
+    kept = stored.join(pages, same, "left").withColumns(corrected).select(*stored.columns)
+    return append_catalog(kept, new)
 
 
 def repair_catalog(stored: DataFrame, clean_roster: DataFrame) -> DataFrame:

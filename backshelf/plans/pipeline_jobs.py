@@ -270,6 +270,29 @@ def catch_up_run(store: SnapshotStore, roster: DataFrame, landed_pages: DataFram
     return store.read(store.write_new(cat.as_backlist(cat.append_catalog(stored, new_rows))))
 
 
+def sync_run(
+    store: SnapshotStore, roster: DataFrame, landed_pages: DataFrame, stored: DataFrame | None = None
+) -> DataFrame:
+    """The nightly run: add new people and books and correct changed ones, as a new snapshot.
+
+    Starts from the newest snapshot unless ``stored`` is given. The run's fetch log
+    lists the pages that cannot be read, with their error.
+    """
+    current = store.read_latest() if stored is None else stored
+    resolved, parsed = _read_pages(store, ros.expand_aliases(ros.clean_roster(roster)), landed_pages)
+    rows = ex.build_catalog_rows(None, landed_pages, cat.next_batch_id(current), resolved=resolved, parsed=parsed)
+    fetched = resolved.join(landed_pages.select(F.col("url").alias("author_url"), "fetched_at"), "author_url")
+    found = rows.join(fetched.select("roster_pos", "alias_pos", "fetched_at"), ["roster_pos", "alias_pos"])
+    return store.read(store.write_new(cat.as_backlist(cat.sync_catalog(current, found))))
+
+
+def sync_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nightly run over the stored backlist, written as a new snapshot."""
+    store = SnapshotStore(spark, run_dir(spark, "sync_catalog"))
+    roster, pages = tables.roster(spark, tables_dir), tables.landed_pages(spark, tables_dir)
+    return sync_run(store, roster, pages, stored=tables.backlist(spark, tables_dir))
+
+
 def repair_run(store: SnapshotStore, roster: DataFrame) -> DataFrame:
     """Store the repaired newest snapshot as a new one and return it."""
     return store.read(store.write_new(cat.repair_catalog(store.read_latest(), ros.clean_roster(roster))))

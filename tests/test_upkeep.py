@@ -94,3 +94,57 @@ def test_catch_up_adds_each_missed_book_once(spark, data_dir, tmp_path):
     assert not spark_rows(stored) - spark_rows(first)
     assert best and {(r[5], r[6]): r[2:5] for r in added} == best and added.total() == len(best)
     assert spark_rows(pipeline_jobs.catch_up_run(store, tables.roster(spark, folder), pages)) == spark_rows(first)
+
+
+def test_sync_adds_new_books_and_corrects_changed_ones(spark):
+    def stored_row(author, title, day, **more):
+        return {"batch_id": 4, "author": author, "book_title": title, "scraped_at": day and at(day), **more}
+
+    before = catalog(
+        spark,
+        [
+            stored_row("Ada", "Tide", 2, series_title="Old", series_order="1", published_date="2020", standalone_series="Series"),
+            stored_row("Ada", "Tide", 9, series_title="Old"),
+            stored_row("Ada", "Tide", 2, pen_name="A. Quill"),
+            stored_row("Ada", "Reef", None, standalone_series="Series"),
+            stored_row("Ada", "Unknown Title", 1),
+            stored_row("Bo", None, 1),
+        ],
+    )
+    names = "roster_pos long, alias_pos int, book_pos long, author string, book_title string, series_title string, series_order string, published_date string, pen_name string, batch_id long, fetched_at timestamp"
+    found = spark.createDataFrame(
+        [
+            (0, 0, 0, "Ada", "Tide", "New", "", None, None, 5, at(5)),
+            (0, 0, 1, "Ada", "Tide", "Later on the page", "7", None, None, 5, at(5)),
+            (0, 0, 2, "Ada", "Reef", None, None, "2021", None, 5, at(5)),
+            (0, 0, 3, "Ada", "Unknown Title", "New", None, None, None, 5, at(5)),
+            (2, 0, 0, "Cy", "Sand", None, None, None, None, 5, at(6)),
+            (1, 1, 0, "Cy", "Sand", None, None, None, "C", 5, at(7)),
+        ],
+        names,
+    )
+    after = cat.as_backlist(cat.sync_catalog(before, found))
+    fields = ["author", "book_title", "pen_name", "batch_id", "scraped_at", "series_title", "series_order", "published_date", "standalone_series"]
+    assert Counter(tuple(r) for r in after.select(*fields).collect()) == Counter(
+        [
+            ("Ada", "Tide", None, 4, at(5), "New", "1", "2020", "Series"),
+            ("Ada", "Tide", None, 4, at(9), "Old", None, None, None),
+            ("Ada", "Tide", "A. Quill", 4, at(2), None, None, None, None),
+            ("Ada", "Reef", None, 4, at(5), None, None, "2021", "Standalone"),
+            ("Ada", "Unknown Title", None, 4, at(1), None, None, None, None),
+            ("Bo", None, None, 4, at(1), None, None, None, None),
+            ("Cy", "Sand", "C", 5, at(7), None, None, None, None),
+        ]
+    )
+    assert spark_rows(cat.as_backlist(cat.sync_catalog(after, found))) == spark_rows(after)
+
+
+def test_a_second_sync_changes_nothing(spark, data_dir, tmp_path):
+    folder = f"{data_dir}/sf0.001"
+    roster, pages, stored = (read(spark, folder) for read in (tables.roster, tables.landed_pages, tables.backlist))
+    store = SnapshotStore(spark, str(tmp_path / "catalog"))
+    first = pipeline_jobs.sync_run(store, roster, pages, stored=stored)
+    wanted = {(r.author, r.book_title) for r in catalog_jobs.build_catalog_rows(spark, folder).collect()}
+    had = {(r.author, r.book_title) for r in stored.collect()}
+    assert first.count() == stored.count() + len(wanted - had)
+    assert spark_rows(pipeline_jobs.sync_run(store, roster, pages)) == spark_rows(first)
