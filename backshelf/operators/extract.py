@@ -18,7 +18,7 @@ from backshelf.functions.dates import published_date
 from backshelf.functions.series import series_note_parts
 from backshelf.operators.roster import SEARCH_BASE, search_url
 from backshelf.schemas import CATALOG_ROW_COLUMNS, PARSED_PAGES
-from backshelf.session import shared_dir
+from backshelf.session import store_parsed
 
 
 def fetch_status(status):
@@ -195,9 +195,10 @@ def build_catalog_rows(
     """
     if resolved is None:
         # One small row per alias, materialized so search pages are parsed once.
-        shared_dir(landed_pages.sparkSession)
-        resolved = alias_author_pages(aliases, landed_pages, base).checkpoint()
-    books = book_details(parsed_books(author_pages(resolved, landed_pages) if parsed is None else parsed))
+        resolved = store_parsed(alias_author_pages(aliases, landed_pages, base))
+    if parsed is None:
+        parsed = store_parsed(author_pages(resolved, landed_pages))
+    books = book_details(parsed_books(parsed))
     rows = resolved.join(books, resolved["author_url"] == books["url"], "inner")
     return catalog_rows(rows, batch_id)
 
@@ -252,8 +253,7 @@ def fetch_log(resolved: DataFrame, landed_pages: DataFrame, parsed: DataFrame) -
 def pending_fetches(aliases: DataFrame, landed_pages: DataFrame, base: str = SEARCH_BASE) -> DataFrame:
     """Search pages and resolved author pages still to fetch (missing or failed)."""
     # One small row per alias, materialized so search pages are parsed once.
-    shared_dir(landed_pages.sparkSession)
-    resolved = alias_author_pages(aliases, landed_pages, base).checkpoint()
+    resolved = store_parsed(alias_author_pages(aliases, landed_pages, base))
     search = resolved.where(F.col("fetch_status") != "ok").select(
         "roster_pos", "alias_pos", F.lit("search").alias("kind"), F.col("search_url").alias("url"), "fetch_status"
     )
