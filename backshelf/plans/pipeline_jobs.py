@@ -19,7 +19,7 @@ from backshelf.operators import people
 from backshelf.operators import report as rep
 from backshelf.operators import roster as ros
 from backshelf.schemas import CATALOG_ROW
-from backshelf.session import run_dir, shared_dir
+from backshelf.session import run_dir, shared_dir, store_parsed
 from backshelf.sources import exports, tables
 from backshelf.sources.link_cache_json import scan_link_cache, write_link_cache
 from backshelf.sources.roster_csv import CSV_OPTIONS, scan_roster, write_roster_csv
@@ -41,9 +41,8 @@ def _read_pages(store: SnapshotStore, aliases: DataFrame, landed_pages: DataFram
     page that is missing, failed or cannot be read. One left by an attempt that
     stopped before its snapshot is replaced.
     """
-    shared_dir(store.spark)
-    resolved = ex.alias_author_pages(aliases, landed_pages).checkpoint()
-    parsed = ex.author_pages(resolved, landed_pages).checkpoint()
+    resolved = store_parsed(ex.alias_author_pages(aliases, landed_pages))
+    parsed = store_parsed(ex.author_pages(resolved, landed_pages))
     log = f"{store.root.rstrip('/')}/{FETCH_LOG}/{store.next_version():06d}"
     ex.fetch_log(resolved, landed_pages, parsed).write.mode("overwrite").parquet(log)
     return resolved, parsed

@@ -9,6 +9,7 @@ import pytest
 from backshelf.functions import html as page_reader
 from backshelf.operators import catalog as cat
 from backshelf.operators import roster as ros
+from backshelf.plans import pipeline_jobs as jobs
 from backshelf.schemas import BACKLIST, LANDED_PAGES, ROSTER
 from backshelf.sources.snapshots import SnapshotStore
 
@@ -47,6 +48,7 @@ def limit_batches(monkeypatch, most: int) -> None:
 
 
 RUNS = {
+    "refresh": lambda store, roster, stored, pages: jobs.refresh_catalog_run(store, roster, pages, stored=stored),
     "new rows": lambda store, roster, stored, pages: cat.refresh_rows(ros.clean_roster(roster), stored, pages),
 }
 
