@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from backshelf.functions.ordering import with_positions
 from backshelf.operators.extract import author_urls, extract_published_dates, parse_pages, parsed_books, spread
 from backshelf.operators.roster import SEARCH_BASE
-from backshelf.session import shared_dir
+from backshelf.session import shared_dir, store_parsed
 
 UNTITLED = "Unknown Title"
 
@@ -39,9 +39,8 @@ def plan_crawl(pending: DataFrame, stale: DataFrame, attempts: DataFrame) -> Dat
 
 def extraction_health(landed_pages: DataFrame, base: str = SEARCH_BASE) -> DataFrame:
     """Per UTC day of fetching: pages, failures, searches without an author and books without title or date."""
-    shared_dir(landed_pages.sparkSession)
     # Search pages with no body count as searches too; other pages without one hold nothing to read.
-    parsed = parse_pages(spread(landed_pages).where("status < 400")).drop("first_text").checkpoint()
+    parsed = store_parsed(parse_pages(spread(landed_pages).where("status < 400")).drop("first_text"))
     found = parsed_books(parsed)
     dated = extract_published_dates(found.select("url", "book_pos", "book_title", "grey_texts"), "book_title")
     books = dated.groupBy("url").agg(

@@ -9,6 +9,7 @@ import pytest
 
 from backshelf.functions import html as page_reader
 from backshelf.operators import catalog as cat
+from backshelf.operators import crawl
 from backshelf.operators import roster as ros
 from backshelf.plans import pipeline_jobs as jobs
 from backshelf.schemas import BACKLIST, LANDED_PAGES, ROSTER
@@ -64,6 +65,13 @@ def test_runs_hand_python_few_pages_at_a_time(spark, tables, tmp_path, monkeypat
     assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
 
 
+def test_health_hands_python_few_pages_at_a_time(tables, monkeypatch):
+    monkeypatch.setattr("backshelf.session.WIDE_ROWS_PER_BATCH", 3)
+    limit_batches(monkeypatch, 3)
+    day = crawl.extraction_health(tables[2]).first()
+    assert (day.pages, day.searches, day.books) == (2 * PEOPLE, PEOPLE, PEOPLE)
+
+
 def test_workbooks_leave_the_worker_one_by_one(monkeypatch):
     monkeypatch.setattr(workbooks, "sheet_rows", lambda content, width: [(1, ["head"] * width), (2, [content.decode()] * width)])
     batch = pa.RecordBatch.from_pydict({"path": ["a", "b"], "content": [b"Ada", b"Bo"]})
