@@ -12,7 +12,7 @@ from backshelf.operators import catalog as cat
 from backshelf.operators import crawl
 from backshelf.operators import roster as ros
 from backshelf.plans import pipeline_jobs as jobs
-from backshelf.schemas import BACKLIST, LANDED_PAGES, ROSTER
+from backshelf.schemas import BACKLIST, CATALOG_ROW, LANDED_PAGES, ROSTER
 from backshelf.sources import workbooks
 from backshelf.sources.snapshots import SnapshotStore
 
@@ -53,6 +53,9 @@ def limit_batches(monkeypatch, most: int) -> None:
 RUNS = {
     "refresh": lambda store, roster, stored, pages: jobs.refresh_catalog_run(store, roster, pages, stored=stored),
     "new rows": lambda store, roster, stored, pages: cat.refresh_rows(ros.clean_roster(roster), stored, pages),
+    "full scrape": lambda store, roster, stored, pages: jobs.full_scrape_run(
+        SnapshotStore(store.spark, store.root, CATALOG_ROW), roster, pages
+    ),
 }
 
 
