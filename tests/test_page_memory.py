@@ -9,7 +9,7 @@ import pytest
 
 from backshelf.functions import html as page_reader
 from backshelf.operators import catalog as cat
-from backshelf.operators import crawl
+from backshelf.operators import crawl, guides
 from backshelf.operators import roster as ros
 from backshelf.plans import pipeline_jobs as jobs
 from backshelf.schemas import BACKLIST, CATALOG_ROW, LANDED_PAGES, ROSTER
@@ -65,6 +65,9 @@ RUNS = {
     "full scrape": lambda store, roster, stored, pages: jobs.full_scrape_run(
         SnapshotStore(store.spark, store.root, CATALOG_ROW), roster, pages
     ),
+    "popular books": lambda store, roster, stored, pages: guides.popular_books(
+        ros.expand_aliases(ros.clean_roster(roster)), pages
+    ),
 }
 
 
