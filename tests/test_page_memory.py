@@ -65,6 +65,7 @@ RUNS = {
     "full scrape": lambda store, roster, stored, pages: jobs.full_scrape_run(
         SnapshotStore(store.spark, store.root, CATALOG_ROW), roster, pages
     ),
+    "sync": lambda store, roster, stored, pages: jobs.sync_run(store, roster, pages, stored=stored),
     "popular books": lambda store, roster, stored, pages: guides.popular_books(
         ros.expand_aliases(ros.clean_roster(roster)), pages
     ),
