@@ -15,7 +15,7 @@ from backshelf.operators.extract import alias_author_pages, author_pages, fetch_
 from backshelf.operators.report import author_key, spellings
 from backshelf.operators.roster import LINK_KINDS, clean_roster, expand_aliases, roster_rejects
 from backshelf.schemas import LINK_COLUMNS, ROSTER_COLUMNS
-from backshelf.session import shared_dir
+from backshelf.session import store_parsed
 
 #: What a person's aliases pass on their way to the catalog, after the name itself.
 STEPS = ["search_page", "author_link", "author_page", "books"]
@@ -97,10 +97,9 @@ def trace_roster(roster: DataFrame, stored: DataFrame, landed_pages: DataFrame)
     ``STEPS`` that none of the line's aliases got past. Only people without stored
     books need their pages read.
     """
-    shared_dir(roster.sparkSession)
     clean = clean_roster(roster)
-    resolved = alias_author_pages(pending_aliases(clean, stored), landed_pages).checkpoint()
-    parsed = author_pages(resolved, landed_pages)
+    resolved = store_parsed(alias_author_pages(pending_aliases(clean, stored), landed_pages))
+    parsed = store_parsed(author_pages(resolved, landed_pages))
     new = refresh_rows(clean, stored, landed_pages, resolved, parsed)
     books = (
         stored.select("author")

@@ -9,7 +9,7 @@ import pytest
 
 from backshelf.functions import html as page_reader
 from backshelf.operators import catalog as cat
-from backshelf.operators import crawl, guides
+from backshelf.operators import crawl, guides, people
 from backshelf.operators import roster as ros
 from backshelf.plans import pipeline_jobs as jobs
 from backshelf.schemas import BACKLIST, CATALOG_ROW, LANDED_PAGES, ROSTER
@@ -69,6 +69,7 @@ RUNS = {
     "popular books": lambda store, roster, stored, pages: guides.popular_books(
         ros.expand_aliases(ros.clean_roster(roster)), pages
     ),
+    "trace": lambda store, roster, stored, pages: people.trace_roster(roster, stored, pages).where("book_rows = 1"),
 }
 
 
