@@ -46,11 +46,12 @@ def spread(landed_pages: DataFrame) -> DataFrame:
 
     Parsing is CPU-bound Python, so a table stored as one file would otherwise
     be parsed by one task. A table of many parts is left as it is: no shuffle
-    of page bodies. Streams keep their micro-batch partitioning.
+    of page bodies. A stream cannot tell in how many parts its next micro-batch
+    is read, often a file or two, so its pages are always dealt out, by URL.
     """
-    if landed_pages.isStreaming:
-        return landed_pages
     cores = landed_pages.sparkSession.sparkContext.defaultParallelism
+    if landed_pages.isStreaming:
+        return landed_pages.repartition(cores, "url")
     return landed_pages if landed_pages.rdd.getNumPartitions() >= cores else landed_pages.repartition(cores)
 
 

@@ -67,7 +67,7 @@ def stream_extract_books(
     With ``once`` the query processes every file present, in micro-batches,
     and stops; otherwise it keeps running as new files land.
     """
-    parsed = ex.parse_pages(ex.readable_pages(page_stream(spark, pages_dir, files_per_trigger)))
+    parsed = ex.parse_pages(ex.readable_pages(ex.spread(page_stream(spark, pages_dir, files_per_trigger))))
     # One branch for both kinds of row: a page is parsed once, whatever becomes of it.
     found = parsed.select("url", "error", F.posexplode_outer("books").alias("book_pos", "book"))
     found = found.where("book IS NOT NULL OR error IS NOT NULL")

@@ -15,6 +15,7 @@ from backshelf.plans import pipeline_jobs as jobs
 from backshelf.schemas import BACKLIST, CATALOG_ROW, LANDED_PAGES, ROSTER
 from backshelf.sources import workbooks
 from backshelf.sources.snapshots import SnapshotStore
+from backshelf.streaming import books as stream
 
 PEOPLE = 160
 SITE = "https://books.example.com"
@@ -89,6 +90,21 @@ def test_health_hands_python_few_pages_at_a_time(tables, monkeypatch):
     assert (day.pages, day.searches, day.books) == (2 * PEOPLE, PEOPLE, PEOPLE)
 
 
+@pytest.mark.parametrize("job", ["books"])
+def test_streams_deal_out_the_pages_of_one_file(spark, tables, tmp_path, monkeypatch, job):
+    roster, _, pages = tables
+    landing, sink, progress = (str(tmp_path / name) for name in ("landing", "sink", "progress"))
+    pages.coalesce(1).write.parquet(landing)
+    limit_batches(monkeypatch, PEOPLE - 1)
+    if job == "books":
+        query = stream.stream_extract_books(spark, landing, sink, progress)
+    else:
+        aliases = ros.expand_aliases(ros.clean_roster(roster))
+        query = stream.stream_catalog_rows(spark, aliases, landing, sink, progress, 7)
+    query.awaitTermination()
+    assert spark.read.parquet(sink).count() == PEOPLE
+
+
 def test_workbooks_leave_the_worker_one_by_one(monkeypatch):
     monkeypatch.setattr(workbooks, "sheet_rows", lambda content, width: [(1, ["head"] * width), (2, [content.decode()] * width)])
     batch = pa.RecordBatch.from_pydict({"path": ["a", "b"], "content": [b"Ada", b"Bo"]})
