@@ -90,7 +90,7 @@ def test_health_hands_python_few_pages_at_a_time(tables, monkeypatch):
     assert (day.pages, day.searches, day.books) == (2 * PEOPLE, PEOPLE, PEOPLE)
 
 
-@pytest.mark.parametrize("job", ["books"])
+@pytest.mark.parametrize("job", ["books", "catalog rows"])
 def test_streams_deal_out_the_pages_of_one_file(spark, tables, tmp_path, monkeypatch, job):
     roster, _, pages = tables
     landing, sink, progress = (str(tmp_path / name) for name in ("landing", "sink", "progress"))
