@@ -100,10 +100,10 @@ def resolve_author_urls(landed_pages: DataFrame, base: str = SEARCH_BASE) -> Dat
     return author_urls(parse_pages(search_pages(spread(landed_pages), base)), base).drop("error")
 
 
-def parsed_books(parsed: DataFrame) -> DataFrame:
-    """One raw record per book container of the parsed pages."""
-    book = parsed.select("url", F.posexplode("books").alias("book_pos", "book"))
-    return book.select("url", F.col("book_pos").cast("long").alias("book_pos"), "book.*")
+def parsed_books(parsed: DataFrame, *keep: str) -> DataFrame:
+    """One raw record per book container of the parsed pages, with the columns to ``keep``."""
+    book = parsed.select("url", *keep, F.posexplode("books").alias("book_pos", "book"))
+    return book.select("url", *keep, F.col("book_pos").cast("long").alias("book_pos"), "book.*")
 
 
 def extract_books(landed_pages: DataFrame, prefix: str | None = None) -> DataFrame:
@@ -121,11 +121,12 @@ def extract_published_dates(books: DataFrame, *keep: str) -> DataFrame:
     return books.select("url", "book_pos", *keep, published_date(F.col("grey_texts")).alias("published_date"))
 
 
-def book_details(books: DataFrame) -> DataFrame:
-    """Raw books with series and date resolved: the per-page part of a catalog row."""
+def book_details(books: DataFrame, *keep: str) -> DataFrame:
+    """Raw books with series and date resolved: the per-page part of a catalog row, with the columns to ``keep``."""
     title, order = series_note_parts(F.col("series_note"))
     return books.select(
         "url",
+        *keep,
         "book_pos",
         "book_title",
         title.alias("series_title"),

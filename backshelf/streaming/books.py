@@ -14,7 +14,7 @@ joins the stream of resolved search pages with the stream of extracted books
 on the author URL. Without a watermark the join keeps both sides in its
 state store (a page may still be needed by an alias whose search page lands
 later), which is what a crawler that can fetch a page at any later time
-requires. State is hash-partitioned by URL and grows with the pages landed;
+requires. State is hash-partitioned by URL, lies on disk and grows with the pages landed;
 one author page holds one page of books, so no key's state is unbounded.
 """
 
@@ -28,6 +28,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from backshelf.operators import extract as ex
 from backshelf.operators.roster import SEARCH_BASE, search_url
 from backshelf.schemas import LANDED_PAGES, RAW_BOOKS
+from backshelf.session import state_on_disk
 
 _FOUND = StructType([*RAW_BOOKS.fields, StructField("error", StringType())])
 
@@ -97,12 +98,15 @@ def stream_catalog_rows(
         F.col("author_url").isNotNull()
     )
     # Stream-static join: each resolved search page meets every alias that asked for it.
-    wanted = links.join(requests, links["url"] == requests["search_url"]).select(
-        "roster_pos", "alias_pos", "author_name", "role", "alias", "author_url"
-    )
-    books = ex.book_details(ex.extract_books(page_stream(spark, pages_dir, files_per_trigger)))
-    rows = wanted.join(books, wanted["author_url"] == books["url"], "inner")
-    return _run(ex.catalog_rows(rows, batch_id), sink_dir, checkpoint_dir, once)
+    alias = ["roster_pos", "alias_pos", "author_name", "role", "alias"]
+    wanted = links.join(requests, links["url"] == requests["search_url"]).select(*alias, "author_url")
+    parsed = ex.parse_pages(ex.readable_pages(ex.spread(page_stream(spark, pages_dir, files_per_trigger))))
+    # State holds one row for each page, not for each book, and none for pages without books.
+    pages = parsed.where(F.size("books") > 0).select("url", "books")
+    found = wanted.join(pages, wanted["author_url"] == pages["url"], "inner")
+    rows = ex.book_details(ex.parsed_books(found, *alias), *alias)
+    with state_on_disk(spark):
+        return _run(ex.catalog_rows(rows, batch_id), sink_dir, checkpoint_dir, once)
 
 
 def read_sink(spark: SparkSession, sink_dir: str, schema) -> DataFrame:

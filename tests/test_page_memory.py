@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from backshelf.functions import html as page_reader
 from backshelf.operators import catalog as cat
@@ -105,6 +106,25 @@ def test_streams_deal_out_the_pages_of_one_file(spark, tables, tmp_path, monkeyp
     assert spark.read.parquet(sink).count() == PEOPLE
 
 
+def test_catalog_stream_keeps_few_parts_and_one_state_row_a_page(spark, tables, tmp_path):
+    roster, _, pages = tables
+    landing, sink, progress = (str(tmp_path / name) for name in ("landing", "sink", "progress"))
+    # Every author page lists its book twice.
+    pages.withColumn("html", F.when(F.col("url").contains("/show/"), F.repeat("html", 2)).otherwise(F.col("html"))).write.parquet(landing)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    cores = spark.sparkContext.defaultParallelism
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", str(3 * cores))
+        query = stream.stream_catalog_rows(spark, ros.expand_aliases(ros.clean_roster(roster)), landing, sink, progress, 7)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(3 * cores)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    query.awaitTermination()
+    state = query.recentProgress[0].stateOperators[0]
+    assert (state.numShufflePartitions, state.numRowsTotal) == (2 * cores, 2 * PEOPLE)
+    assert spark.read.parquet(sink).count() == 2 * PEOPLE
+
+
 def test_workbooks_leave_the_worker_one_by_one(monkeypatch):
     monkeypatch.setattr(workbooks, "sheet_rows", lambda content, width: [(1, ["head"] * width), (2, [content.decode()] * width)])
     batch = pa.RecordBatch.from_pydict({"path": ["a", "b"], "content": [b"Ada", b"Bo"]})
