@@ -78,6 +78,17 @@ def test_repaired_catalog(spark):
     assert spark_rows(cat.repair_catalog(once, ros.clean_roster(roster))) == spark_rows(once)
 
 
+def test_repair_shuffles_the_catalog_once(spark):
+    roster = spark.createDataFrame([(0, "Ada Quill", *[None] * 7)], ROSTER)
+    rows = [{"batch_id": n % 2, "author": a, "book_title": "A"} for n, a in enumerate([None, None, "ada quill", "Ada Quill", "Cy"])]
+    repaired = cat.repair_catalog(catalog(spark, rows), ros.clean_roster(roster))
+    # Few spellings change, so only bringing repeated books together moves the catalog's rows.
+    plan = repaired._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
+    assert {(r.author, r.batch_id) for r in repaired.collect()} == {(None, 0), ("Ada Quill", 0), ("Cy", 0)}
+    assert repaired.count() == 3
+
+
 def test_catch_up_adds_each_missed_book_once(spark, data_dir, tmp_path):
     folder = f"{data_dir}/sf0.001"
     stored, pages = tables.backlist(spark, folder), tables.landed_pages(spark, folder)
