backlist_workbook: number only the columns that the export holds

Symptom: backlist_workbook wrote 120 MB of shuffle data and read 143 MB for an 11 MB catalog.
Evidence: the largest shuffle, 47 MB, sorted whole catalog rows to number each author's books, links and dates included that the files never hold. Numbering stores its rows, so Spark cannot drop those columns by itself.
Fix: the per-author export keeps the author, the catalog order and the five copied columns before it numbers rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 418 -> 341 s, shuffle 0.97 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.09 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 235 -> 84 MB; at 6 GB of input CPU 1030 -> 816 s, shuffle 7.16 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 0.47 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 604 -> 671 MB; with hot keys, at 1 GB of input CPU 417 -> 336 s, shuffle 0.97 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.09 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 235 -> 84 MB.

@@ -138,9 +138,11 @@ def author_export_rows(catalog: DataFrame, group_label: DataFrame | None = None)
     ``group_label`` maps author -> label (the export's folder name); without
     it the author itself names the group.
     """
-    rows = catalog.where(F.col("author").isNotNull())
     # Repeated positions are ordered by the copied columns, so numbering is stable.
-    numbered = with_positions(rows, [*CATALOG_ORDER, *AUTHOR_EXPORT_COPIED], ["author"], name="row_in_author")
+    order = [*CATALOG_ORDER, *AUTHOR_EXPORT_COPIED]
+    # Numbering sorts and stores its rows, so columns that the export leaves out go first.
+    rows = catalog.where(F.col("author").isNotNull()).select("author", *order)
+    numbered = with_positions(rows, order, ["author"], name="row_in_author")
     if group_label is not None:
         numbered = numbered.join(group_label.select("author", F.col("label").alias(AUTHOR_GROUP)), "author")
     else:

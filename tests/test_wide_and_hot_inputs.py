@@ -11,10 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from backshelf.functions.html import parse
+from backshelf.functions.ordering import with_positions
 from backshelf.operators.graph import connected_components, shared_alias_groups
 from backshelf.operators.links import pick_domain_link, pick_official_site
 from backshelf.plans import pipeline_jobs
-from backshelf.schemas import BACKLIST
+from backshelf.schemas import BACKLIST, CATALOG_ORDER
 from backshelf.sources import exports
 from backshelf.sources.roster_csv import scan_roster
 
@@ -80,6 +81,22 @@ def test_prolific_author_is_written_by_several_tasks(spark, tmp_path):
     assert sorted(r[0] for r in named.select("row_in_author").collect()) == list(range(2000))
 
 
+def test_export_numbers_only_the_columns_it_holds(spark, monkeypatch):
+    numbered = []
+
+    def spy(df, *args, **kwargs):
+        numbered.extend(df.columns)
+        return with_positions(df, *args, **kwargs)
+
+    monkeypatch.setattr(exports, "with_positions", spy)
+    books = backlist(spark, {"Ann": 2, "ANN": 1, None: 1})
+    got = exports.author_export_rows(books.union(books)).select("author", "row_in_author", "book_title").collect()
+    assert set(numbered) == {"author", *CATALOG_ORDER, *exports.AUTHOR_EXPORT_COPIED}
+    # Repeated rows stay, rows without an author do not.
+    titles = ["Book 0", "Book 0", "Book 1", "Book 1"]
+    assert sorted(map(tuple, got)) == [("ANN", 0, "Book 0"), ("ANN", 1, "Book 0"), *[("Ann", n, t) for n, t in enumerate(titles)]]
+
+
 def test_manifest_counts_by_author_not_by_label(spark, tmp_path):
     books = {"Ann": 1, "Ann:": 1, "Ann~2": 1, "???": 2}
     backlist(spark, books).write.parquet(f"{tmp_path}/backlist.parquet")
