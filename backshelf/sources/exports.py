@@ -132,24 +132,28 @@ AUTHOR_EXPORT_BLANK = [
 AUTHOR_GROUP = "author_group"
 
 
-def author_export_rows(catalog: DataFrame, group_label: DataFrame | None = None) -> DataFrame:
+def author_export_rows(
+    catalog: DataFrame, group_label: DataFrame | None = None, ranges: int | None = None
+) -> DataFrame:
     """Rows of the per-author export: author, its group name, row_in_author and the layout.
 
     ``group_label`` maps author -> label (the export's folder name); without
-    it the author itself names the group.
+    it the author itself names the group. Rows come sorted by author and place,
+    in ``ranges`` partitions if given.
     """
     # Repeated positions are ordered by the copied columns, so numbering is stable.
     order = [*CATALOG_ORDER, *AUTHOR_EXPORT_COPIED]
     # Numbering sorts and stores its rows, so columns that the export leaves out go first.
     rows = catalog.where(F.col("author").isNotNull()).select("author", *order)
-    numbered = with_positions(rows, order, ["author"], name="row_in_author")
+    group = F.col("author")
     if group_label is not None:
-        numbered = numbered.join(group_label.select("author", F.col("label").alias(AUTHOR_GROUP)), "author")
-    else:
-        numbered = numbered.withColumn(AUTHOR_GROUP, F.col("author"))
+        # Labels come before numbering, whose order of rows a later join would undo.
+        rows = rows.join(group_label.select("author", F.col("label").alias(AUTHOR_GROUP)), "author")
+        group = F.col(AUTHOR_GROUP)
+    numbered = with_positions(rows, order, ["author"], name="row_in_author", partitions=ranges)
     return numbered.select(
         "author",
-        AUTHOR_GROUP,
+        group.alias(AUTHOR_GROUP),
         "row_in_author",
         *AUTHOR_EXPORT_COPIED,
         *[F.lit(None).cast("string").alias(c) for c in AUTHOR_EXPORT_BLANK],
@@ -162,13 +166,7 @@ def export_by_author(catalog: DataFrame, path: str, group_label: DataFrame | Non
     The number of ranges is given, so that small ones are not merged at run time.
     """
     ranges = int(catalog.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = author_export_rows(catalog, group_label)
-    (
-        rows.repartitionByRange(ranges, AUTHOR_GROUP, "row_in_author")
-        .sortWithinPartitions(AUTHOR_GROUP, "row_in_author")
-        .write.mode("errorifexists")
-        .parquet(path)
-    )
+    author_export_rows(catalog, group_label, ranges).write.mode("errorifexists").parquet(path)
 
 
 def read_author_export(spark: SparkSession, path: str) -> DataFrame:

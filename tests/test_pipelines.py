@@ -88,6 +88,18 @@ def test_positions_split_a_hot_group(spark):
     assert per_group.where("n != d or m != n - 1").count() == 0
 
 
+def test_groups_are_numbered_after_one_shuffle(spark):
+    rows = [("hot", 0, n) for n in range(500)] + [(None, 0, n) for n in range(90)] + [(f"g{n % 40}", 0, n) for n in range(200)]
+    got = with_positions(spark.createDataFrame(rows, "g string, k int, n int").repartition(5), ["k"], ["g"], name="pos")
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning") == 1 and "SortMergeJoin" not in plan
+    first = sorted((r.g or "", r.pos) for r in got.collect())
+    sizes = {"hot": 500, "": 90} | {f"g{n}": 5 for n in range(40)}
+    assert first == sorted((g, n) for g, size in sizes.items() for n in range(size))
+    # All rows of a group tie here; reading the result again gives each the same position.
+    assert rows_of(got) == rows_of(got.repartition(3))
+
+
 def test_shared_alias_groups_match_union_find(spark):
     rng = random.Random(11)
     names = [f"name{i}" for i in range(40)]

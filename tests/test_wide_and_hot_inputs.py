@@ -79,6 +79,10 @@ def test_prolific_author_is_written_by_several_tasks(spark, tmp_path):
     # The files that the manifest names hold the whole author.
     named = spark.read.parquet(*[f"{path}/{name}" for name in manifest["Ann"][1]]).where("author = 'Ann'")
     assert sorted(r[0] for r in named.select("row_in_author").collect()) == list(range(2000))
+    # Every file lists its authors one after the other, each in catalog order.
+    for file in glob.glob(f"{path}/*.parquet"):
+        held = [(r.author, r.row_in_author) for r in spark.read.parquet(file).collect()]
+        assert held == sorted(held)
 
 
 def test_export_numbers_only_the_columns_it_holds(spark, monkeypatch):
